@@ -47,11 +47,11 @@ def castable(text: Column, type_name: str) -> Column:
     """True when the text converts to the type under the typing rules (NULL text is castable)."""
     t = spark_type(type_name)
     if t in ("int", "bigint"):
-        ok = text.rlike(INTEGER_TEXT) & F.try_cast(text, t).isNotNull()
+        ok = text.rlike(INTEGER_TEXT) & text.try_cast(t).isNotNull()
     elif t == "boolean":
         ok = text.isin("true", "false")
     elif t == "double":
-        ok = F.try_cast(text, "double").isNotNull()
+        ok = text.try_cast("double").isNotNull()
     else:
         ok = F.lit(True)
     return text.isNull() | ok
@@ -66,7 +66,7 @@ def convert(text: Column, type_name: str, name: str, empty_as_null: bool = False
     if t == "boolean":
         typed = value == F.lit("true")
     else:
-        typed = F.try_cast(value, t)
+        typed = value.try_cast(t)
     failure = F.raise_error(
         F.concat(F.lit(f"value of {name} is not {t}: "), value)
     )

@@ -151,4 +151,4 @@ def membership_flag(record: Column, key: str = "is_current_team_member") -> Colu
 
 def typed_text(text: Column, type_name: str) -> Column:
     """Text converted with Spark's own cast to the spec type (lenient helper)."""
-    return F.try_cast(text, spark_type(type_name))
+    return text.try_cast(spark_type(type_name))
