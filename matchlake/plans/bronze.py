@@ -505,3 +505,47 @@ f as (select case when not list_contains(json_keys(e), 'is_current_team_member')
                   else json_extract(e, '$.is_current_team_member')::varchar end as raw_form from e)
 select raw_form, count(*) as n_entries, raw_form = 'true' as coerced from f group by raw_form
 """
+
+
+def match_result_changes(league_matches: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Matches whose newest document disagrees with the stored row on result, duration or score.
+
+    Comparison is NULL-safe: a NULL against a value is a change.
+    """
+    from matchlake.functions.json import convert
+    docs = newest_documents(snapshots, "matches", kinds="{")
+    f = read_text_fields(F.col("body"), ["radiant_win", "duration", "radiant_score"])
+    new = docs.select(
+        F.col("entity_id").alias("match_id"),
+        convert(f["radiant_win"], "boolean", "radiant_win", empty_as_null=True).alias("new_radiant_win"),
+        convert(f["duration"], "int", "duration", empty_as_null=True).alias("new_duration"),
+        convert(f["radiant_score"], "int", "radiant_score", empty_as_null=True).alias("new_radiant_score"),
+    )
+    old = league_matches.select("match_id", F.col("radiant_win").alias("old_radiant_win"),
+                                F.col("duration").alias("old_duration"),
+                                F.col("radiant_score").alias("old_radiant_score"))
+    j = old.join(new, "match_id")
+    changed = (~F.col("old_radiant_win").eqNullSafe(F.col("new_radiant_win"))
+               | ~F.col("old_duration").eqNullSafe(F.col("new_duration"))
+               | ~F.col("old_radiant_score").eqNullSafe(F.col("new_radiant_score")))
+    return j.where(changed).select("match_id", "old_radiant_win", "new_radiant_win", "old_duration",
+                                   "new_duration", "old_radiant_score", "new_radiant_score")
+
+
+def run_match_result_changes(spark: SparkSession, root: str) -> DataFrame:
+    return match_result_changes(read_input(spark, root, "league_matches"), read_input(spark, root, "snapshots"))
+
+
+MATCH_RESULT_CHANGES_SQL = f"""
+with d as ({_NEWEST_MATCH_DOCS_SQL}),
+n as (select entity_id as match_id,
+             cast(nullif(json_extract_string(body, '$.radiant_win'), '') as boolean) as new_radiant_win,
+             cast(nullif(json_extract_string(body, '$.duration'), '') as int) as new_duration,
+             cast(nullif(json_extract_string(body, '$.radiant_score'), '') as int) as new_radiant_score
+      from d)
+select l.match_id, l.radiant_win as old_radiant_win, n.new_radiant_win, l.duration as old_duration,
+       n.new_duration, l.radiant_score as old_radiant_score, n.new_radiant_score
+from league_matches l join n on l.match_id = n.match_id
+where l.radiant_win is distinct from n.new_radiant_win or l.duration is distinct from n.new_duration
+   or l.radiant_score is distinct from n.new_radiant_score
+"""

@@ -425,3 +425,93 @@ def run_load_match_players(spark: SparkSession, root: str) -> DataFrame:
     snaps, reg, ts = _inputs(spark, root)
     return load_match_players(snaps, read_input(spark, root, "match_players"), reg, ts,
                               new_workspace(spark, "match_players")).table
+
+
+# --- table maintenance over a folder of tables ----------------------------------------
+
+def new_match_keys(league_matches: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """``(match_id, match_league_sk)``: stored keys kept, fresh keys for newly fetched match ids.
+
+    New ids are the successful ``matches`` snapshot ids not yet in ``league_matches``;
+    they get exactly ``max+1 .. max+n``, the same way on every run.
+    """
+    stored = league_matches.select("match_id", "match_league_sk")
+    fetched = (successful(snapshots, "matches").select(F.col("entity_id").alias("match_id"))
+               .where(F.col("match_id").isNotNull()).distinct())
+    new = fetched.join(stored, "match_id", "left_anti").select("match_id", F.lit(None).cast("bigint").alias("match_league_sk"))
+    return assign_surrogate_keys(stored.unionByName(new), "match_league_sk", ["match_id"])
+
+
+def run_assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return new_match_keys(read_input(spark, root, "league_matches"), read_input(spark, root, "snapshots"))
+
+
+def run_register_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Register the match ids of ``league_matches`` and write the next registry.
+
+    The run time is the latest ``modified`` already in the registry, so the job is
+    reproducible over the same tables.
+    """
+    registry = read_input(spark, root, "registry")
+    run_ts = registry.agg(F.max("modified").cast("timestamp_ntz").alias("ts")).first()["ts"]
+    nxt = register_ids(registry, read_input(spark, root, "league_matches"), DEFAULT_SOURCE, "match",
+                       "match_id", run_ts)
+    return write_table(nxt, f"{new_workspace(spark, 'registry')}/registry")
+
+
+def silver_constraint_checks(match_players: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Violation counts a match-players or roster batch must clear before it is written."""
+    a = check_constraints(match_players, "match_players", not_null=["account_id", "isradiant"],
+                          unique=[["match_id", "pos"]])
+    b = check_constraints(rosters, "rosters", max_len={"name": ROSTER_NAME_MAX_LEN})
+    return a.unionByName(b)
+
+
+def run_check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return silver_constraint_checks(read_input(spark, root, "match_players"), read_input(spark, root, "rosters"))
+
+
+def run_read_silver_table(spark: SparkSession, root: str) -> DataFrame:
+    """The rosters table read with its declared schema (empty if not created yet)."""
+    from matchlake.config import table_path
+    from matchlake.sources.tables import read_table
+    return read_table(spark, table_path(root, "rosters"), ROSTER_SCHEMA)
+
+
+def run_bronze_to_gold_series(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the newest league match lists, register match ids, then rebuild the series fact."""
+    from matchlake.plans.gold import load_series_fact
+    snaps, reg, ts = _inputs(spark, root)
+    ws = new_workspace(spark, "bronze_to_gold")
+    merged = load_league_matches(snaps, read_input(spark, root, "league_matches"), reg, ts, ws)
+    return load_series_fact(spark, merged.table, read_input(spark, root, "date_dimension"), f"{ws}/series_fact")
+
+
+# Reference SQL (DuckDB) for the maintenance queries, used as test oracles.
+CHECK_CONSTRAINTS_SQL = """
+select 'match_players' as table_name, 'not_null' as rule, 'account_id' as columns,
+       count(*) filter (where account_id is null) as violations from match_players
+union all
+select 'match_players', 'not_null', 'isradiant', count(*) filter (where isradiant is null) from match_players
+union all
+select 'match_players', 'unique', 'match_id,pos',
+       (select count(*) from (select match_id, pos from match_players group by all having count(*) > 1))
+union all
+select 'rosters', 'max_len', 'name', count(*) filter (where length(name) > 255) from rosters
+"""
+
+READ_SILVER_TABLE_SQL = "select * from rosters"
+
+REGISTER_IDS_SQL = """
+with run as (select max(modified) as ts from registry),
+ids as (select distinct match_id from league_matches where match_id is not null)
+select r.source, r.object, r.id_column_name, r.id_column_value, r.is_active,
+       case when r.source = 'matchfeed' and r.object = 'match' and r.id_column_name = 'match_id'
+                 and r.id_column_value in (select match_id from ids) then (select ts from run)
+            else r.modified end as modified
+from registry r
+union all
+select 'matchfeed', 'match', 'match_id', i.match_id, false, (select ts from run) from ids i
+where not exists (select 1 from registry r where r.source = 'matchfeed' and r.object = 'match'
+                  and r.id_column_name = 'match_id' and r.id_column_value = i.match_id)
+"""
