@@ -279,9 +279,9 @@ def match_documents(snapshots: DataFrame, registry: DataFrame, source: str = DEF
     return latest_per_entity(files.where(parses_as(F.col("body"), "{")))
 
 
-def match_detail_batch(docs: DataFrame, run_ts: _dt.datetime) -> DataFrame:
+def match_detail_batch(docs: DataFrame, run_ts: _dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
     """One wide row per document, leniently bound by name; nested values stay JSON text."""
-    typed = conform_to_schema(docs, MATCH_DETAIL_COLUMNS, record="body", empty_as_null=True)
+    typed = conform_to_schema(docs, MATCH_DETAIL_COLUMNS, record="body", empty_as_null=True, keep=keep)
     return _audit(typed, run_ts)
 
 
