@@ -191,6 +191,11 @@ def register_ids(registry: DataFrame, table: DataFrame, source: str, object_name
                   insert_defaults={"is_active": F.lit(default_active)})
 
 
+def append_rows(df: DataFrame, path: str) -> DataFrame:
+    """Append rows to the table at ``path`` with no conflict handling; returns the table."""
+    return write_table(df, path, mode="append")
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return a scan of what was written."""
     df.write.mode(mode).parquet(path)
