@@ -154,8 +154,9 @@ def duplicate_landings(snapshots: DataFrame) -> DataFrame:
 QUARANTINE_REASONS = ["status", "empty", "unparsable", "root"]
 
 
-def quarantine_reason(status=F.col("status"), body=F.col("body")):
+def quarantine_reason(status: str = "status", body: str = "body"):
     """The first reason a bronze row is unusable, or NULL when it is usable."""
+    status, body = F.col(status), F.col(body)
     kind = root_kind(body)
     return (F.when(status != OK_STATUS, F.lit("status"))
             .when(body.isNull() | (body == ""), F.lit("empty"))

@@ -515,3 +515,113 @@ select 'matchfeed', 'match', 'match_id', i.match_id, false, (select ts from run)
 where not exists (select 1 from registry r where r.source = 'matchfeed' and r.object = 'match'
                   and r.id_column_name = 'match_id' and r.id_column_value = i.match_id)
 """
+
+
+# --- reference SQL (DuckDB), used as test oracles ---------------------------------------
+# Built from the same column specs as the loads; run_ts is the latest bronze arrival.
+
+def _sql_value(json_col: str, key: str, type_name: str, empty_as_null: bool = False) -> str:
+    text = f"json_extract_string({json_col}, '$.\"{key}\"')"
+    if type_name == "json":
+        return f"json_extract({json_col}, '$.\"{key}\"')::varchar"
+    if empty_as_null:
+        text = f"nullif({text}, '')"
+    sql_type = {"bigint": "bigint", "int": "int", "boolean": "boolean", "double": "double"}.get(type_name)
+    return f"cast({text} as {sql_type})" if sql_type else text
+
+
+def _newest_sql(entity: str, object_name: str | None, root_type: str, source_filter: bool = True) -> str:
+    active = ""
+    if object_name is not None:
+        src = "and source = 'matchfeed'" if source_filter else ""
+        active = (f"and cast(entity_id as varchar) in (select cast(id_column_value as varchar) from registry "
+                  f"where object = '{object_name}' {src} and is_active)")
+    return f"""select * from (
+        select *, row_number() over (partition by entity_id order by fetched_at desc, path) as rn
+        from snapshots where status = 200 and entity = '{entity}' {active}
+          and json_valid(body) and json_type(body) in ({root_type})) where rn = 1"""
+
+
+RUN_TS_SQL = "(select max(landed_at) from snapshots)"
+
+LOAD_HEROES_SQL = f"""
+with d as (select body from snapshots where status = 200 and entity = 'heroes'
+           order by fetched_at desc, path limit 1),
+e as (select unnest(json_extract(body, '$[*]')) as e from d)
+select {", ".join(f"{_sql_value('e', c, t)} as {c}" for c, t in HERO_COLUMNS)} from e
+"""
+
+LOAD_LEAGUES_SQL = f"""
+with d as (select body from snapshots where status = 200 and entity = 'leagues'
+           order by fetched_at desc, path limit 1),
+e as (select unnest(json_extract(body, '$[*]')) as e from d),
+b as (select {", ".join(f"{_sql_value('e', c, t)} as {c}" for c, t in LEAGUE_COLUMNS)} from e)
+select b.leagueid, b.ticket, b.banner, b.tier, b.name,
+       case when l.leagueid is null then false else l.is_etl_active end as is_etl_active
+from b left join leagues l on l.leagueid = b.leagueid
+union all
+select * from leagues where leagueid not in (select leagueid from b)
+"""
+
+LOAD_TEAMS_SQL = f"""
+with d as ({_newest_sql('leagues-team', 'leagues', "'ARRAY', 'OBJECT'", source_filter=False)}),
+r as (select path, fetched_at,
+             case when json_type(body) = 'ARRAY' then json_extract(body, '$[*]') else [body::json] end as recs
+      from d),
+u as (select path, fetched_at, unnest(recs) as e, generate_subscripts(recs, 1) as pos from r),
+b as (select {", ".join(f"{_sql_value('e', k, t)} as {c}" for k, c, t in TEAM_FIELDS)},
+             row_number() over (partition by {_sql_value('e', 'team_id', 'bigint')}
+                                order by fetched_at desc, path desc, pos desc) as rn from u),
+nb as (select * exclude (rn) from b where rn = 1)
+select * from nb
+union all
+select * from teams where team_id not in (select team_id from nb)
+"""
+
+LOAD_ROSTERS_SQL = f"""
+with d as ({_newest_sql('teams-players', 'leagues-team', "'ARRAY', 'OBJECT'")}),
+r as (select entity_id, case when json_type(body) = 'ARRAY' then json_extract(body, '$[*]') else [body::json] end as recs
+      from d),
+u as (select entity_id, unnest(recs) as e from r),
+b as (select entity_id as team_id, {", ".join(f"{_sql_value('e', c, t)} as {c}" for c, t in ROSTER_FIELDS)},
+             coalesce(json_extract(e, '$.is_current_team_member')::varchar = 'true', false) as is_current_team_member,
+             {RUN_TS_SQL} as modified from u)
+select * from b
+union all
+select * from rosters r where not exists (select 1 from b where b.team_id = r.team_id and b.account_id = r.account_id)
+"""
+
+
+def _child_sql(field: str) -> str:
+    fields = MATCH_CHILD_FIELDS[field]
+    values = ", ".join(f"{_sql_value('e', c, t)} as \"{c}\"" for c, t in fields)
+    return f"""
+with d as ({_newest_sql('matches', 'match', "'OBJECT'")}),
+r as (select json_extract(body, '$.match_id') as doc_id, json_extract(body, '$.{field}[*]') as els from d),
+u as (select doc_id, unnest(els) as e, generate_subscripts(els, 1) - 1 as pos from r where els is not null)
+select cast(coalesce(json_extract_string(e, '$.match_id'), json_extract_string(doc_id, '$')) as bigint) as match_id,
+       cast(pos as int) as pos, {values}, {RUN_TS_SQL} as created, {RUN_TS_SQL} as modified
+from u
+"""
+
+
+LOAD_MATCH_CHAT_SQL = _child_sql("chat")
+LOAD_MATCH_OBJECTIVES_SQL = _child_sql("objectives")
+LOAD_MATCH_PICKS_BANS_SQL = _child_sql("picks_bans")
+LOAD_MATCH_DRAFT_TIMINGS_SQL = _child_sql("draft_timings")
+
+LOAD_MATCH_PLAYERS_SQL = f"""
+with d as ({_newest_sql('matches', 'match', "'OBJECT'")}),
+r as (select cast(json_extract_string(body, '$.match_id') as bigint) as doc_id,
+             cast(json_extract_string(body, '$.radiant_team_id') as bigint) as rt,
+             cast(json_extract_string(body, '$.dire_team_id') as bigint) as dt,
+             json_extract(body, '$.players[*]') as els from d),
+u as (select doc_id, rt, dt, unnest(els) as e, generate_subscripts(els, 1) - 1 as pos from r where els is not null),
+b as (select coalesce(cast(json_extract_string(e, '$.match_id') as bigint), doc_id) as match_id, cast(pos as int) as pos,
+             {", ".join(f"{_sql_value('e', k, t)} as {c}" for k, c, t in MATCH_PLAYER_FIELDS)},
+             rt as radiant_team_id, dt as dire_team_id, {RUN_TS_SQL} as created, {RUN_TS_SQL} as modified from u)
+select * from match_players where match_id not in (select doc_id from r)
+union all
+select * from b
+"""
+

@@ -26,7 +26,10 @@ from matchlake.plans.silver import match_detail_batch
 from matchlake.schemas import MATCH_DETAIL_SCHEMA, PER_ID_ENTITIES, SNAPSHOT_SCHEMA
 from matchlake.sources.tables import read_table
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def read_bronze_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -60,7 +63,7 @@ def latest_snapshot_state(stream: DataFrame) -> DataFrame:
     """
     ok = stream.where((F.col("status") == 200) & F.col("entity").isin(PER_ID_ENTITIES))
     key = F.struct(
-        (-F.timestamp_diff("MICROSECOND", EPOCH, F.col("fetched_at"))).alias("neg_stamp"),
+        (-F.timestamp_diff("MICROSECOND", _epoch(), F.col("fetched_at"))).alias("neg_stamp"),
         F.col("path").alias("path"), F.col("fetched_at").alias("fetched_at"),
     )
     return ok.groupBy("entity", "entity_id").agg(F.min(key).alias("best"))
