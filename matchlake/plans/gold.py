@@ -60,14 +60,16 @@ def merge_series_fact(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 def play_batch(plays: DataFrame, matches: DataFrame, dates: DataFrame) -> DataFrame:
     """Play-fact rows: one per non-null ``(account_id, match_id)`` (highest ``pos``), one
-    per play with a NULL account; exact repeated plays count once.
+    per play with a NULL account; exact repeated plays count once. Between two plays
+    of one key at the same ``pos``, the one with more known values (then smaller
+    values) wins, so the choice never depends on row order.
 
     Plays are shuffled once, on ``match_id``: de-duplication, the per-key choice and
     the join to the match days all reuse that partitioning.
     """
     p = plays.repartition("match_id").dropDuplicates()
     w = Window.partitionBy("match_id", "account_id").orderBy(
-        F.col("pos").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in p.columns if c not in ("match_id", "account_id", "pos")])
+        F.col("pos").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in p.columns if c not in ("match_id", "account_id", "pos")])
     ranked = p.withColumn("_r", F.row_number().over(w))
     chosen = ranked.where(F.col("account_id").isNull() | (F.col("_r") == 1)).drop("_r")
     match_days = attach_date_key(
@@ -171,7 +173,9 @@ from tally t left join days d using (series_id)
 PLAY_FACT_SQL = """
 with plays as (select distinct * from match_players),
 ranked as (
-    select *, row_number() over (partition by account_id, match_id order by pos desc) as rn
+    select *, row_number() over (partition by account_id, match_id order by pos desc nulls last,
+        account_id, hero_id, isradiant, hero_damage, deaths, gold_per_min, xp_per_min, kills, assists, win, lose,
+        last_hits, denies, radiant_team_id, dire_team_id, created, modified) as rn
     from plays
 ), chosen as (select * from ranked where account_id is null or rn = 1),
 match_days as (

@@ -54,15 +54,24 @@ class LoadResult:
     registry: DataFrame | None = None
 
 
-def newest_active(snapshots: DataFrame, entity: str, ids: DataFrame | None) -> DataFrame:
+def named_files(snapshots: DataFrame, entity: str) -> DataFrame:
+    """Successful snapshots of ``entity`` keyed by the id in their file name.
+
+    The file name is the authority on which id a response belongs to, as it is for
+    the file-per-response layout; ``entity_id`` is taken from it.
+    """
+    files = successful(snapshots, entity).select("entity", "path", "fetched_at", "body")
+    return files.withColumn("entity_id", name_id(F.col("path")).try_cast("bigint"))
+
+
+def newest_active(snapshots: DataFrame, entity: str, ids: DataFrame | None, kinds: str = "[{") -> DataFrame:
     """The newest usable snapshot of each active id of ``entity``, body included.
 
-    Usable means status 200 and a body that parses as a JSON array or object, so a
+    Usable means status 200 and a body that parses with a root among ``kinds``, so a
     truncated response never hides an older good one. ``ids=None`` means every id.
     """
-    files = successful(snapshots, entity).select("entity", "entity_id", "path", "fetched_at", "body")
-    files = keep_active_snapshots(files, ids, id_col="id")
-    return latest_per_entity(files.where(parses_as(F.col("body"))))
+    files = keep_active_snapshots(named_files(snapshots, entity), ids, id_col="id")
+    return latest_per_entity(files.where(parses_as(F.col("body"), kinds)))
 
 
 def _ts(run_ts: _dt.datetime):
@@ -274,9 +283,7 @@ def load_league_matches(snapshots: DataFrame, current: DataFrame, registry: Data
 def match_documents(snapshots: DataFrame, registry: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """The newest usable document of every active match (an object root)."""
     ids = active_ids(registry, "match", source).select("id")
-    files = successful(snapshots, "matches").select("entity", "entity_id", "path", "fetched_at", "body")
-    files = keep_active_snapshots(files, ids, id_col="id")
-    return latest_per_entity(files.where(parses_as(F.col("body"), "{")))
+    return newest_active(snapshots, "matches", ids, kinds="{")
 
 
 def match_detail_batch(docs: DataFrame, run_ts: _dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -530,14 +537,17 @@ def _sql_value(json_col: str, key: str, type_name: str, empty_as_null: bool = Fa
     return f"cast({text} as {sql_type})" if sql_type else text
 
 
+_NAME_ID_SQL = "split_part(regexp_replace(split_part(path, '/', -1), '\\.json$', ''), '-', -2)"
+
+
 def _newest_sql(entity: str, object_name: str | None, root_type: str, source_filter: bool = True) -> str:
     active = ""
     if object_name is not None:
         src = "and source = 'matchfeed'" if source_filter else ""
-        active = (f"and cast(entity_id as varchar) in (select cast(id_column_value as varchar) from registry "
+        active = (f"and {_NAME_ID_SQL} in (select cast(id_column_value as varchar) from registry "
                   f"where object = '{object_name}' {src} and is_active)")
-    return f"""select * from (
-        select *, row_number() over (partition by entity_id order by fetched_at desc, path) as rn
+    return f"""select * exclude (entity_id), try_cast({_NAME_ID_SQL} as bigint) as entity_id from (
+        select *, row_number() over (partition by {_NAME_ID_SQL} order by fetched_at desc, path) as rn
         from snapshots where status = 200 and entity = '{entity}' {active}
           and json_valid(body) and json_type(body) in ({root_type})) where rn = 1"""
 
