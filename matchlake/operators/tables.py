@@ -26,7 +26,9 @@ def _guard_unique(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
         any_null = any_null | F.col(k).isNull()
     repeated = (~any_null) & (F.count(F.lit(1)).over(w) > 1)
     msg = F.concat(F.lit("key repeated in batch: "), F.to_json(F.struct(*keys)))
-    return batch.withColumn("_guard", F.when(repeated, F.raise_error(msg))).drop("_guard")
+    counted = batch.withColumn("_repeated", repeated)
+    guard = F.when(F.col("_repeated"), F.raise_error(msg).cast("boolean")).otherwise(F.lit(True))
+    return counted.where(guard).drop("_repeated")
 
 
 def last_per_key(batch: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
