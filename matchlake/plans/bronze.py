@@ -260,8 +260,12 @@ def run_bind_by_position(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_hoist_profile_fields(spark: SparkSession, root: str) -> DataFrame:
-    """Each newest player profile flattened to ``(entity_id, key, value_json)`` rows."""
-    docs = newest_documents(read_input(spark, root, "snapshots"), "players")
+    """Each newest player profile flattened to ``(entity_id, key, value_json)`` rows.
+
+    As in the people load, the newest profile that parses as an object is used, so a
+    truncated response does not hide the account.
+    """
+    docs = newest_documents(read_input(spark, root, "snapshots"), "players", kinds="{")
     flat = docs.select("entity_id", F.explode(hoist_fields(F.col("body"))).alias("key", "value"))
     return flat.select("entity_id", "key", F.coalesce(F.to_json("value"), F.lit("null")).alias("value_json"))
 
