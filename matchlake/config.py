@@ -51,13 +51,16 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a Parquet table in the checkpoint folder and scan it back.
 
-    Used between validation and writing, so a batch is parsed once and a lost
-    executor re-reads the staged copy instead of recomputing the parse.
+    Cuts the lineage: the batch is computed once, later steps (validation, merge,
+    write) read the staged copy, and a lost executor re-reads files instead of
+    recomputing the plan. Parquet keeps column pruning for the readers.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/matchlake/stage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_stamp_of(snapshots: DataFrame) -> _dt.datetime:

@@ -36,14 +36,18 @@ def to_records(docs: DataFrame, body: str = "body", keep: Sequence[str] = ("path
 
 
 def parses_as(body: Column, kinds: str = "[{") -> Column:
-    """True when the text is well-formed JSON whose root is one of ``kinds`` (``[`` and/or ``{``)."""
+    """True when the text is well-formed JSON whose root is one of ``kinds`` (``[`` and/or ``{``).
+
+    The check streams over the root once (counting elements or keys) without
+    building any value, so a truncated document is caught cheaply.
+    """
     kind = root_kind(body)
     ok = F.lit(False)
     if "[" in kinds:
         ok = ok | ((kind == "[") & F.json_array_length(body).isNotNull())
     if "{" in kinds:
         ok = ok | ((kind == "{") & F.json_object_keys(body).isNotNull())
-    return F.coalesce(ok & F.try_parse_json(body).isNotNull(), F.lit(False))
+    return F.coalesce(ok, F.lit(False))
 
 
 def bind_by_name(records: DataFrame, fields: Sequence[tuple[str, str, str]], record: str = "record",
@@ -53,9 +57,9 @@ def bind_by_name(records: DataFrame, fields: Sequence[tuple[str, str, str]], rec
     Unknown keys are dropped, missing keys are NULL; values convert with the typing
     rules and a value that does not convert fails the job.
     """
-    parsed = read_text_fields(F.col(record), [k for k, _, _ in fields], strict=strict_parse)
-    cols = [convert(parsed[k], t, c, empty_as_null).alias(c) for k, c, t in fields]
-    return records.select(*keep, *cols)
+    parsed = records.withColumn("_fields", read_text_fields(F.col(record), [k for k, _, _ in fields], strict=strict_parse))
+    cols = [convert(F.col("_fields")[k], t, c, empty_as_null).alias(c) for k, c, t in fields]
+    return parsed.select(*keep, *cols)
 
 
 def conform_to_schema(records: DataFrame, columns: Sequence[tuple[str, str]], record: str = "record",
@@ -99,21 +103,23 @@ def value_map(record: Column) -> Column:
     return F.from_json(record, "map<string,variant>")
 
 
-def hoist_fields(record: Column, lift: str = "profile", pick: tuple[str, str] = ("mmr_estimate", "estimate")) -> Column:
-    """Flatten one object: lift every field of ``lift`` to the top, reduce ``pick`` to one value.
+def hoist_fields(docs: DataFrame, body: str = "body", alias: str = "flat", lift: str = "profile",
+                 pick: tuple[str, str] = ("mmr_estimate", "estimate")) -> DataFrame:
+    """Flatten each document: lift every field of ``lift`` to the top, reduce ``pick`` to one value.
 
     On a name clash the top-level value wins; a NULL ``lift`` object lifts nothing. The
-    picked field is NULL when it is absent, NULL or lacks the inner key. Returns
-    ``map<string, variant>``.
+    picked field is NULL when it is absent, NULL or lacks the inner key. Adds column
+    ``alias`` as ``map<string, variant>``; each document is parsed once.
     """
-    top = value_map(record)
+    parsed = docs.withColumn("_top", value_map(F.col(body)))
+    top = F.col("_top")
     inner = F.from_json(F.to_json(top[lift]), "map<string,variant>")
     outer = F.map_filter(top, lambda k, v: ~k.isin(lift, pick[0]))
     lifted = F.map_filter(F.coalesce(inner, F.create_map().cast("map<string,variant>")),
                           lambda k, v: ~F.map_contains_key(outer, k) & (k != pick[0]))
     picked_obj = F.from_json(F.to_json(top[pick[0]]), "map<string,variant>")
     picked = F.create_map(F.lit(pick[0]), picked_obj[pick[1]])
-    return F.map_concat(lifted, outer, picked)
+    return parsed.withColumn(alias, F.map_concat(lifted, outer, picked)).drop("_top")
 
 
 def explode_values(df: DataFrame, array_col: str, key: str, value_name: str) -> DataFrame:
@@ -129,9 +135,9 @@ def explode_children(docs: DataFrame, field: str, element_fields: Sequence[tuple
     (0-based index) and the element fields bound by name. A NULL, empty or absent
     array gives no rows.
     """
-    parsed = read_text_fields(F.col(body), [parent_key, field])
-    rows = docs.select(*keep, parsed[parent_key].alias("_parent"),
-                       F.posexplode(F.from_json(parsed[field], "array<string>")).alias("pos", "_el"))
+    parsed = docs.withColumn("_doc", read_text_fields(F.col(body), [parent_key, field]))
+    rows = parsed.select(*keep, F.col("_doc")[parent_key].alias("_parent"),
+                         F.posexplode(F.from_json(F.col("_doc")[field], "array<string>")).alias("pos", "_el"))
     fields = [(parent_key, "_own_key", "string")] + [(c, c, t) for c, t in element_fields]
     bound = bind_by_name(rows, fields, record="_el", keep=[*keep, "_parent", "pos"])
     key = convert(F.coalesce(F.col("_own_key"), F.col("_parent")), "bigint", parent_key)

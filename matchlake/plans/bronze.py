@@ -266,15 +266,15 @@ def run_hoist_profile_fields(spark: SparkSession, root: str) -> DataFrame:
     truncated response does not hide the account.
     """
     docs = newest_documents(read_input(spark, root, "snapshots"), "players", kinds="{")
-    flat = docs.select("entity_id", F.explode(hoist_fields(F.col("body"))).alias("key", "value"))
+    flat = hoist_fields(docs).select("entity_id", F.explode("flat").alias("key", "value"))
     return flat.select("entity_id", "key", F.coalesce(F.to_json("value"), F.lit("null")).alias("value_json"))
 
 
 def run_roster_membership_flags(spark: SparkSession, root: str) -> DataFrame:
     """How the membership flag arrives in the newest rosters (true, false, null, absent)."""
     docs = newest_documents(read_input(spark, root, "snapshots"), "teams-players")
-    recs = to_records(docs, keep=[])
-    m = value_map(F.col("record"))
+    recs = to_records(docs, keep=[]).withColumn("_m", value_map(F.col("record")))
+    m = F.col("_m")
     key = "is_current_team_member"
     v = m[key]
     form = (F.when(~F.map_contains_key(m, key), F.lit("absent"))
@@ -291,7 +291,8 @@ MATCH_CHILD_ARRAYS = ["players", "chat", "objectives", "picks_bans", "draft_timi
 def run_match_children_counts(spark: SparkSession, root: str) -> DataFrame:
     """Element counts of the child arrays of each newest match document."""
     docs = newest_documents(read_input(spark, root, "snapshots"), "matches", kinds="{")
-    f = read_text_fields(F.col("body"), ["match_id"] + MATCH_CHILD_ARRAYS)
+    docs = docs.withColumn("_f", read_text_fields(F.col("body"), ["match_id"] + MATCH_CHILD_ARRAYS))
+    f = F.col("_f")
     return docs.select(f["match_id"].try_cast("bigint").alias("match_id"),
                        *[array_size(f[a]).alias(f"n_{a}") for a in MATCH_CHILD_ARRAYS])
 
@@ -301,7 +302,8 @@ def run_hero_pick_ban_counts(spark: SparkSession, root: str) -> DataFrame:
     docs = newest_documents(read_input(spark, root, "snapshots"), "matches", kinds="{")
     f = read_text_fields(F.col("body"), ["picks_bans"])
     actions = docs.select("entity_id", F.explode(F.from_json(f["picks_bans"], "array<string>")).alias("a"))
-    a = read_text_fields(F.col("a"), ["hero_id", "is_pick"])
+    actions = actions.withColumn("_a", read_text_fields(F.col("a"), ["hero_id", "is_pick"]))
+    a = F.col("_a")
     typed = actions.select("entity_id", a["hero_id"].try_cast("int").alias("hero_id"),
                            a["is_pick"].alias("is_pick"))
     return (typed.where(F.col("hero_id").isNotNull()).groupBy("hero_id").agg(
@@ -324,7 +326,8 @@ def run_explode_hero_roles_all(spark: SparkSession, root: str) -> DataFrame:
     lists = (successful(read_input(spark, root, "snapshots"), "heroes")
              .select("path", "body").dropDuplicates(["path"]).where(parses_as(F.col("body"), "[")))
     heroes = lists.select("path", F.explode(F.from_json("body", "array<string>")).alias("h"))
-    f = read_text_fields(F.col("h"), ["id", "roles"])
+    heroes = heroes.withColumn("_f", read_text_fields(F.col("h"), ["id", "roles"]))
+    f = F.col("_f")
     roles = heroes.select("path", f["id"].try_cast("int").alias("id"),
                           F.explode(F.from_json(f["roles"], "array<string>")).alias("role"))
     return roles.groupBy("path", "id", "role").agg(F.count(F.lit(1)).alias("n"))
@@ -341,7 +344,8 @@ def uncastable_values(snapshots: DataFrame) -> DataFrame:
     """
     docs = (successful(snapshots, "matches").select("path", "body").dropDuplicates(["path"])
             .where(parses_as(F.col("body"), "{")))
-    m = value_map(F.col("body"))
+    docs = docs.withColumn("_m", value_map(F.col("body")))
+    m = F.col("_m")
     checks = []
     for c, t in SCALAR_DETAIL_COLUMNS:
         v = m[c]
@@ -519,7 +523,8 @@ def match_result_changes(league_matches: DataFrame, snapshots: DataFrame) -> Dat
     """
     from matchlake.functions.json import convert
     docs = newest_documents(snapshots, "matches", kinds="{")
-    f = read_text_fields(F.col("body"), ["radiant_win", "duration", "radiant_score"])
+    docs = docs.withColumn("_f", read_text_fields(F.col("body"), ["radiant_win", "duration", "radiant_score"]))
+    f = F.col("_f")
     new = docs.select(
         F.col("entity_id").alias("match_id"),
         convert(f["radiant_win"], "boolean", "radiant_win", empty_as_null=True).alias("new_radiant_win"),

@@ -27,9 +27,10 @@ def discovery_edges(snapshots: DataFrame) -> DataFrame:
     docs = latest_per_entity(
         successful(snapshots, list(ENTITY_NODE)).where(parses_as(F.col("body")))
         .select("entity", "entity_id", "path", "fetched_at", "body"))
-    recs = to_records(docs, keep=["entity", "entity_id"])
-    f = read_text_fields(F.col("record"), ["team_id", "match_id", "account_id", "leagueid",
-                                           "radiant_team_id", "dire_team_id", "players"])
+    recs = to_records(docs, keep=["entity", "entity_id"]).withColumn(
+        "_f", read_text_fields(F.col("record"), ["team_id", "match_id", "account_id", "leagueid",
+                                                 "radiant_team_id", "dire_team_id", "players"]))
+    f = F.col("_f")
 
     def edge(dst_object: str, text) -> F.Column:
         return F.struct(F.lit(dst_object).alias("dst_object"), text.try_cast("bigint").alias("dst_id"))

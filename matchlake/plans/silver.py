@@ -99,7 +99,8 @@ def hero_batch(snapshots: DataFrame) -> DataFrame:
 def hero_role_batch(snapshots: DataFrame) -> DataFrame:
     """``(sk, id, role)``: one row per role of each hero of the newest list; sk is 1..n."""
     recs = to_records(newest_whole_list(snapshots, "heroes"), keep=[])
-    f = read_text_fields(F.col("record"), ["id", "roles"])
+    recs = recs.withColumn("_f", read_text_fields(F.col("record"), ["id", "roles"]))
+    f = F.col("_f")
     roles = recs.select(convert(f["id"], "int", "id").alias("id"),
                         F.explode(F.from_json(f["roles"], "array<string>")).alias("role"))
     keyed = stage(roles.select(F.lit(None).cast("bigint").alias("sk"), "id", "role"))
@@ -200,7 +201,7 @@ def people_records(snapshots: DataFrame, registry: DataFrame, source: str = DEFA
     """The newest profile of every active account, flattened to ``map<string, variant>``."""
     ids = active_ids(registry, "player", source).select("id")
     docs = newest_active(snapshots, "players", ids)
-    return docs.select("path", hoist_fields(F.col("body")).alias("rec"))
+    return hoist_fields(docs, alias="rec").select("path", "rec")
 
 
 def people_unexpected_keys(records: DataFrame) -> DataFrame:
@@ -334,7 +335,9 @@ def load_match_child(snapshots: DataFrame, current: DataFrame | None, registry:
 
 def match_player_batch(docs: DataFrame, run_ts: _dt.datetime) -> DataFrame:
     """One row per player slot of each document, with the document's two team ids."""
-    f = read_text_fields(F.col("body"), ["match_id", "players", "radiant_team_id", "dire_team_id"])
+    docs = docs.withColumn("_f", read_text_fields(F.col("body"), ["match_id", "players", "radiant_team_id",
+                                                                  "dire_team_id"]))
+    f = F.col("_f")
     slots = docs.select(
         f["match_id"].alias("_parent"), f["radiant_team_id"].alias("_rt"), f["dire_team_id"].alias("_dt"),
         F.posexplode(F.from_json(f["players"], "array<string>")).alias("pos", "_p"),

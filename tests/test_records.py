@@ -45,10 +45,10 @@ def test_children_take_the_parent_key(spark):
 
 def test_hoist_profile_fields(spark):
     body = '{"profile":{"account_id":7,"rank":1},"mmr_estimate":{"estimate":4000},"rank":2}'
-    m = docs(spark, [body]).select(F.explode(hoist_fields(F.col("body"))).alias("k", "v"))
+    m = hoist_fields(docs(spark, [body])).select(F.explode("flat").alias("k", "v"))
     got = {r.k: json.loads(r.v) for r in m.select("k", F.to_json("v").alias("v")).collect()}
     assert got == {"account_id": 7, "mmr_estimate": 4000, "rank": 2}
-    empty = docs(spark, ['{"profile":null,"mmr_estimate":{},"x":"a"}']).select(F.explode(hoist_fields(F.col("body"))))
+    empty = hoist_fields(docs(spark, ['{"profile":null,"mmr_estimate":{},"x":"a"}'])).select(F.explode("flat"))
     got2 = {r.key: r.value for r in empty.collect()}
     assert set(got2) == {"mmr_estimate", "x"} and got2["mmr_estimate"] is None
 
