@@ -56,12 +56,19 @@ def upsert(
     * A key repeated in the batch fails the job unless ``order_by`` is given; then
       the row last in that order wins.
 
-    One full outer join on the keys: both sides shuffle on the key, once.
+    One full outer join on the keys: both sides shuffle on the key, once. Rows with a
+    NULL key cannot match, so they bypass the join instead of piling into the one
+    partition that NULL hashes to.
     """
     keys = list(keys)
     columns = target.columns
     update = list(update_cols) if update_cols is not None else [c for c in batch.columns if c not in keys]
     defaults = insert_defaults or {}
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    target_null_keys, target = target.where(any_null), target.where(~any_null)
+    batch_null_keys, batch = batch.where(any_null), batch.where(~any_null)
     if order_by is not None:
         batch = last_per_key(batch, keys, order_by)
     else:
@@ -90,7 +97,9 @@ def upsert(
         else:
             expr = F.when(in_t, F.col(f"_t_{c}")).otherwise(new_val)
         out.append(expr.alias(c))
-    return joined.select(*out)
+    inserted = batch_null_keys.select(*[
+        (F.col(c) if c in batch.columns else defaults.get(c, F.lit(None))).cast(dtypes[c]).alias(c) for c in columns])
+    return joined.select(*out).unionByName(target_null_keys.select(*columns)).unionByName(inserted)
 
 
 def replace_groups(current: DataFrame, batch: DataFrame, group_keys: Sequence[str],
@@ -106,7 +115,7 @@ def replace_groups(current: DataFrame, batch: DataFrame, group_keys: Sequence[st
 
 
 def assign_surrogate_keys(df: DataFrame, sk: str, order_by: Sequence[str],
-                          buckets: int = SURROGATE_BUCKETS) -> DataFrame:
+                          buckets: int | None = None) -> DataFrame:
     """Give rows with a NULL ``sk`` fresh keys ``max(sk)+1 ..``; rows with a key keep it.
 
     New rows are hashed into ``buckets`` by ``order_by``, numbered within their bucket,
@@ -114,6 +123,9 @@ def assign_surrogate_keys(df: DataFrame, sk: str, order_by: Sequence[str],
     most ``buckets`` rows, pass through a single task. The same input always gives
     the same numbering, and the numbers are dense: exactly max+1 .. max+n.
     """
+    if buckets is None:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        buckets = max(SURROGATE_BUCKETS, parts)
     order_cols = [F.col(c) for c in order_by]
     base = df.agg(F.coalesce(F.max(sk), F.lit(0)).cast("bigint").alias("_base"))
     new = df.where(F.col(sk).isNull()).withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.lit(buckets)))

@@ -116,24 +116,35 @@ def snapshot_landing_lag(snapshots: DataFrame) -> DataFrame:
     """Per entity: rows, rows landing over a day late, the largest lag, and out-of-order rows.
 
     A row is out of order when some row of the same entity and id was fetched later
-    but landed earlier. Rows are first collapsed per (entity, id, fetch stamp) to the
-    earliest landing, then a running minimum over later stamps finds the earliest
-    landing of any later fetch.
+    but landed earlier. Rows are first counted per (entity, id, fetch stamp, landing).
+    The earliest landing of any later fetch is then the smaller of two minimums: over
+    later stamps of the same fetch day (a window per id and day), and over all later
+    days (a window per id over one row per day). Splitting by day keeps an id that is
+    polled constantly from landing whole in one task.
     """
+    key = ["entity", "entity_id"]
+    g = (snapshots.groupBy(*key, "fetched_at", "landed_at").agg(F.count(F.lit(1)).alias("_n"))
+         .withColumn("_day", F.to_date("fetched_at"))
+         .withColumn("_stamp", F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                                                F.col("fetched_at"))))
+    same_day = (Window.partitionBy(*key, "_day").orderBy(F.col("_stamp").desc())
+                .rangeBetween(Window.unboundedPreceding, -1))
+    g = g.withColumn("_later_same_day", F.min("landed_at").over(same_day))
+    per_day = g.groupBy(*key, "_day").agg(F.min("landed_at").alias("_day_min"))
+    later_days = Window.partitionBy(*key).orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_day.select(*[F.col(k).alias(f"_d_{k}") for k in key], F.col("_day").alias("_d_day"),
+                             F.min("_day_min").over(later_days).alias("_later_days"))
+    cond = ((F.col("entity").eqNullSafe(F.col("_d_entity"))) & (F.col("entity_id").eqNullSafe(F.col("_d_entity_id")))
+            & (F.col("_day") == F.col("_d_day")))
+    joined = g.join(per_day, cond, "left")
+    later = F.least(F.col("_later_same_day"), F.col("_later_days"))
     lag = F.timestamp_diff("SECOND", F.col("fetched_at"), F.col("landed_at"))
-    s = snapshots.select("entity", "entity_id", "fetched_at", "landed_at", lag.alias("_lag"))
-    per_stamp = (s.groupBy("entity", "entity_id", "fetched_at")
-                 .agg(F.min("landed_at").alias("_first_landed")))
-    later = (Window.partitionBy("entity", "entity_id").orderBy(F.col("fetched_at").desc())
-             .rowsBetween(Window.unboundedPreceding, -1))
-    bound = per_stamp.select("entity", "entity_id", "fetched_at",
-                             F.min("_first_landed").over(later).alias("_later_landed"))
-    joined = s.join(bound, [s.entity.eqNullSafe(bound.entity), s.entity_id.eqNullSafe(bound.entity_id),
-                            s.fetched_at == bound.fetched_at], "left").select(s["*"], bound["_later_landed"])
     return joined.groupBy("entity").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("_lag") > 86400).alias("n_late"),
-        F.max("_lag").cast("bigint").alias("max_lag_seconds"),
-        F.count_if(F.col("landed_at") > F.col("_later_landed")).alias("n_out_of_order"),
+        F.sum("_n").cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum(F.when(lag > 86400, F.col("_n"))), F.lit(0)).cast("bigint").alias("n_late"),
+        F.max(lag).cast("bigint").alias("max_lag_seconds"),
+        F.coalesce(F.sum(F.when(F.col("landed_at") > later, F.col("_n"))), F.lit(0)).cast("bigint")
+        .alias("n_out_of_order"),
     )
 
 
