@@ -12,6 +12,26 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Session settings the jobs are planned for. Adaptive execution re-plans joins from
+# runtime sizes (broadcasting only sides measured under the threshold), splits
+# skewed join partitions and coalesces small ones; times are UTC wall clock.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_recommended_settings(spark: SparkSession) -> None:
+    """Set each recommended setting that the session does not set already."""
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.

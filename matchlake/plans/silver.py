@@ -301,12 +301,21 @@ def merge_match_details(current: DataFrame, batch: DataFrame) -> DataFrame:
     return assign_surrogate_keys(merged, "match_details_sk", ["match_id"]).select(*MATCH_DETAIL_SCHEMA.fieldNames())
 
 
-def load_match_details(snapshots: DataFrame, current: DataFrame, registry: DataFrame, run_ts: _dt.datetime,
-                       out: str, source: str = DEFAULT_SOURCE) -> LoadResult:
-    """Load the newest active match documents into the wide ``match_details`` table."""
+def load_match_details(snapshots: DataFrame, current: DataFrame | None, registry: DataFrame,
+                       run_ts: _dt.datetime, out: str, source: str = DEFAULT_SOURCE) -> LoadResult:
+    """Load the newest active match documents into the wide ``match_details`` table.
+
+    With no current table (``current=None``) the batch becomes the table, numbered 1..n;
+    otherwise it is merged, and stored matches keep their key and ``created``.
+    """
     batch = stage(match_detail_batch(match_documents(snapshots, registry, source), run_ts))
     raise_on_violations(check_constraints(batch, "match_details", unique=[["match_id"]]))
-    return LoadResult(write_table(merge_match_details(current, batch), f"{out}/match_details"))
+    if current is None:
+        keyed = batch.withColumn("match_details_sk", F.lit(None).cast("bigint"))
+        nxt = assign_surrogate_keys(keyed, "match_details_sk", ["match_id"]).select(*MATCH_DETAIL_SCHEMA.fieldNames())
+    else:
+        nxt = merge_match_details(current, batch)
+    return LoadResult(write_table(nxt, f"{out}/match_details"))
 
 
 def child_batch(docs: DataFrame, field: str, run_ts: _dt.datetime) -> DataFrame:
@@ -406,8 +415,7 @@ def run_load_league_matches(spark: SparkSession, root: str) -> DataFrame:
 
 def run_load_match_details(spark: SparkSession, root: str) -> DataFrame:
     snaps, reg, ts = _inputs(spark, root)
-    empty = spark.createDataFrame([], MATCH_DETAIL_SCHEMA)
-    return load_match_details(snaps, empty, reg, ts, new_workspace(spark, "match_details")).table
+    return load_match_details(snaps, None, reg, ts, new_workspace(spark, "match_details")).table
 
 
 def _run_child(spark: SparkSession, root: str, field: str) -> DataFrame:
