@@ -114,31 +114,39 @@ def replace_groups(current: DataFrame, batch: DataFrame, group_keys: Sequence[st
     return kept.unionByName(batch.select(*current.columns))
 
 
-def assign_surrogate_keys(df: DataFrame, sk: str, order_by: Sequence[str],
-                          buckets: int | None = None) -> DataFrame:
-    """Give rows with a NULL ``sk`` fresh keys ``max(sk)+1 ..``; rows with a key keep it.
+def max_key(df: DataFrame, sk: str) -> int:
+    """The largest key of a table (0 when it has none); one small aggregate."""
+    value = df.agg(F.max(sk).alias("m")).first()["m"]
+    return int(value) if value is not None else 0
+
 
-    New rows are hashed into ``buckets`` by ``order_by``, numbered within their bucket,
-    and shifted by the sizes of the buckets before them. Only the bucket sizes, at
-    most ``buckets`` rows, pass through a single task. The same input always gives
-    the same numbering, and the numbers are dense: exactly max+1 .. max+n.
+def assign_surrogate_keys(df: DataFrame, sk: str, order_by: Sequence[str],
+                          buckets: int | None = None, base: int | None = None) -> DataFrame:
+    """Give rows with a NULL ``sk`` fresh keys ``base+1 ..``; rows with a key keep it.
+
+    ``base`` defaults to the largest key in ``df``. New rows are hashed into ``buckets``
+    by ``order_by``, numbered within their bucket, and shifted by the sizes of the
+    buckets before them. Only the bucket sizes, at most ``buckets`` rows, pass through
+    a single task. The same input always gives the same numbering, and the numbers are
+    dense: exactly base+1 .. base+n.
     """
     if buckets is None:
         parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
         buckets = max(SURROGATE_BUCKETS, parts)
+    if base is None:
+        base = max_key(df, sk)
     order_cols = [F.col(c) for c in order_by]
-    base = df.agg(F.coalesce(F.max(sk), F.lit(0)).cast("bigint").alias("_base"))
     new = df.where(F.col(sk).isNull()).withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.lit(buckets)))
     sizes = new.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).drop("_n")
+    # The offsets table has one row per bucket, so broadcasting it is bounded.
     numbered = (
         new.withColumn("_r", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols)))
         .join(F.broadcast(offsets), "_bucket")
-        .crossJoin(F.broadcast(base))
-        .withColumn(sk, (F.col("_base") + F.col("_offset") + F.col("_r")).cast("bigint"))
+        .withColumn(sk, (F.lit(base) + F.col("_offset") + F.col("_r")).cast("bigint"))
         .select(*df.columns)
     )
     return df.where(F.col(sk).isNotNull()).unionByName(numbered)

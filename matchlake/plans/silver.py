@@ -31,7 +31,7 @@ from matchlake.operators.records import (
 )
 from matchlake.operators.snapshots import keep_active_snapshots, latest_per_entity, successful
 from matchlake.operators.tables import (
-    assign_surrogate_keys, check_constraints, raise_on_violations, register_ids, replace_groups, upsert,
+    assign_surrogate_keys, check_constraints, max_key, raise_on_violations, register_ids, replace_groups, upsert,
     write_table,
 )
 from matchlake.plans.bronze import newest_whole_list
@@ -243,36 +243,52 @@ def league_match_records(snapshots: DataFrame, registry: DataFrame, source: str
 
 
 def league_match_batch(records: DataFrame, run_ts: _dt.datetime) -> DataFrame:
-    """Strictly typed league match rows (empty strings NULL), stamped with the run time."""
-    typed = conform_to_schema(records, LEAGUE_MATCH_COLUMNS, empty_as_null=True)
+    """Strictly typed league match rows (empty strings NULL), stamped with the run time.
+
+    ``_unknown_keys`` lists each record's keys outside the 39 data columns, so the
+    strict check needs no second pass over the JSON.
+    """
+    keys = record_keys(F.col("record"))
+    unknown = F.filter(keys, lambda k: ~k.isin(LEAGUE_MATCH_NAMES))
+    typed = conform_to_schema(records.withColumn("_unknown_keys", unknown), LEAGUE_MATCH_COLUMNS,
+                              empty_as_null=True, keep=["_unknown_keys"])
     return typed.withColumn("modified", _ts(run_ts))
 
 
-def validate_league_match_batch(records: DataFrame, batch: DataFrame) -> None:
-    """Fail on unknown keys, NULL required ids or a repeated match id (one pass each)."""
-    keys = records.select(F.explode(record_keys(F.col("record"))).alias("key"))
-    unknown = [r["key"] for r in keys.where(~F.col("key").isin(LEAGUE_MATCH_NAMES)).distinct().limit(100).collect()]
+def validate_league_match_batch(batch: DataFrame) -> None:
+    """Fail on unknown keys, NULL required ids or a repeated match id; logs row and key counts."""
+    unknown = [r["key"] for r in batch.select(F.explode("_unknown_keys").alias("key")).distinct().limit(100).collect()]
     if unknown:
         raise ValueError(f"league_matches: unexpected keys {sorted(unknown)}")
     raise_on_violations(check_constraints(batch, "league_matches", not_null=LEAGUE_MATCH_REQUIRED,
                                           unique=[["match_id"]]))
 
 
+def fresh_keys(batch: DataFrame, target: DataFrame, key: str, sk: str) -> DataFrame:
+    """``(key, sk)`` for batch keys the target lacks, numbered after the target's largest key.
+
+    Only key columns are read from the target.
+    """
+    new = batch.select(key).distinct().join(target.select(key), key, "left_anti")
+    keyed = new.withColumn(sk, F.lit(None).cast("bigint"))
+    return assign_surrogate_keys(keyed, sk, [key], base=max_key(target, sk))
+
+
 def merge_league_matches(current: DataFrame, batch: DataFrame, run_ts: _dt.datetime) -> DataFrame:
     """Upsert on ``match_id``: batch rows overwrite all data columns and ``modified``;
     existing rows keep ``match_league_sk`` and ``created``; new rows get fresh keys."""
     target = current.select(*[F.col(f.name).cast(f.dataType) for f in LEAGUE_MATCH_SCHEMA.fields])
-    merged = stage(upsert(target, batch, ["match_id"], update_cols=LEAGUE_MATCH_NAMES + ["modified"],
-                          insert_defaults={"created": _ts(run_ts)}))
-    return assign_surrogate_keys(merged, "match_league_sk", ["match_id"]).select(*LEAGUE_MATCH_SCHEMA.fieldNames())
+    data = batch.select(*LEAGUE_MATCH_NAMES, "modified")
+    keyed = data.join(fresh_keys(data, target, "match_id", "match_league_sk"), "match_id", "left")
+    return upsert(target, keyed, ["match_id"], update_cols=LEAGUE_MATCH_NAMES + ["modified"],
+                  insert_defaults={"created": _ts(run_ts)})
 
 
 def load_league_matches(snapshots: DataFrame, current: DataFrame, registry: DataFrame, run_ts: _dt.datetime,
                         out: str, source: str = DEFAULT_SOURCE) -> LoadResult:
     """Strict upsert of the newest league match lists; registers the match ids."""
-    records = stage(league_match_records(snapshots, registry, source))
-    batch = stage(league_match_batch(records, run_ts))
-    validate_league_match_batch(records, batch)
+    batch = stage(league_match_batch(league_match_records(snapshots, registry, source), run_ts))
+    validate_league_match_batch(batch)
     _log_counts("league_matches", batch, "match_id")
     nxt = write_table(merge_league_matches(current, batch, run_ts), f"{out}/league_matches")
     reg = write_table(register_ids(registry, nxt, source, "match", "match_id", run_ts), f"{out}/registry")
@@ -294,11 +310,13 @@ def match_detail_batch(docs: DataFrame, run_ts: _dt.datetime, keep: tuple[str, .
 
 
 def merge_match_details(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert on ``match_id``; existing rows keep their key and ``created``."""
+    """Upsert on ``match_id``; existing rows keep their key and ``created``, new rows get
+    fresh keys after the largest stored one."""
     target = current.select(*[F.col(f.name).cast(f.dataType) for f in MATCH_DETAIL_SCHEMA.fields])
     names = [c for c, _ in MATCH_DETAIL_COLUMNS]
-    merged = stage(upsert(target, batch, ["match_id"], update_cols=names + ["modified"]))
-    return assign_surrogate_keys(merged, "match_details_sk", ["match_id"]).select(*MATCH_DETAIL_SCHEMA.fieldNames())
+    data = batch.select(*names, "created", "modified")
+    keyed = data.join(fresh_keys(data, target, "match_id", "match_details_sk"), "match_id", "left")
+    return upsert(target, keyed, ["match_id"], update_cols=names + ["modified"])
 
 
 def load_match_details(snapshots: DataFrame, current: DataFrame | None, registry: DataFrame,
