@@ -239,7 +239,9 @@ LEAGUE_MATCH_NAMES = [c for c, _ in LEAGUE_MATCH_COLUMNS]
 def league_match_records(snapshots: DataFrame, registry: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Records of the newest match list of every active league."""
     ids = active_ids(registry, "leagues", source).select("id")
-    return to_records(newest_active(snapshots, "league-matches", ids), keep=["path"])
+    records = to_records(newest_active(snapshots, "league-matches", ids), keep=["path"])
+    # One league's listing can hold most records; spread them before the per-record typing.
+    return records.repartition("path", "pos")
 
 
 def league_match_batch(records: DataFrame, run_ts: _dt.datetime) -> DataFrame:
@@ -248,8 +250,8 @@ def league_match_batch(records: DataFrame, run_ts: _dt.datetime) -> DataFrame:
     ``_unknown_keys`` lists each record's keys outside the 39 data columns, so the
     strict check needs no second pass over the JSON.
     """
-    keys = record_keys(F.col("record"))
-    unknown = F.filter(keys, lambda k: ~k.isin(LEAGUE_MATCH_NAMES))
+    declared = F.array(*[F.lit(n) for n in LEAGUE_MATCH_NAMES])
+    unknown = F.array_except(record_keys(F.col("record")), declared)
     typed = conform_to_schema(records.withColumn("_unknown_keys", unknown), LEAGUE_MATCH_COLUMNS,
                               empty_as_null=True, keep=["_unknown_keys"])
     return typed.withColumn("modified", _ts(run_ts))
