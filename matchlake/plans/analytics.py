@@ -175,7 +175,7 @@ def run_series_best_of(spark: SparkSession, root: str) -> DataFrame:
     return series_best_of(read_input(spark, root, "league_matches").select("series_id", "series_type").distinct())
 
 
-# Reference SQL (DuckDB) for the reports above, used as test oracles.
+# Expected-result SQL (DuckDB) for the reports above, used by the tests.
 TEAM_MATCH_RECORD_SQL = """
 with sides as (
     select radiant_team_id as team_id, radiant_win as is_win from league_matches

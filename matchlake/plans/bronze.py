@@ -371,7 +371,7 @@ def run_uncastable_values(spark: SparkSession, root: str) -> DataFrame:
     return uncastable_values(read_input(spark, root, "snapshots"))
 
 
-# Reference SQL (DuckDB) for the bronze reports, used as test oracles.
+# Expected-result SQL (DuckDB) for the bronze reports, used by the tests.
 PARSE_SNAPSHOT_NAMES_SQL = """
 with p as (select distinct path, regexp_replace(split_part(path, '/', -1), '\\.json$', '') as stem from snapshots)
 select path, split_part(stem, '-', -2) as name_id,

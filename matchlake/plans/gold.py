@@ -143,7 +143,7 @@ def run_league_series(spark: SparkSession, root: str) -> DataFrame:
     return write_table(df, f"{ws}/league_series")
 
 
-# Reference SQL (DuckDB) for the series fact over the given tables, used as a test oracle.
+# Expected-result SQL (DuckDB) for the series fact over the given tables, used by the tests.
 SERIES_FACT_SQL = """
 with filter_match as (
     select d.series_id, l.match_id, l.radiant_team_id, l.dire_team_id, l.radiant_win, l.start_time
@@ -169,7 +169,7 @@ select t.series_id, t.team_id, d.date_key, cast(0 as bigint) as draw_count, t.wi
 from tally t left join days d using (series_id)
 """
 
-# Reference SQL (DuckDB) for the play fact: highest pos per non-null (account, match).
+# Expected-result SQL (DuckDB) for the play fact: highest pos per non-null (account, match).
 PLAY_FACT_SQL = """
 with plays as (select distinct * from match_players),
 ranked as (
@@ -191,7 +191,7 @@ select account_id,
 from chosen c left join match_days m on c.match_id = m.match_id
 """
 
-# Reference SQL (DuckDB) for the series dimension.
+# Expected-result SQL (DuckDB) for the series dimension.
 LEAGUE_SERIES_SQL = """
 with srs as (select distinct series_id, leagueid, series_type from league_matches)
 select s.series_id, l.name as league_name, l.tier as league_tier, s.series_type

@@ -287,7 +287,7 @@ def run_flagged_leagues(spark: SparkSession, root: str) -> DataFrame:
     return flagged_leagues(read_input(spark, root, "leagues"))
 
 
-# Reference SQL (DuckDB) for the request plans and lookups, used as test oracles.
+# Expected-result SQL (DuckDB) for the request plans and lookups, used by the tests.
 ACTIVE_ENDPOINT_SQL = "select config_id, source_api, is_active from endpoints where is_active"
 ACTIVE_IDS_SQL = """
 select distinct object, id_column_value as id from registry

@@ -525,7 +525,7 @@ def run_bronze_to_gold_series(spark: SparkSession, root: str) -> DataFrame:
     return load_series_fact(spark, merged.table, read_input(spark, root, "date_dimension"), f"{ws}/series_fact")
 
 
-# Reference SQL (DuckDB) for the maintenance queries, used as test oracles.
+# Expected-result SQL (DuckDB) for the maintenance queries, used by the tests.
 CHECK_CONSTRAINTS_SQL = """
 select 'match_players' as table_name, 'not_null' as rule, 'account_id' as columns,
        count(*) filter (where account_id is null) as violations from match_players
@@ -555,7 +555,7 @@ where not exists (select 1 from registry r where r.source = 'matchfeed' and r.ob
 """
 
 
-# --- reference SQL (DuckDB), used as test oracles ---------------------------------------
+# --- expected-result SQL (DuckDB), used by the tests ---------------------------------------
 # Built from the same column specs as the loads; run_ts is the latest bronze arrival.
 
 def _sql_value(json_col: str, key: str, type_name: str, empty_as_null: bool = False) -> str:

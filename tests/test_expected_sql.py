@@ -1,4 +1,4 @@
-"""Every job with reference SQL agrees with it, on the sf0.01 tables and on the odd copy."""
+"""Every job with expected-result SQL agrees with it, on the sf0.01 tables and on the odd copy."""
 
 from __future__ import annotations
 
@@ -69,6 +69,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[fn.__name__ for fn, _ in CASES])
-def test_job_matches_reference_sql(spark, job, sql, folder):
+def test_job_matches_expected_sql(spark, job, sql, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same_rows(job(spark, root), root, sql)

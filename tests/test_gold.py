@@ -1,4 +1,4 @@
-"""Gold facts: hand-worked series and play cases, reruns, and agreement with reference SQL."""
+"""Gold facts: hand-worked series and play cases, reruns, and agreement with expected-result SQL."""
 
 from __future__ import annotations
 
@@ -122,7 +122,7 @@ def test_play_fact_rerun_does_not_pile_up_null_accounts(spark):
     assert len([r for r in twice.collect() if r.account_id is None]) == 1
 
 
-def test_gold_matches_reference_sql(spark, sf001):
+def test_gold_matches_expected_sql(spark, sf001):
     lm = spark.read.parquet(f"{sf001}/league_matches.parquet")
     dates = spark.read.parquet(f"{sf001}/date_dimension.parquet")
     plays = spark.read.parquet(f"{sf001}/match_players.parquet")

@@ -1,4 +1,4 @@
-"""Silver loads: keys, strictness and merge rules that reference SQL cannot state."""
+"""Silver loads: keys, strictness and merge rules that SQL cannot state."""
 
 from __future__ import annotations
 
