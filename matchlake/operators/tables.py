@@ -19,22 +19,29 @@ SURROGATE_BUCKETS = 256
 
 
 def _guard_unique(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fail the job when a non-null key repeats in ``batch``."""
-    w = Window.partitionBy(*keys)
-    any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | F.col(k).isNull()
-    repeated = (~any_null) & (F.count(F.lit(1)).over(w) > 1)
+    """Fail the job when a non-null key repeats in ``batch``.
+
+    Repeats are found by an aggregate (combined map-side, so a key held by many rows
+    never gathers in one task); the batch is then joined to the, normally empty, set
+    of repeated keys and any match raises.
+    """
+    repeated = (batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+                .select(*keys, F.lit(True).alias("_repeated")))
     msg = F.concat(F.lit("key repeated in batch: "), F.to_json(F.struct(*keys)))
-    counted = batch.withColumn("_repeated", repeated)
     guard = F.when(F.col("_repeated"), F.raise_error(msg).cast("boolean")).otherwise(F.lit(True))
-    return counted.where(guard).drop("_repeated")
+    return batch.join(repeated, list(keys), "left").where(guard).drop("_repeated")
 
 
 def last_per_key(batch: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
-    """Keep one row per key: the one that comes last in ascending ``order_by``."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() if isinstance(c, str) else c.desc() for c in order_by])
-    return batch.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+    """Keep one row per key: the one that comes last in ascending ``order_by``.
+
+    An aggregate (``max_by``) rather than a window, so partial results combine before
+    the shuffle however many rows a key has.
+    """
+    order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
+    rest = [c for c in batch.columns if c not in keys]
+    best = F.max_by(F.struct(*[F.col(c) for c in rest]), order).alias("_last")
+    return batch.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in rest])
 
 
 def upsert(
