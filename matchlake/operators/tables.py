@@ -51,6 +51,7 @@ def upsert(
     update_cols: Sequence[str] | None = None,
     order_by: Sequence[Column | str] | None = None,
     insert_defaults: dict[str, Column] | None = None,
+    strategy: str = "shuffle",
 ) -> DataFrame:
     """Merge ``batch`` into ``target`` on ``keys`` and return the next table.
 
@@ -63,9 +64,17 @@ def upsert(
     * A key repeated in the batch fails the job unless ``order_by`` is given; then
       the row last in that order wins.
 
-    One full outer join on the keys: both sides shuffle on the key, once. Rows with a
-    NULL key cannot match, so they bypass the join instead of piling into the one
-    partition that NULL hashes to.
+    Rows with a NULL key cannot match, so they bypass the join instead of piling into
+    the one partition that NULL hashes to. ``strategy`` picks the plan:
+
+    * ``"shuffle"`` -- one full outer join on the keys; both sides shuffle once.
+    * ``"narrow"`` -- the target is only ever the streamed side of joins against the
+      batch (updated rows, untouched rows, matched keys), so when the batch is small
+      enough for the planner to broadcast, the target is scanned but never shuffled;
+      larger batches fall back to sort-merge joins.
+    * ``"auto"`` -- ``"narrow"`` when the batch has at most a hundredth of the target's
+      rows (an incremental load), else ``"shuffle"``. Counts both sides, so pass a
+      staged batch.
     """
     keys = list(keys)
     columns = target.columns
@@ -80,17 +89,32 @@ def upsert(
         batch = last_per_key(batch, keys, order_by)
     else:
         batch = _guard_unique(batch, keys)
+    if strategy == "auto":
+        n_batch, n_target = batch.count(), target.count()
+        strategy = "narrow" if n_batch * 100 <= n_target else "shuffle"
     b = batch.select(*[F.col(c).alias(f"_b_{c}") for c in batch.columns]).withColumn("_in_b", F.lit(True))
     t = target.select(*[F.col(c).alias(f"_t_{c}") for c in columns]).withColumn("_in_t", F.lit(True))
     cond = None
     for k in keys:
         c = F.col(f"_t_{k}") == F.col(f"_b_{k}")
         cond = c if cond is None else cond & c
-    joined = t.join(b, cond, "full_outer")
+    dtypes = dict(target.dtypes)
+    if strategy == "narrow":
+        joined = t.join(b, cond, "inner")
+        batch_keys = batch.select(*keys)
+        untouched = target.join(batch_keys, keys, "left_anti").select(*columns)
+        matched_keys = target.select(*keys).join(batch_keys, keys, "left_semi")
+        fresh = batch.join(matched_keys, keys, "left_anti")
+        fresh = fresh.select(*[F.col(c).alias(f"_b_{c}") for c in batch.columns]).withColumn("_in_b", F.lit(True))
+        for c in columns:
+            fresh = fresh.withColumn(f"_t_{c}", F.lit(None).cast(dtypes[c]))
+        joined = joined.unionByName(fresh.withColumn("_in_t", F.lit(None).cast("boolean")))
+    else:
+        untouched = None
+        joined = t.join(b, cond, "full_outer")
     in_b = F.coalesce(F.col("_in_b"), F.lit(False))
     in_t = F.coalesce(F.col("_in_t"), F.lit(False))
     out = []
-    dtypes = dict(target.dtypes)
     for c in columns:
         if c in batch.columns:
             new_val = F.col(f"_b_{c}")
@@ -106,7 +130,10 @@ def upsert(
         out.append(expr.alias(c))
     inserted = batch_null_keys.select(*[
         (F.col(c) if c in batch.columns else defaults.get(c, F.lit(None))).cast(dtypes[c]).alias(c) for c in columns])
-    return joined.select(*out).unionByName(target_null_keys.select(*columns)).unionByName(inserted)
+    merged = joined.select(*out)
+    if untouched is not None:
+        merged = merged.unionByName(untouched)
+    return merged.unionByName(target_null_keys.select(*columns)).unionByName(inserted)
 
 
 def replace_groups(current: DataFrame, batch: DataFrame, group_keys: Sequence[str],
@@ -217,7 +244,7 @@ def register_ids(registry: DataFrame, table: DataFrame, source: str, object_name
     )
     target = registry.select(*REGISTRY_SCHEMA.fieldNames())
     return upsert(target, batch, REGISTRY_KEY, update_cols=["modified"],
-                  insert_defaults={"is_active": F.lit(default_active)})
+                  insert_defaults={"is_active": F.lit(default_active)}, strategy="auto")
 
 
 def append_rows(df: DataFrame, path: str) -> DataFrame:

@@ -139,7 +139,7 @@ def load_leagues(snapshots: DataFrame, leagues: DataFrame, registry: DataFrame,
     raise_on_violations(check_constraints(batch, "leagues", unique=[["leagueid"]]))
     target = leagues.select(*LEAGUE_SCHEMA.fieldNames())
     nxt = write_table(upsert(target, batch, ["leagueid"], update_cols=["ticket", "banner", "tier", "name"],
-                             insert_defaults={"is_etl_active": F.lit(False)}), f"{out}/leagues")
+                             insert_defaults={"is_etl_active": F.lit(False)}, strategy="auto"), f"{out}/leagues")
     reg = write_table(register_ids(registry, nxt, source, "leagues", "leagueid", run_ts), f"{out}/registry")
     return LoadResult(nxt, reg)
 
@@ -189,7 +189,7 @@ def load_rosters(snapshots: DataFrame, rosters: DataFrame, registry: DataFrame,
         batch, "rosters", not_null=["team_id", "account_id"], unique=[["team_id", "account_id"]],
         max_len={"name": ROSTER_NAME_MAX_LEN}))
     target = rosters.select(*[F.col(f.name).cast(f.dataType) for f in ROSTER_SCHEMA.fields])
-    nxt = write_table(upsert(target, batch, ["team_id", "account_id"]), f"{out}/rosters")
+    nxt = write_table(upsert(target, batch, ["team_id", "account_id"], strategy="auto"), f"{out}/rosters")
     reg = write_table(register_ids(registry, batch, source, "player", "account_id", run_ts), f"{out}/registry")
     return LoadResult(nxt, reg)
 
@@ -283,7 +283,7 @@ def merge_league_matches(current: DataFrame, batch: DataFrame, run_ts: _dt.datet
     data = batch.select(*LEAGUE_MATCH_NAMES, "modified")
     keyed = data.join(fresh_keys(data, target, "match_id", "match_league_sk"), "match_id", "left")
     return upsert(target, keyed, ["match_id"], update_cols=LEAGUE_MATCH_NAMES + ["modified"],
-                  insert_defaults={"created": _ts(run_ts)})
+                  insert_defaults={"created": _ts(run_ts)}, strategy="auto")
 
 
 def load_league_matches(snapshots: DataFrame, current: DataFrame, registry: DataFrame, run_ts: _dt.datetime,
@@ -318,7 +318,7 @@ def merge_match_details(current: DataFrame, batch: DataFrame) -> DataFrame:
     names = [c for c, _ in MATCH_DETAIL_COLUMNS]
     data = batch.select(*names, "created", "modified")
     keyed = data.join(fresh_keys(data, target, "match_id", "match_details_sk"), "match_id", "left")
-    return upsert(target, keyed, ["match_id"], update_cols=names + ["modified"])
+    return upsert(target, keyed, ["match_id"], update_cols=names + ["modified"], strategy="auto")
 
 
 def load_match_details(snapshots: DataFrame, current: DataFrame | None, registry: DataFrame,

@@ -99,3 +99,24 @@ def test_replace_groups_drops_whole_reloaded_groups(spark):
     reloaded = spark.createDataFrame([(1,), (3,)], "m bigint")
     got = rows_of(replace_groups(cur, batch, ["m"], reloaded=reloaded))
     assert got == [(1, 0, "z"), (2, 0, "c"), (2, 0, "c")]
+
+
+@pytest.mark.parametrize("strategy", ["shuffle", "narrow"])
+def test_upsert_strategies_agree(spark, sf001, strategy):
+    teams = spark.read.parquet(f"{sf001}/teams.parquet")
+    batch = (teams.where(F.col("team_id") % 3 == 0).withColumn("rating", F.lit(None).cast("double"))
+             .unionByName(teams.limit(2).withColumn("team_id", F.col("team_id") + F.lit(10**12)))
+             .unionByName(teams.limit(1).withColumn("team_id", F.lit(None).cast("bigint"))))
+    target = teams.unionByName(teams.limit(1).withColumn("team_id", F.lit(None).cast("bigint")))
+    want = rows_of(upsert(target, batch, ["team_id"], update_cols=["rating", "name"]))
+    got = rows_of(upsert(target, batch, ["team_id"], update_cols=["rating", "name"], strategy=strategy))
+    assert got == want
+    assert len(got) == teams.count() + 2 + 2
+
+
+def test_narrow_upsert_hand_worked(spark):
+    target = spark.createDataFrame([(1, "top", "A", True), (2, "low", "B", False)], TARGET)
+    batch = spark.createDataFrame([(1, None, "A2"), (3, "top", "C")], BATCH)
+    got = rows_of(upsert(target, batch, ["leagueid"], update_cols=["tier", "name"],
+                         insert_defaults={"is_etl_active": F.lit(False)}, strategy="narrow"))
+    assert got == [(1, None, "A2", True), (2, "low", "B", False), (3, "top", "C", False)]
