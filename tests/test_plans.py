@@ -50,3 +50,23 @@ def test_plays_shuffle_once_on_match(spark, sf001):
     play_side = plan.split("SortMergeJoin")[1] if "SortMergeJoin" in plan else plan
     assert plan.count("hashpartitioning(match_id") <= 2
     assert "REPARTITION_BY_COL" in play_side
+
+
+def test_narrow_upsert_never_shuffles_the_target(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from matchlake.operators.tables import upsert
+
+    spark.range(200000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"), F.lit("x").alias("s")) \
+        .write.parquet(str(tmp_path / "t"))
+    spark.range(10).select((F.col("id") * 7).alias("k"), F.lit(-1).cast("bigint").alias("v")) \
+        .write.parquet(str(tmp_path / "b"))
+    target, batch = spark.read.parquet(str(tmp_path / "t")), spark.read.parquet(str(tmp_path / "b"))
+    df = upsert(target, batch, ["k"], update_cols=["v"], strategy="auto")
+    df.write.format("noop").mode("overwrite").save()
+    lines = plan_of(df).splitlines()
+    for i, line in enumerate(lines):
+        if "FileScan parquet" in line and "s#" in line:
+            assert "Exchange" not in lines[i - 1]
+    assert "SortMergeJoin" not in plan_of(df)
+    assert df.where("v = -1").count() == 10 and df.count() == 200000
