@@ -61,10 +61,12 @@ def id_discovery_closure(leagues: DataFrame, snapshots: DataFrame, max_depth: in
     for depth in range(1, max_depth + 1):
         reached = (frontier.join(edges, (frontier.object == edges.src_object) & (frontier.id == edges.src_id))
                    .select(F.col("dst_object").alias("object"), F.col("dst_id").alias("id")).distinct())
-        new = stage(reached.join(seen, ["object", "id"], "left_anti").withColumn("depth", F.lit(depth)))
+        new = stage(reached.join(seen.select("object", "id"), ["object", "id"], "left_anti")
+                    .withColumn("depth", F.lit(depth)))
         if new.isEmpty():
             break
-        seen = stage(seen.unionByName(new))
+        # Every level is a staged table, so the union of levels stays a union of scans.
+        seen = seen.unionByName(new)
         frontier = new
     return seen
 
