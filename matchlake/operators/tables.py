@@ -52,6 +52,7 @@ def upsert(
     order_by: Sequence[Column | str] | None = None,
     insert_defaults: dict[str, Column] | None = None,
     strategy: str = "shuffle",
+    batch_rows: int | None = None,
 ) -> DataFrame:
     """Merge ``batch`` into ``target`` on ``keys`` and return the next table.
 
@@ -73,8 +74,8 @@ def upsert(
       enough for the planner to broadcast, the target is scanned but never shuffled;
       larger batches fall back to sort-merge joins.
     * ``"auto"`` -- ``"narrow"`` when the batch has at most a hundredth of the target's
-      rows (an incremental load), else ``"shuffle"``. Counts both sides, so pass a
-      staged batch.
+      rows (an incremental load), else ``"shuffle"``. Counts both sides (the batch
+      only when ``batch_rows`` is not given), so pass a staged batch or its row count.
     """
     keys = list(keys)
     columns = target.columns
@@ -90,7 +91,8 @@ def upsert(
     else:
         batch = _guard_unique(batch, keys)
     if strategy == "auto":
-        n_batch, n_target = batch.count(), target.count()
+        n_batch = batch_rows if batch_rows is not None else batch.count()
+        n_target = target.count()
         strategy = "narrow" if n_batch * 100 <= n_target else "shuffle"
     b = batch.select(*[F.col(c).alias(f"_b_{c}") for c in batch.columns]).withColumn("_in_b", F.lit(True))
     t = target.select(*[F.col(c).alias(f"_t_{c}") for c in columns]).withColumn("_in_t", F.lit(True))
@@ -244,7 +246,7 @@ def register_ids(registry: DataFrame, table: DataFrame, source: str, object_name
     )
     target = registry.select(*REGISTRY_SCHEMA.fieldNames())
     return upsert(target, batch, REGISTRY_KEY, update_cols=["modified"],
-                  insert_defaults={"is_active": F.lit(default_active)}, strategy="auto")
+                  insert_defaults={"is_active": F.lit(default_active)})
 
 
 def append_rows(df: DataFrame, path: str) -> DataFrame:

@@ -283,7 +283,7 @@ def merge_league_matches(current: DataFrame, batch: DataFrame, run_ts: _dt.datet
     data = batch.select(*LEAGUE_MATCH_NAMES, "modified")
     keyed = data.join(fresh_keys(data, target, "match_id", "match_league_sk"), "match_id", "left")
     return upsert(target, keyed, ["match_id"], update_cols=LEAGUE_MATCH_NAMES + ["modified"],
-                  insert_defaults={"created": _ts(run_ts)}, strategy="auto")
+                  insert_defaults={"created": _ts(run_ts)}, strategy="auto", batch_rows=batch.count())
 
 
 def load_league_matches(snapshots: DataFrame, current: DataFrame, registry: DataFrame, run_ts: _dt.datetime,
@@ -318,7 +318,8 @@ def merge_match_details(current: DataFrame, batch: DataFrame) -> DataFrame:
     names = [c for c, _ in MATCH_DETAIL_COLUMNS]
     data = batch.select(*names, "created", "modified")
     keyed = data.join(fresh_keys(data, target, "match_id", "match_details_sk"), "match_id", "left")
-    return upsert(target, keyed, ["match_id"], update_cols=names + ["modified"], strategy="auto")
+    return upsert(target, keyed, ["match_id"], update_cols=names + ["modified"], strategy="auto",
+                  batch_rows=batch.count())
 
 
 def load_match_details(snapshots: DataFrame, current: DataFrame | None, registry: DataFrame,
