@@ -104,3 +104,28 @@ def test_landed_names_follow_the_file_layout(spark):
     got = sorted(r.path for r in land_snapshots(resp, tempfile.mkdtemp(prefix="bronze-")).collect())
     assert got == ["heroes/heroes-2024_05_01_08_00_00.json",
                    "leagues-team/leagues-team-20010-2024_05_01_08_00_00.json"]
+
+
+class CountingFetcher:
+    """Records every call as a file, so calls made in executor tasks can be counted."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, url):
+        ident = url.rsplit("/", 1)[-1].split("?")[0]
+        fd, _ = tempfile.mkstemp(prefix=f"call-{ident}-", dir=self.folder)
+        os.close(fd)
+        return 200, '{"match_id": %s}' % ident
+
+
+def test_each_request_is_fetched_and_landed_once(spark):
+    calls = tempfile.mkdtemp(prefix="calls-")
+    bronze = tempfile.mkdtemp(prefix="bronze-")
+    res = run_extract(spark, EXTRACTS["matches"], endpoints(spark), bronze, CountingFetcher(calls),
+                      registry=registry(spark, [21, 22, 23]), parallelism=2, delay_s=0)
+    assert res.landed.count() == 3
+    assert res.landed.count() == 3
+    res.failures.collect()
+    assert len(os.listdir(calls)) == 3
+    assert spark.read.parquet(bronze).count() == 3
