@@ -50,7 +50,7 @@ def newest_whole_list(snapshots: DataFrame, entity: str) -> DataFrame:
     winner = require_one(latest_snapshot(successful(snapshots, entity).select("path", "fetched_at")),
                          f"successful {entity} snapshot")
     return (successful(snapshots, entity).where(F.col("path") == winner["path"])
-            .select("entity", "entity_id", "path", "fetched_at", "body").limit(1))
+            .select("entity", "entity_id", "path", "fetched_at", "body").dropDuplicates(["path"]))
 
 
 # --- snapshot choice ----------------------------------------------------------------

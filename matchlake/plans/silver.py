@@ -223,7 +223,7 @@ def load_people(snapshots: DataFrame, registry: DataFrame, run_ts: _dt.datetime,
                 source: str = DEFAULT_SOURCE) -> LoadResult:
     """Load the strict people table: unknown keys and NULL account ids fail the load."""
     records = stage(people_records(snapshots, registry, source))
-    unknown = [r["key"] for r in people_unexpected_keys(records).limit(100).collect()]
+    unknown = [r["key"] for r in people_unexpected_keys(records).collect()]
     if unknown:
         raise ValueError(f"people: unexpected keys {sorted(unknown)}")
     batch = stage(people_batch(records, run_ts))
@@ -259,7 +259,7 @@ def league_match_batch(records: DataFrame, run_ts: _dt.datetime) -> DataFrame:
 
 def validate_league_match_batch(batch: DataFrame) -> None:
     """Fail on unknown keys, NULL required ids or a repeated match id; logs row and key counts."""
-    unknown = [r["key"] for r in batch.select(F.explode("_unknown_keys").alias("key")).distinct().limit(100).collect()]
+    unknown = [r["key"] for r in batch.select(F.explode("_unknown_keys").alias("key")).distinct().collect()]
     if unknown:
         raise ValueError(f"league_matches: unexpected keys {sorted(unknown)}")
     raise_on_violations(check_constraints(batch, "league_matches", not_null=LEAGUE_MATCH_REQUIRED,

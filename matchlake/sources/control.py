@@ -16,7 +16,7 @@ def active_endpoint(endpoints: DataFrame, config_id: int) -> Row:
 
     The endpoint table is a small control table, so this looks the row up eagerly.
     """
-    rows = endpoint_rows(endpoints, config_id).limit(2).collect()
+    rows = endpoint_rows(endpoints, config_id).collect()
     if len(rows) != 1:
         raise ValueError(f"endpoint {config_id}: expected one row, found {len(rows)}")
     if rows[0]["is_active"] is not True:
