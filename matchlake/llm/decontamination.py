@@ -23,8 +23,8 @@ from matchlake.llm.words import slices, split_words
 RANK = 256
 ITEM_BLOCK = 10_000  # items compared in one pass over the documents
 WINDOW = 48
-STRIDE = 16
-MIN_COSINE = 0.3
+STRIDE = 24
+MIN_COSINE = 0.35
 COPIED = 0.8
 PARAPHRASED = 0.6
 ANSWER_WORDS = 4
