@@ -1,11 +1,12 @@
 """Near-duplicate documents: a multi-index Hamming join over MinHash signatures.
 
-Every text becomes the set of its distinct word 3-grams and a signature of short MinHash values.
-The first ``INDEXED`` values are cut into chunks. Two signatures that differ in at most 15 of 32
+Every text becomes the set of its distinct word 3-grams and a signature of ``SIGNATURE`` short MinHash
+values, cut into chunks. Two signatures that differ in at most 15 of 32
 values have, by the pigeonhole principle, a chunk of four values with at most one difference, so
 looking every chunk up with each of its four values left out finds all such pairs. At the
 production threshold of 0.85, a pair differs in more than 15 values with a chance below 1 in
-100,000. The remaining values only thin out candidates; links are confirmed on the full sets.
+100,000. The smallest shingle hashes of each text thin out candidates; for texts of up to ``SAMPLE``
+shingles these are the whole set. Links are confirmed on the full texts.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from matchlake.llm.groups import map_groups, meet
 from matchlake.llm.staging import stage
 from matchlake.llm.words import mix, per_text, slices, split_words
 
-SIGNATURE = 96
-INDEXED = 32
+SIGNATURE = 32
+SAMPLE = 256
+COLUMNS = 4096
 CHUNK = 4
 BLOCK_ROWS = 1000
 _U = np.uint64
@@ -68,6 +70,7 @@ def _sign(words: int):
                     "sum_a": pa.array([int(s.sum().view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
                     "sum_b": pa.array([int(mix(s).sum().view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
                     "signature": pa.array([row.tobytes() for row in values], pa.binary()),
+                    "sample": pa.array([(s[:SAMPLE] >> _U(32)).astype(np.uint32).tobytes() for s in sets], pa.binary()),
                 })
 
     return run
@@ -76,9 +79,9 @@ def _sign(words: int):
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per signature, chunk and value left out."""
     for batch in batches:
-        values = _signatures(batch["signature"])[:, :INDEXED].astype(np.uint64)
+        values = _signatures(batch["signature"]).astype(np.uint64)
         keys = []
-        for chunk in range(INDEXED // CHUNK):
+        for chunk in range(SIGNATURE // CHUNK):
             for out in range(CHUNK):
                 key = np.full(len(values), chunk * CHUNK + out, np.uint64)
                 for k in range(CHUNK):
@@ -87,8 +90,8 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys.append(key)
         yield pa.RecordBatch.from_pydict({
             "key": pa.array(np.concatenate(keys).view(np.int64)),
-            "probe": pa.array(np.repeat(np.arange(INDEXED, dtype=np.int32), len(values))),
-            "node": pa.array(np.tile(batch["node"].to_numpy(), INDEXED)),
+            "probe": pa.array(np.repeat(np.arange(SIGNATURE, dtype=np.int32), len(values))),
+            "node": pa.array(np.tile(batch["node"].to_numpy(), SIGNATURE)),
         })
 
 
@@ -96,34 +99,39 @@ def _signatures(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, SIGNATURE)
 
 
-def _close_pairs(most_differences: int):
-    """Pairs of a group that lie in different components and have close signatures.
+def _sample_overlaps(samples: list[bytes]) -> np.ndarray:
+    """For every pair of samples, how many hashes they share, or a few more but never fewer."""
+    rows = np.repeat(np.arange(len(samples)), [len(s) // 4 for s in samples])
+    _, places = np.unique(np.frombuffer(b"".join(samples), np.uint32), return_inverse=True)
+    counts = np.zeros((len(samples), min(COLUMNS, int(places.max()) + 1)), np.float32)
+    np.add.at(counts, (rows, places % COLUMNS), 1)
+    return counts @ counts.T
+
+
+def _close_pairs(percent: int):
+    """Pairs of a group that lie in different components and may be similar enough.
 
     A pair is reported for the first probe that both share, however many they share.
     """
+    share = percent / 100
+    sampled = SAMPLE * share - 5 * (SAMPLE * share * (1 - share)) ** 0.5  # reached by all but 1 in a million
 
     def run(group: pa.Table) -> pa.Table | None:
-        values, node, part, own = (
-            _signatures(group["signature"]), group["node"].to_numpy(), group["part"].to_numpy(), group["own"].to_numpy(),
-        )
-        chunk, out = divmod(group["probe"][0].as_py(), CHUNK)
-        same_block = group["lower"][0].as_py() == group["upper"][0].as_py()
-        left, right = [], []
-        for i in range(len(node) - 1):
-            j = np.arange(i + 1, len(node))
-            j = j[(part[j] != part[i]) & ((own[j] != own[i]) | same_block)]
-            j = j[(values[j] != values[i]).sum(1) <= most_differences]
-            if not len(j):
-                continue
-            differs = (values[j, :INDEXED] != values[i, :INDEXED]).reshape(len(j), -1, CHUNK)
-            errors = differs.sum(2)
-            first = (errors <= 1).argmax(1) == chunk
-            j = j[first & (np.where(errors[:, chunk] == 1, differs[:, chunk].argmax(1), 0) == out)]
-            left.append(np.full(len(j), node[i]))
-            right.append(node[j])
-        if not left:
+        node, part, own, size = (group[n].to_numpy() for n in ("node", "part", "own", "n_shingles"))
+        apart = part[:, None] != part[None, :]
+        if group["lower"][0].as_py() != group["upper"][0].as_py():
+            apart &= own[:, None] != own[None, :]
+        if not apart.any():
             return None
-        a, b = np.concatenate(left), np.concatenate(right)
+        whole = (size <= SAMPLE)[:, None] & (size <= SAMPLE)[None, :]
+        least = np.where(whole, share / (1 + share) * (size[:, None] + size[None, :]) - 0.01, sampled)
+        i, j = np.nonzero(np.triu(apart & (_sample_overlaps(group["sample"].to_pylist()) >= least), 1))
+        values = _signatures(group["signature"])
+        chunk, out = divmod(group["probe"][0].as_py(), CHUNK)
+        differs = (values[i] != values[j]).reshape(len(i), SIGNATURE // CHUNK, CHUNK)
+        errors = differs.sum(2)
+        first = ((errors <= 1).argmax(1) == chunk) & (np.where(errors[:, chunk] == 1, differs[:, chunk].argmax(1), 0) == out)
+        a, b = node[i[first]], node[j[first]]
         return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
     return run
@@ -164,20 +172,17 @@ def link_near_duplicates(docs: DataFrame, words: int = 3, percent: int = 85) ->
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("content"))
     signed = stage(texts.mapInArrow(
-        _sign(words), "doc_id long, content long, n_shingles long, sum_a long, sum_b long, signature binary"))
+        _sign(words), "doc_id long, content long, n_shingles long, sum_a long, sum_b long, signature binary, sample binary"))
     equal = ["n_shingles", "sum_a", "sum_b"]
     nodes = stage(
         signed.where("n_shingles > 0 and doc_id is not null").groupBy(*equal)
-        .agg(F.min(F.struct("doc_id", "content")).alias("first"), F.min("signature").alias("signature"))
-        .select(*equal, F.col("first.doc_id").alias("node"), "first.content", "signature")
+        .agg(F.min(F.struct("doc_id", "content")).alias("first"), F.min("signature").alias("signature"), F.min("sample").alias("sample"))
+        .select(*equal, F.col("first.doc_id").alias("node"), "first.content", "signature", "sample")
     )
     probes = nodes.select("node", "signature").mapInArrow(_index, "key long, probe int, node long")
     shared = probes.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     buckets = stage(probes.join(shared.select("key", "hub"), "key"))
 
-    # The differences that 99.9999 % of pairs at the threshold stay below, by their spread.
-    rate = 1 - percent / 100
-    most = int(SIGNATURE * rate + 5 * (SIGNATURE * rate * (1 - rate)) ** 0.5) + 1
     compared = nodes.join(buckets.select("node").distinct(), "node", "left_semi")
     needed = stage(
         texts.join(compared.select(F.col("node").alias("doc_id"), "content"), ["doc_id", "content"], "left_semi"))
@@ -194,9 +199,9 @@ def link_near_duplicates(docs: DataFrame, words: int = 3, percent: int = 85) ->
     placed = buckets.join(parts, "node", "left").select(
         "key", "probe", "node", F.coalesce("component_id", "node").alias("part"))
     apart = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    open_rows = placed.join(apart.select("key"), "key").join(nodes.select("node", "signature"), "node")
+    open_rows = placed.join(apart.select("key"), "key").join(nodes.select("node", "signature", "sample", "n_shingles"), "node")
     pairs = map_groups(
-        meet(open_rows, "key", "node", BLOCK_ROWS), ["key", "lower", "upper"], _close_pairs(most), "a long, b long")
+        meet(open_rows, "key", "node", BLOCK_ROWS), ["key", "lower", "upper"], _close_pairs(percent), "a long, b long")
     more = confirm(pairs.join(to_hub, ["a", "b"], "left_anti"))
     parts = components(links.unionByName(more), "a", "b")
 
@@ -204,7 +209,7 @@ def link_near_duplicates(docs: DataFrame, words: int = 3, percent: int = 85) ->
         *equal, F.coalesce("component_id", "node").alias("of_set"))
     own = F.when(F.col("n_shingles") > 0, F.col("of_set")).otherwise(F.col("doc_id"))
     return (
-        signed.drop("signature", "content").join(named, equal, "left")
+        signed.drop("signature", "sample", "content").join(named, equal, "left")
         .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), own))
         .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
     )
