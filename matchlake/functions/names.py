@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Pattern of the fetch stamp in snapshot file names.
-STAMP_FORMAT = "yyyy_MM_dd_HH_mm_ss"
+STAMP_PATTERN = r"^(\d{4})_(\d\d)_(\d\d)_(\d\d)_(\d\d)_(\d\d)$"
 
 
 def file_stem(path: Column) -> Column:
@@ -26,7 +26,8 @@ def name_id(path: Column) -> Column:
 def name_ts(path: Column) -> Column:
     """The fetch stamp of a snapshot name as ``timestamp_ntz``; a bad stamp fails the job."""
     token = F.substring_index(file_stem(path), "-", -1)
-    ts = F.try_to_timestamp(token, F.lit(STAMP_FORMAT)).cast("timestamp_ntz")
+    usual = F.when(token.rlike(STAMP_PATTERN), F.regexp_replace(token, STAMP_PATTERN, "$1-$2-$3 $4:$5:$6"))
+    ts = usual.try_cast("timestamp_ntz")
     return F.when(ts.isNotNull(), ts).otherwise(
         F.raise_error(F.concat(F.lit("snapshot name without a valid stamp: "), path))
     ).cast("timestamp_ntz")
@@ -37,5 +38,5 @@ def snapshot_path(entity: Column, entity_id: Column, fetched_at: Column) -> Colu
     id_part = F.when(entity_id.isNotNull(), F.concat(F.lit("-"), entity_id.cast("string")))
     return F.concat(
         entity, F.lit("/"), entity, F.coalesce(id_part, F.lit("")), F.lit("-"),
-        F.date_format(fetched_at, STAMP_FORMAT), F.lit(".json"),
+        F.translate(F.substring(fetched_at.cast("string"), 1, 19), "- :", "___"), F.lit(".json"),
     )

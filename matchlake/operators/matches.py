@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def utc_day(epoch_seconds: Column) -> Column:
-    """Calendar day (UTC) of an epoch-seconds value."""
-    return F.to_date(F.timestamp_seconds(epoch_seconds))
+    """Calendar day (UTC) of an epoch-seconds value, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(epoch_seconds / 86400).cast("int"))
 
 
 def unpivot_sides(matches: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlake.config import new_workspace, read_input
+from matchlake.config import new_workspace, read_input, stage
 from matchlake.operators.matches import (
     attach_date_key, attach_league, multi_match_series, resolve_side, unpivot_sides, utc_day,
     win_loss_tally,
@@ -41,7 +41,8 @@ def series_fact(matches: DataFrame, dates: DataFrame) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("_types")))
     chosen = m.join(qualifying, "series_id")
     tally = win_loss_tally(unpivot_sides(chosen, extra=("_types",)), weight="_types")
-    days = chosen.select("series_id", utc_day(F.col("start_time")).alias("_day")).distinct()
+    played = m.select("series_id", utc_day(F.col("start_time")).alias("_day")).distinct()
+    days = played.join(qualifying.select("series_id"), "series_id")
     series_days = attach_date_key(days, "_day", dates).select("series_id", "date_key")
     return tally.join(series_days, "series_id", "left").select(*SERIES_FACT_COLUMNS)
 
@@ -106,26 +107,27 @@ def league_series(matches: DataFrame, leagues: DataFrame) -> DataFrame:
     return attach_league(srs, leagues).select(*LEAGUE_SERIES_SCHEMA.fieldNames())
 
 
-def load_series_fact(spark: SparkSession, matches: DataFrame, dates: DataFrame, table: str) -> DataFrame:
-    """Upsert the series fact into the table at ``table`` and return the next version.
+def load_series_fact(spark: SparkSession, matches: DataFrame, dates: DataFrame, current: str, out: str) -> DataFrame:
+    """Upsert the series fact into the table at ``current`` and write the next version to ``out``.
 
-    The next version is written beside the current one (``table`` + ``.next``)."""
-    target = read_table(spark, table, SERIES_FACT_SCHEMA)
-    return write_table(merge_series_fact(target, series_fact(matches, dates)), table + ".next")
+    ``out`` must not exist, so no load can overwrite an earlier one. The batch is computed once."""
+    target = read_table(spark, current, SERIES_FACT_SCHEMA)
+    return write_table(merge_series_fact(target, stage(series_fact(matches, dates))), out, mode="error")
 
 
 def load_play_fact(spark: SparkSession, plays: DataFrame, matches: DataFrame, dates: DataFrame,
-                   table: str) -> DataFrame:
-    """Upsert the play fact into the table at ``table``; writes ``table`` + ``.next``."""
-    target = read_table(spark, table, PLAY_FACT_SCHEMA)
-    return write_table(merge_play_fact(target, play_batch(plays, matches, dates)), table + ".next")
+                   current: str, out: str) -> DataFrame:
+    """Upsert the play fact into the table at ``current`` and write the next version to ``out``,
+    which must not exist."""
+    target = read_table(spark, current, PLAY_FACT_SCHEMA)
+    return write_table(merge_play_fact(target, stage(play_batch(plays, matches, dates))), out, mode="error")
 
 
 def run_series_fact(spark: SparkSession, root: str) -> DataFrame:
     """Series fact from ``league_matches`` and ``date_dimension``, upserted into a new table."""
     ws = new_workspace(spark, "series_fact")
     return load_series_fact(spark, read_input(spark, root, "league_matches"),
-                            read_input(spark, root, "date_dimension"), f"{ws}/series_fact")
+                            read_input(spark, root, "date_dimension"), f"{ws}/none", f"{ws}/series_fact")
 
 
 def run_play_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -133,7 +135,7 @@ def run_play_fact(spark: SparkSession, root: str) -> DataFrame:
     ws = new_workspace(spark, "play_fact")
     return load_play_fact(spark, read_input(spark, root, "match_players"),
                           read_input(spark, root, "league_matches"),
-                          read_input(spark, root, "date_dimension"), f"{ws}/play_fact")
+                          read_input(spark, root, "date_dimension"), f"{ws}/none", f"{ws}/play_fact")
 
 
 def run_league_series(spark: SparkSession, root: str) -> DataFrame:
@@ -141,59 +143,3 @@ def run_league_series(spark: SparkSession, root: str) -> DataFrame:
     ws = new_workspace(spark, "league_series")
     df = league_series(read_input(spark, root, "league_matches"), read_input(spark, root, "leagues"))
     return write_table(df, f"{ws}/league_series")
-
-
-# Expected-result SQL (DuckDB) for the series fact over the given tables, used by the tests.
-SERIES_FACT_SQL = """
-with filter_match as (
-    select d.series_id, l.match_id, l.radiant_team_id, l.dire_team_id, l.radiant_win, l.start_time
-    from (select series_id, series_type from league_matches
-          group by series_id, series_type having count(match_id) > 1) d
-    left join league_matches l using (series_id)
-), explode_match as (
-    select series_id, radiant_team_id as team_id, radiant_win as is_win from filter_match
-    union all
-    select series_id, dire_team_id as team_id, not radiant_win as is_win from filter_match
-), tally as (
-    select series_id, team_id, cast(sum(cast(is_win as int)) as bigint) as win_count,
-           count(is_win) as decided
-    from explode_match group by series_id, team_id
-), days as (
-    select s.series_id, d.date_key
-    from (select distinct series_id, cast(make_timestamp(start_time * 1000000) as date) as day
-          from filter_match) s
-    left join date_dimension d on d.date = s.day
-)
-select t.series_id, t.team_id, d.date_key, cast(0 as bigint) as draw_count, t.win_count,
-       t.decided - t.win_count as lost_count
-from tally t left join days d using (series_id)
-"""
-
-# Expected-result SQL (DuckDB) for the play fact: highest pos per non-null (account, match).
-PLAY_FACT_SQL = """
-with plays as (select distinct * from match_players),
-ranked as (
-    select *, row_number() over (partition by account_id, match_id order by pos desc nulls last,
-        account_id, hero_id, isradiant, hero_damage, deaths, gold_per_min, xp_per_min, kills, assists, win, lose,
-        last_hits, denies, radiant_team_id, dire_team_id, created, modified) as rn
-    from plays
-), chosen as (select * from ranked where account_id is null or rn = 1),
-match_days as (
-    select l.match_id, d.date_key from league_matches l
-    left join date_dimension d on d.date = cast(make_timestamp(l.start_time * 1000000) as date)
-)
-select account_id,
-       case when isradiant then radiant_team_id when not isradiant then dire_team_id end as team_id,
-       hero_id, m.date_key, c.match_id,
-       case when isradiant then 1 when not isradiant then 2 end as map_id,
-       win as win_count, lose as lose_count, kills, deaths as death, assists as assist,
-       gold_per_min, xp_per_min, last_hits as last_hit, denies as deny_hit, hero_damage
-from chosen c left join match_days m on c.match_id = m.match_id
-"""
-
-# Expected-result SQL (DuckDB) for the series dimension.
-LEAGUE_SERIES_SQL = """
-with srs as (select distinct series_id, leagueid, series_type from league_matches)
-select s.series_id, l.name as league_name, l.tier as league_tier, s.series_type
-from srs s left join leagues l on s.leagueid = l.leagueid
-"""

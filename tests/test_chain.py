@@ -51,6 +51,6 @@ def test_extract_load_and_model(spark, sf0001):
     assert next_matches.count() >= tables["league_matches"].count()
     assert listed > 0
     assert loaded.registry.where("object = 'match'").count() >= next_matches.select("match_id").distinct().count()
-    facts = gold.load_series_fact(spark, next_matches, tables["date_dimension"], f"{work}/series_fact")
+    facts = gold.load_series_fact(spark, next_matches, tables["date_dimension"], f"{work}/none", f"{work}/series_fact")
     assert facts.count() > 0
     assert facts.where("win_count < 0 or lost_count < 0").count() == 0

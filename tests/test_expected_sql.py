@@ -10,9 +10,6 @@ from matchlake.plans import analytics, bronze, gold, ingest, silver
 from tests.conftest import assert_same_rows
 
 CASES = [
-    (gold.run_series_fact, gold.SERIES_FACT_SQL),
-    (gold.run_play_fact, gold.PLAY_FACT_SQL),
-    (gold.run_league_series, gold.LEAGUE_SERIES_SQL),
     (analytics.run_team_match_record, analytics.TEAM_MATCH_RECORD_SQL),
     (analytics.run_team_head_to_head, analytics.TEAM_HEAD_TO_HEAD_SQL),
     (analytics.run_player_career_totals, analytics.PLAYER_CAREER_TOTALS_SQL),

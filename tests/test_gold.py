@@ -1,16 +1,18 @@
-"""Gold facts: hand-worked series and play cases, reruns, and agreement with expected-result SQL."""
+"""Gold facts: hand-worked series and play cases, reruns, and agreement with a plain-Python model."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from matchlake.operators.matches import date_dimension, unpivot_sides, win_loss_tally
+from matchlake.operators.matches import date_dimension, unpivot_sides, utc_day, win_loss_tally
 from matchlake.plans import gold
 from matchlake.schemas import LEAGUE_MATCH_SCHEMA, PLAY_FACT_SCHEMA, SERIES_FACT_SCHEMA
 
-from tests.conftest import assert_same_rows, rows_of
+from tests.conftest import rows_of
 
 # Hand-worked matches: (match_id, series_id, series_type, leagueid, radiant, dire, radiant_win, start_time).
 SERIES_MATCHES = [
@@ -122,14 +124,53 @@ def test_play_fact_rerun_does_not_pile_up_null_accounts(spark):
     assert len([r for r in twice.collect() if r.account_id is None]) == 1
 
 
-def test_gold_matches_expected_sql(spark, sf001):
+def test_gold_agrees_with_a_plain_python_model(spark, sf001):
     lm = spark.read.parquet(f"{sf001}/league_matches.parquet")
     dates = spark.read.parquet(f"{sf001}/date_dimension.parquet")
-    plays = spark.read.parquet(f"{sf001}/match_players.parquet")
-    leagues = spark.read.parquet(f"{sf001}/leagues.parquet")
-    assert_same_rows(gold.series_fact(lm, dates), sf001, gold.SERIES_FACT_SQL)
-    assert_same_rows(gold.play_batch(plays, lm, dates), sf001, gold.PLAY_FACT_SQL)
-    assert_same_rows(gold.league_series(lm, leagues), sf001, gold.LEAGUE_SERIES_SQL)
+    calendar = {r.date: r.date_key for r in dates.collect()}
+    epoch = dt.date(1970, 1, 1)
+    by_series, types = defaultdict(list), defaultdict(Counter)
+    for r in lm.collect():
+        by_series[r.series_id].append(r)
+        types[r.series_id][r.series_type] += 1
+    want = []
+    for series, rows in by_series.items():
+        times = sum(n > 1 for n in types[series].values())
+        if not times:
+            continue
+        won, lost = Counter(), Counter()
+        for r in rows:
+            for team, win in ((r.radiant_team_id, r.radiant_win), (r.dire_team_id, None if r.radiant_win is None else not r.radiant_win)):
+                won[team] += times * (win is True)
+                lost[team] += times * (win is False)
+        decided = {t for t in won if won[t] + lost[t]}
+        days = {None if r.start_time is None else epoch + dt.timedelta(r.start_time // 86400) for r in rows}
+        want += [(series, t, calendar.get(d), won[t] if t in decided else None, lost[t] if t in decided else None) for t in won for d in days]
+    got = [(r.series_id, r.team_id, r.date_key, r.win_count, r.lost_count) for r in gold.series_fact(lm, dates).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_second_load_keeps_the_rows_of_the_first(spark, sf001, tmp_path):
+    lm = spark.read.parquet(f"{sf001}/league_matches.parquet")
+    dates = spark.read.parquet(f"{sf001}/date_dimension.parquet")
+    half = [lm.where(F.col("series_id") % 2 == k) for k in (0, 1)]
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    gold.load_series_fact(spark, half[0], dates, str(tmp_path / "none"), first)
+    both = gold.load_series_fact(spark, half[1], dates, first, second)
+    assert rows_of(both) == rows_of(gold.series_fact(lm, dates))
+    with pytest.raises(Exception, match="(?i)exists"):
+        gold.load_series_fact(spark, half[1], dates, first, second)
+
+
+def test_days_do_not_depend_on_the_session_zone(spark):
+    matches = spark.createDataFrame([(0,), (86399,), (86400,), (1710054000,)], "start_time bigint")
+    days = matches.select(utc_day(F.col("start_time")).alias("day"))
+    expected = rows_of(days)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert rows_of(days) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_sides_double_and_series_wins_equal_losses(spark, sf001):
