@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from matchlake.config import new_workspace, read_input, stage
 from matchlake.functions.names import snapshot_path
@@ -98,6 +99,8 @@ class HttpFetcher:
 
 
 FETCH_SCHEMA = "entity string, entity_id bigint, url string, status int, body string, fetched_at timestamp_ntz, attempts int"
+FETCHED = ["entity", "entity_id", "url", "status", "body", "fetched_at", "attempts"]
+RESPONSES_HELD = 20  # passed on in groups of this size, as a body can be large
 
 
 def fetch_json(requests: DataFrame, fetcher: Fetcher, delay_s: float = 0.0, retries: int = 0,
@@ -105,12 +108,13 @@ def fetch_json(requests: DataFrame, fetcher: Fetcher, delay_s: float = 0.0, retr
     """Call the API once per request row, in Spark tasks.
 
     Each call is followed by ``delay_s`` of pause; a call that does not return 200 is
-    retried up to ``retries`` times, ``retry_wait_s`` apart. ``parallelism`` caps the
-    number of tasks, hence of concurrent calls. Returns one row per request with the
+    retried up to ``retries`` times, ``retry_wait_s`` apart. ``parallelism`` sets the
+    number of tasks, which bounds concurrent calls; by default one per core. A call that
+    raises counts as status 0. Returns one row per request with the
     final status, body and the fetch time (UTC, whole seconds).
     """
-    if parallelism:
-        requests = requests.repartition(parallelism)
+    # A stated number of partitions is kept by adaptive execution, which would merge small ones.
+    requests = requests.repartition(parallelism or requests.sparkSession.sparkContext.defaultParallelism)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -120,7 +124,10 @@ def fetch_json(requests: DataFrame, fetcher: Fetcher, delay_s: float = 0.0, retr
                 while True:
                     attempts += 1
                     fetched = _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
-                    status, body = fetcher(url)
+                    try:
+                        status, body = fetcher(url)
+                    except Exception as error:  # one broken call must not end the others
+                        status, body = 0, f"{type(error).__name__}: {error}"
                     if delay_s:
                         time.sleep(delay_s)
                     if status == 200 or attempts > retries:
@@ -129,7 +136,10 @@ def fetch_json(requests: DataFrame, fetcher: Fetcher, delay_s: float = 0.0, retr
                         time.sleep(retry_wait_s)
                 out.append((entity, None if pd.isna(entity_id) else int(entity_id), url, int(status), body,
                             fetched, attempts))
-            yield pd.DataFrame(out, columns=["entity", "entity_id", "url", "status", "body", "fetched_at", "attempts"])
+                if len(out) >= RESPONSES_HELD:
+                    yield pd.DataFrame(out, columns=FETCHED)
+                    out = []
+            yield pd.DataFrame(out, columns=FETCHED)
 
     return requests.select(*REQUEST_COLUMNS).mapInPandas(run, FETCH_SCHEMA)
 
@@ -158,7 +168,8 @@ def land_snapshots(responses: DataFrame, bronze_root: str, landed_at: _dt.dateti
 def read_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:
     """Scan landed bronze; ``entity`` and ``landing`` are partition columns, so a filter on
     them prunes folders."""
-    return spark.read.parquet(bronze_root).select(*SNAPSHOT_SCHEMA.fieldNames(), "landing")
+    schema = StructType([*SNAPSHOT_SCHEMA.fields, StructField("landing", StringType())])
+    return spark.read.schema(schema).parquet(bronze_root).select(*SNAPSHOT_SCHEMA.fieldNames(), "landing")
 
 
 @dataclass

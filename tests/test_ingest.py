@@ -92,7 +92,7 @@ def test_pause_after_each_call(spark):
     reqs = spark.createDataFrame([("players", i, f"https://api.example.test/p/{i}") for i in (1, 2)],
                                  "entity string, entity_id bigint, url string").coalesce(1)
     start = dt.datetime.now()
-    fetch_json(reqs, FakeFetcher(), delay_s=0.5).collect()
+    fetch_json(reqs, FakeFetcher(), delay_s=0.5, parallelism=1).collect()
     assert (dt.datetime.now() - start).total_seconds() >= 1.0
 
 
@@ -129,3 +129,30 @@ def test_each_request_is_fetched_and_landed_once(spark):
     res.failures.collect()
     assert len(os.listdir(calls)) == 3
     assert spark.read.parquet(bronze).count() == 3
+
+
+class BrokenFetcher:
+    """Raises on some ids, as a dropped connection does."""
+
+    def __init__(self, breaking):
+        self.breaking = set(breaking)
+
+    def __call__(self, url):
+        ident = url.rsplit("/", 1)[-1].split("?")[0]
+        if ident in self.breaking:
+            raise OSError("connection dropped")
+        return 200, "{}"
+
+
+def test_a_call_that_raises_does_not_stop_the_others(spark, tmp_path):
+    res = run_extract(spark, EXTRACTS["matches"], endpoints(spark), str(tmp_path), BrokenFetcher({"12"}),
+                      registry=registry(spark, [11, 12, 13]), delay_s=0, retries=0)
+    assert sorted(r.entity_id for r in res.landed.collect()) == [11, 13]
+    assert [(r.entity_id, r.status) for r in res.failures.collect()] == [(12, 0)]
+
+
+@pytest.mark.parametrize("ids", [[11, 12], []])
+def test_nothing_fetched_into_a_new_folder(spark, tmp_path, ids):
+    res = run_extract(spark, EXTRACTS["matches"], endpoints(spark), str(tmp_path), BrokenFetcher(map(str, ids)),
+                      registry=registry(spark, ids), delay_s=0, retries=0)
+    assert res.landed.count() == 0 and res.failures.count() == len(ids)
