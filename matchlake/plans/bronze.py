@@ -311,16 +311,16 @@ def run_match_children_counts(spark: SparkSession, root: str) -> DataFrame:
 def run_hero_pick_ban_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per hero: picks, bans and matches with any draft action, over the newest documents."""
     docs = newest_documents(read_input(spark, root, "snapshots"), "matches", kinds="{")
-    f = read_text_fields(F.col("body"), ["picks_bans"])
-    actions = docs.select("entity_id", F.explode(F.from_json(f["picks_bans"], "array<string>")).alias("a"))
+    f = read_text_fields(F.col("body"), ["match_id", "picks_bans"])
+    actions = docs.select(f["match_id"].alias("match_id"), F.explode(F.from_json(f["picks_bans"], "array<string>")).alias("a"))
     actions = actions.withColumn("_a", read_text_fields(F.col("a"), ["hero_id", "is_pick"]))
     a = F.col("_a")
-    typed = actions.select("entity_id", a["hero_id"].try_cast("int").alias("hero_id"),
+    typed = actions.select("match_id", a["hero_id"].try_cast("int").alias("hero_id"),
                            a["is_pick"].alias("is_pick"))
     return (typed.where(F.col("hero_id").isNotNull()).groupBy("hero_id").agg(
         F.count_if(F.col("is_pick") == "true").alias("picks"),
         F.count_if(F.col("is_pick") == "false").alias("bans"),
-        F.count_distinct("entity_id").alias("n_matches")))
+        F.count_distinct("match_id").alias("n_matches")))
 
 
 def run_chat_word_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -480,11 +480,11 @@ from d
 
 HERO_PICK_BAN_COUNTS_SQL = f"""
 with d as ({_NEWEST_MATCH_DOCS_SQL}),
-a as (select entity_id, unnest(json_extract(body, '$.picks_bans[*]')) as a from d),
-t as (select entity_id, cast(json_extract(a, '$.hero_id') as int) as hero_id,
+a as (select json_extract_string(body, '$.match_id') as match_id, unnest(json_extract(body, '$.picks_bans[*]')) as a from d),
+t as (select match_id, cast(json_extract(a, '$.hero_id') as int) as hero_id,
              json_extract(a, '$.is_pick') as is_pick from a)
 select hero_id, count(*) filter (where is_pick::varchar = 'true') as picks,
-       count(*) filter (where is_pick::varchar = 'false') as bans, count(distinct entity_id) as n_matches
+       count(*) filter (where is_pick::varchar = 'false') as bans, count(distinct match_id) as n_matches
 from t where hero_id is not null group by hero_id
 """
 

@@ -8,12 +8,15 @@ the plan never grows; it stops when a level adds nothing.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.config import read_input, stage
+from matchlake.config import new_workspace, read_input, stage
 from matchlake.functions.json import read_text_fields
 from matchlake.operators.records import parses_as, to_records
+from matchlake.operators.tables import write_table
 from matchlake.operators.snapshots import latest_per_entity, successful
 from matchlake.sources.control import flagged_leagues
 
@@ -48,27 +51,26 @@ def discovery_edges(snapshots: DataFrame) -> DataFrame:
     return out.where(F.col("dst_id").isNotNull() & F.col("src_id").isNotNull()).distinct()
 
 
-def id_discovery_closure(leagues: DataFrame, snapshots: DataFrame, max_depth: int = 64) -> DataFrame:
+def id_discovery_closure(leagues: DataFrame, snapshots: DataFrame) -> DataFrame:
     """``(object, id, depth)`` of every node reachable from the flagged leagues.
 
     ``depth`` is the fewest edges from any start node. Each level is one join of the
     frontier with the edge table and one anti join with the nodes seen so far.
     """
     edges = stage(discovery_edges(snapshots))
-    seen = stage(flagged_leagues(leagues).select(F.lit("league").alias("object"), F.col("leagueid").alias("id"),
-                                                 F.lit(0).alias("depth")))
+    folder = new_workspace(snapshots.sparkSession, "discovery")
+    seen = write_table(flagged_leagues(leagues).select(F.lit("league").alias("object"), F.col("leagueid").alias("id"),
+                                                 F.lit(0).alias("depth")), f"{folder}/level=0")
     frontier = seen
-    for depth in range(1, max_depth + 1):
+    for depth in count(1):
         reached = (frontier.join(edges, (frontier.object == edges.src_object) & (frontier.id == edges.src_id))
                    .select(F.col("dst_object").alias("object"), F.col("dst_id").alias("id")).distinct())
-        new = stage(reached.join(seen.select("object", "id"), ["object", "id"], "left_anti")
-                    .withColumn("depth", F.lit(depth)))
-        if new.isEmpty():
-            break
-        # Every level is a staged table, so the union of levels stays a union of scans.
-        seen = seen.unionByName(new)
-        frontier = new
-    return seen
+        frontier = write_table(reached.join(seen.select("object", "id"), ["object", "id"], "left_anti")
+                               .withColumn("depth", F.lit(depth)), f"{folder}/level={depth}")
+        # All levels lie in one folder and are read as one table, however many there are.
+        seen = seen.sparkSession.read.parquet(folder).drop("level")
+        if frontier.isEmpty():
+            return seen
 
 
 def run_id_discovery_closure(spark: SparkSession, root: str) -> DataFrame:

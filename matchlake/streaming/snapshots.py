@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.config import new_workspace, read_input, stage
+from matchlake.functions.names import name_id
 from matchlake.operators.records import parses_as
 from matchlake.operators.snapshots import latest_per_entity
 from matchlake.operators.tables import assign_surrogate_keys, upsert
@@ -163,6 +164,7 @@ def stream_match_details(spark: SparkSession, source: str, registry: DataFrame,
               .select(F.col("id_column_value").alias("entity_id")).distinct())
     docs = (read_bronze_stream(spark, source, max_files_per_trigger, file_glob)
             .where((F.col("status") == 200) & (F.col("entity") == "matches"))
+            .withColumn("entity_id", name_id(F.col("path")).try_cast("bigint"))  # as the batch load does
             .join(active, "entity_id", "left_semi"))
     empty = spark.createDataFrame([], MATCH_DETAIL_SCHEMA)
     for c in STAMP_COLUMNS:
@@ -192,16 +194,21 @@ def current_match_details(spark: SparkSession, out: str) -> DataFrame:
     return latest.select(*MATCH_DETAIL_SCHEMA.fieldNames())
 
 
+def _table_glob(root: str) -> str:
+    """The ``snapshots`` table as a stream source, be it one file or a folder of part files."""
+    return f"{root}/snapshots.parquet*"
+
+
 def run_streaming_latest_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Stream the ``snapshots`` table and return the newest-snapshot table it leaves."""
     ws = new_workspace(spark, "stream_latest")
-    run_stream(stream_latest_snapshots(spark, root, f"{ws}/out", f"{ws}/checkpoint", file_glob="snapshots.parquet"))
+    run_stream(stream_latest_snapshots(spark, _table_glob(root), f"{ws}/out", f"{ws}/checkpoint"))
     return current_latest(spark, f"{ws}/out")
 
 
 def run_streaming_match_details(spark: SparkSession, root: str) -> DataFrame:
     """Stream the ``snapshots`` table into ``match_details`` and return the final table."""
     ws = new_workspace(spark, "stream_match_details")
-    run_stream(stream_match_details(spark, root, read_input(spark, root, "registry"), f"{ws}/out",
-                                    f"{ws}/checkpoint", file_glob="snapshots.parquet"))
+    run_stream(stream_match_details(spark, _table_glob(root), read_input(spark, root, "registry"), f"{ws}/out",
+                                    f"{ws}/checkpoint"))
     return current_match_details(spark, f"{ws}/out")
