@@ -137,7 +137,8 @@ def train(labelled: DataFrame):
     """
     drawn = labelled.where("toxic in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(MAX_LABELLED)
     part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(10))
-    sample = stage(drawn.select("text", F.col("toxic").cast("int").alias("toxic"), part.alias("part")))
+    tasks = labelled.sparkSession.sparkContext.defaultParallelism
+    sample = stage(drawn.select("text", F.col("toxic").cast("int").alias("toxic"), part.alias("part")).repartition(tasks))
     learned = learn_lexicon(sample.where("part < 4"))
     described = stage(_describe(sample, learned).withColumn("features", array_to_vector("features")))
     share = sample.agg(F.avg("toxic")).first()[0] or 0.0
