@@ -20,6 +20,7 @@ from matchlake.llm.staging import stage
 from matchlake.llm.words import mix, slices, split_words
 
 SHARDS = 64
+PAIRS_HELD = 1_000_000  # summed up by word before they leave a task
 _U = np.uint64
 # Hash of the closing token; it also stands before the first word of a text.
 _END = int(mix(np.array([0xE0D], np.uint64))[0])
@@ -82,27 +83,35 @@ def _write_shards(folder: str, table: str, keys: list[np.ndarray], values: list[
 def _store_pairs(folder: str):
     """Write the pairs of each shard; return what each word adds as a pair's first and second token."""
 
+    def added(pair: np.ndarray, before: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        token = (pair.view(np.uint64) - mix(before.view(np.uint64)) * _FACTOR).view(np.int64)
+        words, place = np.unique(np.concatenate([before, token]), return_inverse=True)
+        as_before, as_token = place[: len(pair)], place[len(pair) :]
+
+        def total(where, weights):
+            return np.bincount(where, weights, len(words)).astype(np.int64)
+
+        return pa.RecordBatch.from_pydict({
+            "word": words, "count": total(as_token, n), "contexts": total(as_token, None), "followed": total(as_before, n),
+            **{f"followers_{k}": total(as_before, (n == k) if k < 3 else (n >= 3)) for k in (1, 2, 3)},
+            **{f"pairs_{k}": np.concatenate([[int((n == k).sum())], np.zeros(len(words) - 1, np.int64)]) for k in (1, 2, 3, 4)},
+        })
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = [], []
+        keys, counts, open_runs, held = [], [], [], 0
         for rows in _sorted_runs(batches, "pair"):
             pair, first = np.unique(rows["pair"], return_index=True)
             n = np.add.reduceat(rows["n"].astype(np.int64), first)
-            before = rows["before"][first]
-            token = (pair.view(np.uint64) - mix(before.view(np.uint64)) * _FACTOR).view(np.int64)
             keys.append(pair)
             counts.append(n.astype(np.uint32))
-            words, place = np.unique(np.concatenate([before, token]), return_inverse=True)
-            as_before, as_token = place[: len(pair)], place[len(pair) :]
-
-            def total(where, weights):
-                return np.bincount(where, weights, len(words)).astype(np.int64)
-
-            yield pa.RecordBatch.from_pydict({
-                "word": words, "count": total(as_token, n), "contexts": total(as_token, None), "followed": total(as_before, n),
-                **{f"followers_{k}": total(as_before, (n == k) if k < 3 else (n >= 3)) for k in (1, 2, 3)},
-                **{f"pairs_{k}": np.concatenate([[int((n == k).sum())], np.zeros(len(words) - 1, np.int64)]) for k in (1, 2, 3, 4)},
-            })
+            open_runs.append((pair, rows["before"][first], n))
+            held += len(pair)
+            if held >= PAIRS_HELD:
+                yield added(*map(np.concatenate, zip(*open_runs)))
+                open_runs, held = [], 0
         if keys:
+            if open_runs:
+                yield added(*map(np.concatenate, zip(*open_runs)))
             _write_shards(folder, "pairs", keys, counts)
 
     return run
