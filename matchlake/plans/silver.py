@@ -523,7 +523,8 @@ def run_bronze_to_gold_series(spark: SparkSession, root: str) -> DataFrame:
     snaps, reg, ts = _inputs(spark, root)
     ws = new_workspace(spark, "bronze_to_gold")
     merged = load_league_matches(snaps, read_input(spark, root, "league_matches"), reg, ts, ws)
-    return load_series_fact(spark, merged.table, read_input(spark, root, "date_dimension"), f"{ws}/series_fact")
+    return load_series_fact(spark, merged.table, read_input(spark, root, "date_dimension"),
+                            f"{ws}/none", f"{ws}/series_fact")
 
 
 # Expected-result SQL (DuckDB) for the maintenance queries, used by the tests.
