@@ -28,6 +28,18 @@ def root_kind(body: Column) -> Column:
     return F.regexp_extract(body, r"^\s*(\S)", 1)
 
 
+def is_json(body: Column) -> Column:
+    """True for text that is exactly one JSON value, white space around it aside.
+
+    Spark's readers stop after the first value, so the text is read as the only element
+    of an array and as the only member of an object: whatever follows the value spoils one of them.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    element = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", strict)
+    member = F.from_json(F.concat(F.lit('{"a":'), body, F.lit("}")), "map<string,string>", strict)
+    return F.coalesce((F.size(element) == 1) & (F.size(member) == 1), F.lit(False))
+
+
 def text_struct(names: list[str]) -> T.StructType:
     """A struct of string fields, one per key, for reading values as text."""
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.json import convert, read_text_fields, root_kind
+from matchlake.functions.json import convert, is_json, read_text_fields, root_kind
 from matchlake.schemas import spark_type
 
 
@@ -38,16 +38,9 @@ def to_records(docs: DataFrame, body: str = "body", keep: Sequence[str] = ("path
 def parses_as(body: Column, kinds: str = "[{") -> Column:
     """True when the text is well-formed JSON whose root is one of ``kinds`` (``[`` and/or ``{``).
 
-    The check streams over the root once (counting elements or keys) without
-    building any value, so a truncated document is caught cheaply.
+    Truncated text and text after the root make it false.
     """
-    kind = root_kind(body)
-    ok = F.lit(False)
-    if "[" in kinds:
-        ok = ok | ((kind == "[") & F.json_array_length(body).isNotNull())
-    if "{" in kinds:
-        ok = ok | ((kind == "{") & F.json_object_keys(body).isNotNull())
-    return F.coalesce(ok, F.lit(False))
+    return F.coalesce(root_kind(body).isin(*kinds) & is_json(body), F.lit(False))
 
 
 def bind_by_name(records: DataFrame, fields: Sequence[tuple[str, str, str]], record: str = "record",

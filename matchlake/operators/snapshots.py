@@ -6,9 +6,10 @@ snapshot of each id, chosen on the name columns; bodies are parsed afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlake.config import stage
 from matchlake.functions.names import name_id, name_ts
 
 OK_STATUS = 200
@@ -65,6 +66,32 @@ def latest_per_entity(files: DataFrame, keys: tuple[str, ...] = ("entity", "enti
     return files.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
+def with_bodies(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``files`` whose path is in ``chosen``, one per path."""
+    rows = files.join(chosen.select("path").distinct(), "path", "left_semi")
+    return rows.dropDuplicates(["path"]).select(*files.columns)
+
+
+def newest_usable(files: DataFrame, names: DataFrame, usable: Column,
+                  keys: tuple[str, ...] = ("entity", "entity_id")) -> DataFrame:
+    """The newest snapshot of each key whose body is ``usable``, staged.
+
+    ``names`` are the candidates without their bodies. The newest of each key is chosen
+    on these, and only its body is read and tested. Older bodies are read for those keys
+    alone whose newest one is not usable.
+    """
+    newest = stage(with_bodies(files, latest_per_entity(names, keys)).withColumn("_usable", usable))
+    good, refused = newest.where("_usable").drop("_usable"), newest.where("not _usable")
+    if refused.isEmpty():
+        return good
+    again = refused.select(*[F.col(k).alias(f"_again_{k}") for k in keys])
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_again_{k}"))
+    older = with_bodies(files, names.join(again, same, "left_semi")).where(usable)
+    return good.unionByName(stage(latest_per_entity(older, keys)))
+
+
 def latest_snapshot(files: DataFrame) -> DataFrame:
     """The single newest snapshot of a frame (a global top-1; at most one row)."""
     return files.orderBy(*newest_first()).limit(1)

@@ -52,7 +52,6 @@ def upsert(
     order_by: Sequence[Column | str] | None = None,
     insert_defaults: dict[str, Column] | None = None,
     strategy: str = "shuffle",
-    batch_rows: int | None = None,
 ) -> DataFrame:
     """Merge ``batch`` into ``target`` on ``keys`` and return the next table.
 
@@ -70,12 +69,9 @@ def upsert(
 
     * ``"shuffle"`` -- one full outer join on the keys; both sides shuffle once.
     * ``"narrow"`` -- the target is only ever the streamed side of joins against the
-      batch (updated rows, untouched rows, matched keys), so when the batch is small
-      enough for the planner to broadcast, the target is scanned but never shuffled;
-      larger batches fall back to sort-merge joins.
-    * ``"auto"`` -- ``"narrow"`` when the batch has at most a hundredth of the target's
-      rows (an incremental load), else ``"shuffle"``. Counts both sides (the batch
-      only when ``batch_rows`` is not given), so pass a staged batch or its row count.
+      batch (updated rows, untouched rows, matched keys), so the target is scanned but
+      never shuffled. Ask for it only when the batch is known to fit in a broadcast;
+      with a larger one it costs several sort-merge joins.
     """
     keys = list(keys)
     columns = target.columns
@@ -90,10 +86,6 @@ def upsert(
         batch = last_per_key(batch, keys, order_by)
     else:
         batch = _guard_unique(batch, keys)
-    if strategy == "auto":
-        n_batch = batch_rows if batch_rows is not None else batch.count()
-        n_target = target.count()
-        strategy = "narrow" if n_batch * 100 <= n_target else "shuffle"
     b = batch.select(*[F.col(c).alias(f"_b_{c}") for c in batch.columns]).withColumn("_in_b", F.lit(True))
     t = target.select(*[F.col(c).alias(f"_t_{c}") for c in columns]).withColumn("_in_t", F.lit(True))
     cond = None

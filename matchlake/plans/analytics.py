@@ -7,7 +7,7 @@ is one or two hash aggregations with map-side partial aggregation, so a hot key
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.config import read_input
@@ -261,3 +261,57 @@ select distinct series_id, series_type,
        case when series_type = 1 then 3 when series_type = 2 then 5 end as best_of
 from league_matches
 """
+
+
+def league_standings(matches: DataFrame, leagues: DataFrame) -> DataFrame:
+    """Per league and team: series and matches won and lost, and the place by series won.
+
+    The team with most match wins takes a series; equal bests draw. Matches of series 0
+    belong to no series and count as one each.
+    """
+    games = matches.where("radiant_win is not null and radiant_team_id <> dire_team_id")
+    alone = F.when(F.col("series_id") == 0, F.col("match_league_sk"))
+    sides = F.array(F.struct(F.col("radiant_team_id").alias("team_id"), F.col("radiant_win").alias("won")),
+                    F.struct(F.col("dire_team_id").alias("team_id"), (~F.col("radiant_win")).alias("won")))
+    series = ["leagueid", "series_id", "_alone"]
+    tally = (games.select("leagueid", "series_id", alone.alias("_alone"), F.inline(sides))
+             .groupBy(*series, "team_id").agg(F.count_if("won").alias("_w"), F.count_if(~F.col("won")).alias("_l")))
+    within = Window.partitionBy(*series)
+    best = tally.withColumn("_best", F.col("_w") == F.max("_w").over(within))
+    best = best.withColumn("_n_best", F.count_if("_best").over(within))
+    table = best.groupBy("leagueid", "team_id").agg(
+        F.count_if(F.col("_best") & (F.col("_n_best") == 1)).alias("series_won"),
+        F.count_if(F.col("_best") & (F.col("_n_best") > 1)).alias("series_drawn"),
+        F.count_if(~F.col("_best")).alias("series_lost"),
+        F.sum("_w").alias("matches_won"), F.sum("_l").alias("matches_lost"))
+    place = F.rank().over(Window.partitionBy("leagueid").orderBy(F.col("series_won").desc())).cast("bigint")
+    named = table.withColumn("place", place).join(
+        leagues.select("leagueid", F.col("name").alias("league_name")), "leagueid", "left")
+    return named.select("leagueid", "team_id", "league_name", "series_won", "series_drawn", "series_lost",
+                        "matches_won", "matches_lost", "place")
+
+
+def run_league_standings(spark: SparkSession, root: str) -> DataFrame:
+    return league_standings(read_input(spark, root, "league_matches"), read_input(spark, root, "leagues"))
+
+
+LEAGUE_STANDINGS_SQL = """
+with g as (select *, case when series_id = 0 then match_league_sk end as alone from league_matches
+           where radiant_win is not null and radiant_team_id <> dire_team_id),
+s as (select leagueid, series_id, alone, radiant_team_id as team_id, radiant_win as won from g
+      union all select leagueid, series_id, alone, dire_team_id, not radiant_win from g),
+t as (select leagueid, series_id, alone, team_id, sum(won::int) as w, sum((not won)::int) as l from s group by all),
+top as (select leagueid, series_id, alone, max(w) as m from t group by all),
+ties as (select t.leagueid, t.series_id, t.alone, count(*) as n from t join top
+         on t.leagueid = top.leagueid and t.series_id = top.series_id and t.alone is not distinct from top.alone
+         and t.w = top.m group by all),
+r as (select t.leagueid, t.team_id, sum((w = m and n = 1)::int) as won, sum((w = m and n > 1)::int) as drawn,
+             sum((w < m)::int) as lost, sum(w) as mw, sum(l) as ml
+      from t join top on t.leagueid = top.leagueid and t.series_id = top.series_id and t.alone is not distinct from top.alone
+      join ties on t.leagueid = ties.leagueid and t.series_id = ties.series_id and t.alone is not distinct from ties.alone
+      group by all)
+select r.leagueid, r.team_id, (select any_value(name) from leagues l where l.leagueid = r.leagueid),
+       won::bigint, drawn::bigint, lost::bigint, mw::bigint, ml::bigint,
+       1 + (select count(*) from r o where o.leagueid = r.leagueid and o.won > r.won)
+from r
+"""

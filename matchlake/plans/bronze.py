@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.config import new_workspace, read_input
-from matchlake.functions.json import castable, read_text_fields, root_kind
+from matchlake.functions.json import castable, is_json, read_text_fields, root_kind
 from matchlake.functions.names import name_id, name_ts
 from matchlake.operators.records import (
     array_size, bind_by_position, hoist_fields, observed_keys, parses_as, record_keys, to_records,
     unexpected_keys, value_map,
 )
 from matchlake.operators.snapshots import (
-    OK_STATUS, keep_active_snapshots, latest_per_entity, latest_snapshot, parse_snapshot_names,
-    require_one, successful,
+    OK_STATUS, keep_active_snapshots, latest_per_entity, latest_snapshot, newest_usable, parse_snapshot_names,
+    require_one, successful, with_bodies,
 )
 from matchlake.operators.tables import write_table
 from matchlake.schemas import (
@@ -35,10 +35,11 @@ def newest_documents(snapshots: DataFrame, entity: str, kinds: str | None = None
     With ``kinds`` (``[``, ``{`` or both) only bodies that parse with such a root
     compete, so a truncated response never hides an older usable one.
     """
-    docs = successful(snapshots, entity)
+    files = successful(snapshots, entity).select(*SNAPSHOT_KEYS, "body")
+    names = files.drop("body")
     if kinds:
-        docs = docs.where(parses_as(F.col("body"), kinds))
-    return latest_per_entity(docs.select("entity", "entity_id", "path", "fetched_at", "body"))
+        return newest_usable(files, names, parses_as(F.col("body"), kinds))
+    return with_bodies(files, latest_per_entity(names))
 
 
 def newest_whole_list(snapshots: DataFrame, entity: str) -> DataFrame:
@@ -171,7 +172,7 @@ def quarantine_reason(status: str = "status", body: str = "body"):
     kind = root_kind(body)
     return (F.when(status != OK_STATUS, F.lit("status"))
             .when(body.isNull() | (body == ""), F.lit("empty"))
-            .when(F.try_parse_json(body).isNull(), F.lit("unparsable"))
+            .when(~is_json(body), F.lit("unparsable"))
             .when(~kind.isin("[", "{"), F.lit("root")))
 
 

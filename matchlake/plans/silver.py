@@ -29,7 +29,7 @@ from matchlake.operators.records import (
     bind_by_name, conform_to_schema, explode_children, hoist_fields, membership_flag, parses_as,
     record_keys, to_records,
 )
-from matchlake.operators.snapshots import keep_active_snapshots, latest_per_entity, successful
+from matchlake.operators.snapshots import keep_active_snapshots, newest_usable, successful
 from matchlake.operators.tables import (
     assign_surrogate_keys, check_constraints, max_key, raise_on_violations, register_ids, replace_groups, upsert,
     write_table,
@@ -70,8 +70,9 @@ def newest_active(snapshots: DataFrame, entity: str, ids: DataFrame | None, kind
     Usable means status 200 and a body that parses with a root among ``kinds``, so a
     truncated response never hides an older good one. ``ids=None`` means every id.
     """
-    files = keep_active_snapshots(named_files(snapshots, entity), ids, id_col="id")
-    return latest_per_entity(files.where(parses_as(F.col("body"), kinds)))
+    files = named_files(snapshots, entity)
+    names = keep_active_snapshots(files.drop("body"), ids, id_col="id")
+    return newest_usable(files, names, parses_as(F.col("body"), kinds))
 
 
 def _ts(run_ts: _dt.datetime):
@@ -139,7 +140,7 @@ def load_leagues(snapshots: DataFrame, leagues: DataFrame, registry: DataFrame,
     raise_on_violations(check_constraints(batch, "leagues", unique=[["leagueid"]]))
     target = leagues.select(*LEAGUE_SCHEMA.fieldNames())
     nxt = write_table(upsert(target, batch, ["leagueid"], update_cols=["ticket", "banner", "tier", "name"],
-                             insert_defaults={"is_etl_active": F.lit(False)}, strategy="auto"), f"{out}/leagues")
+                             insert_defaults={"is_etl_active": F.lit(False)}), f"{out}/leagues")
     reg = write_table(register_ids(registry, nxt, source, "leagues", "leagueid", run_ts), f"{out}/registry")
     return LoadResult(nxt, reg)
 
@@ -158,7 +159,7 @@ def load_teams(snapshots: DataFrame, teams: DataFrame, registry: DataFrame, run_
 
     Order of preference: newest stamp, then the larger path, then the later element.
     """
-    batch = team_batch(snapshots, registry)
+    batch = stage(team_batch(snapshots, registry))
     target = teams.select(*TEAM_SCHEMA.fieldNames())
     merged = upsert(target, batch, ["team_id"], update_cols=[c for c in TEAM_SCHEMA.fieldNames() if c != "team_id"],
                     order_by=["fetched_at", "path", "pos"])
@@ -189,7 +190,7 @@ def load_rosters(snapshots: DataFrame, rosters: DataFrame, registry: DataFrame,
         batch, "rosters", not_null=["team_id", "account_id"], unique=[["team_id", "account_id"]],
         max_len={"name": ROSTER_NAME_MAX_LEN}))
     target = rosters.select(*[F.col(f.name).cast(f.dataType) for f in ROSTER_SCHEMA.fields])
-    nxt = write_table(upsert(target, batch, ["team_id", "account_id"], strategy="auto"), f"{out}/rosters")
+    nxt = write_table(upsert(target, batch, ["team_id", "account_id"]), f"{out}/rosters")
     reg = write_table(register_ids(registry, batch, source, "player", "account_id", run_ts), f"{out}/registry")
     return LoadResult(nxt, reg)
 
@@ -205,9 +206,9 @@ def people_records(snapshots: DataFrame, registry: DataFrame, source: str = DEFA
 
 
 def people_unexpected_keys(records: DataFrame) -> DataFrame:
-    """Flattened profile keys that the people table does not declare."""
+    """Flattened profile keys that the people table does not declare, one row per occurrence."""
     keys = records.select(F.explode(F.map_keys("rec")).alias("key"))
-    return keys.where(~F.col("key").isin(PEOPLE_NAMES)).groupBy("key").count()
+    return keys.where(~F.col("key").isin(PEOPLE_NAMES))
 
 
 def people_batch(records: DataFrame, run_ts: _dt.datetime) -> DataFrame:
@@ -220,15 +221,23 @@ def people_batch(records: DataFrame, run_ts: _dt.datetime) -> DataFrame:
 
 
 def load_people(snapshots: DataFrame, registry: DataFrame, run_ts: _dt.datetime, out: str,
-                source: str = DEFAULT_SOURCE) -> LoadResult:
-    """Load the strict people table: unknown keys and NULL account ids fail the load."""
+                source: str = DEFAULT_SOURCE, current: DataFrame | None = None) -> LoadResult:
+    """Load the strict people table: unknown keys and NULL or repeated account ids fail the load.
+
+    With a ``current`` table the newest profiles are merged into it: stored accounts keep
+    ``created`` and take all other values of the batch, NULLs included.
+    """
     records = stage(people_records(snapshots, registry, source))
-    unknown = [r["key"] for r in people_unexpected_keys(records).collect()]
+    unknown = people_unexpected_keys(records).first()
     if unknown:
-        raise ValueError(f"people: unexpected keys {sorted(unknown)}")
+        raise ValueError(f"people: unexpected key {unknown['key']}")
     batch = stage(people_batch(records, run_ts))
     raise_on_violations(check_constraints(batch, "people", not_null=["account_id"], unique=[["account_id"]]))
-    return LoadResult(write_table(batch, f"{out}/people"))
+    if current is None:
+        return LoadResult(write_table(batch, f"{out}/people"))
+    target = current.select(*[F.col(f.name).cast(f.dataType) for f in batch.schema.fields])
+    merged = upsert(target, batch, ["account_id"], update_cols=[c for c in PEOPLE_NAMES if c != "account_id"] + ["modified"])
+    return LoadResult(write_table(merged, f"{out}/people"))
 
 
 # --- league matches --------------------------------------------------------------------
@@ -259,9 +268,9 @@ def league_match_batch(records: DataFrame, run_ts: _dt.datetime) -> DataFrame:
 
 def validate_league_match_batch(batch: DataFrame) -> None:
     """Fail on unknown keys, NULL required ids or a repeated match id; logs row and key counts."""
-    unknown = [r["key"] for r in batch.select(F.explode("_unknown_keys").alias("key")).distinct().collect()]
+    unknown = batch.select(F.explode("_unknown_keys").alias("key")).first()
     if unknown:
-        raise ValueError(f"league_matches: unexpected keys {sorted(unknown)}")
+        raise ValueError(f"league_matches: unexpected key {unknown['key']}")
     raise_on_violations(check_constraints(batch, "league_matches", not_null=LEAGUE_MATCH_REQUIRED,
                                           unique=[["match_id"]]))
 
@@ -283,7 +292,7 @@ def merge_league_matches(current: DataFrame, batch: DataFrame, run_ts: _dt.datet
     data = batch.select(*LEAGUE_MATCH_NAMES, "modified")
     keyed = data.join(fresh_keys(data, target, "match_id", "match_league_sk"), "match_id", "left")
     return upsert(target, keyed, ["match_id"], update_cols=LEAGUE_MATCH_NAMES + ["modified"],
-                  insert_defaults={"created": _ts(run_ts)}, strategy="auto", batch_rows=batch.count())
+                  insert_defaults={"created": _ts(run_ts)})
 
 
 def load_league_matches(snapshots: DataFrame, current: DataFrame, registry: DataFrame, run_ts: _dt.datetime,
@@ -318,8 +327,7 @@ def merge_match_details(current: DataFrame, batch: DataFrame) -> DataFrame:
     names = [c for c, _ in MATCH_DETAIL_COLUMNS]
     data = batch.select(*names, "created", "modified")
     keyed = data.join(fresh_keys(data, target, "match_id", "match_details_sk"), "match_id", "left")
-    return upsert(target, keyed, ["match_id"], update_cols=names + ["modified"], strategy="auto",
-                  batch_rows=batch.count())
+    return upsert(target, keyed, ["match_id"], update_cols=names + ["modified"])
 
 
 def load_match_details(snapshots: DataFrame, current: DataFrame | None, registry: DataFrame,
@@ -354,7 +362,7 @@ def document_match_ids(docs: DataFrame) -> DataFrame:
 def load_match_child(snapshots: DataFrame, current: DataFrame | None, registry: DataFrame, field: str,
                      run_ts: _dt.datetime, out: str, source: str = DEFAULT_SOURCE) -> LoadResult:
     """Replace the child rows of every reloaded match with those of its newest document."""
-    docs = stage(match_documents(snapshots, registry, source))
+    docs = match_documents(snapshots, registry, source)
     batch = child_batch(docs, field, run_ts)
     if current is None:
         nxt = batch
@@ -386,10 +394,11 @@ def match_player_batch(docs: DataFrame, run_ts: _dt.datetime) -> DataFrame:
 def load_match_players(snapshots: DataFrame, current: DataFrame, registry: DataFrame, run_ts: _dt.datetime,
                        out: str, source: str = DEFAULT_SOURCE) -> LoadResult:
     """Refresh ``match_players``: reloaded matches lose all their rows and get the new ones."""
-    docs = stage(match_documents(snapshots, registry, source))
-    batch = match_player_batch(docs, run_ts)
+    docs = match_documents(snapshots, registry, source)
+    batch = stage(match_player_batch(docs, run_ts))
+    reloaded = document_match_ids(docs).unionByName(batch.select("match_id"))
     cur = current.select(*[F.col(f.name).cast(f.dataType) for f in MATCH_PLAYER_SCHEMA.fields])
-    nxt = replace_groups(cur, batch, ["match_id"], reloaded=document_match_ids(docs))
+    nxt = replace_groups(cur, batch, ["match_id"], reloaded=reloaded)
     return LoadResult(write_table(nxt, f"{out}/match_players"))
 
 
@@ -428,6 +437,13 @@ def run_load_people(spark: SparkSession, root: str) -> DataFrame:
     return load_people(snaps, reg, ts, new_workspace(spark, "people")).table
 
 
+def run_load_people_merge(spark: SparkSession, root: str,
+                          run_ts: _dt.datetime = _dt.datetime(2026, 2, 1)) -> DataFrame:
+    """Merge the newest profiles into the stored ``people`` table, stamped with ``run_ts``."""
+    snaps, reg, _ = _inputs(spark, root)
+    return load_people(snaps, reg, run_ts, new_workspace(spark, "people"), current=read_input(spark, root, "people")).table
+
+
 def run_load_league_matches(spark: SparkSession, root: str) -> DataFrame:
     snaps, reg, ts = _inputs(spark, root)
     return load_league_matches(snaps, read_input(spark, root, "league_matches"), reg, ts,

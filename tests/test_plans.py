@@ -62,7 +62,7 @@ def test_narrow_upsert_never_shuffles_the_target(spark, tmp_path):
     spark.range(10).select((F.col("id") * 7).alias("k"), F.lit(-1).cast("bigint").alias("v")) \
         .write.parquet(str(tmp_path / "b"))
     target, batch = spark.read.parquet(str(tmp_path / "t")), spark.read.parquet(str(tmp_path / "b"))
-    df = upsert(target, batch, ["k"], update_cols=["v"], strategy="auto")
+    df = upsert(target, batch, ["k"], update_cols=["v"], strategy="narrow")
     df.write.format("noop").mode("overwrite").save()
     lines = plan_of(df).splitlines()
     for i, line in enumerate(lines):
