@@ -21,6 +21,7 @@ from matchlake.llm.words import mix, slices, split_words
 
 SHARDS = 64
 PAIRS_HELD = 1_000_000  # summed up by word before they leave a task
+MANY = 255  # pairs seen this often or more have their count in a table of their own; the others need one byte
 _U = np.uint64
 # Hash of the closing token; it also stands before the first word of a text.
 _END = int(mix(np.array([0xE0D], np.uint64))[0])
@@ -103,7 +104,7 @@ def _store_pairs(folder: str):
             pair, first = np.unique(rows["pair"], return_index=True)
             n = np.add.reduceat(rows["n"].astype(np.int64), first)
             keys.append(pair)
-            counts.append(n.astype(np.uint32))
+            counts.append(n)
             open_runs.append((pair, rows["before"][first], n))
             held += len(pair)
             if held >= PAIRS_HELD:
@@ -112,7 +113,8 @@ def _store_pairs(folder: str):
         if keys:
             if open_runs:
                 yield added(*map(np.concatenate, zip(*open_runs)))
-            _write_shards(folder, "pairs", keys, counts)
+            _write_shards(folder, "pairs", keys, [np.minimum(n, MANY).astype(np.uint8) for n in counts])
+            _write_shards(folder, "many", [k[n >= MANY] for k, n in zip(keys, counts)], [n[n >= MANY] for n in counts])
 
     return run
 
@@ -176,6 +178,13 @@ def _values(folder: str, table: str, keys: np.ndarray, dtype) -> np.ndarray:
     return look_up(folder, table, SHARDS, distinct, np.dtype(dtype))[place]
 
 
+def _pair_counts(folder: str, pairs: np.ndarray) -> np.ndarray:
+    counts = _values(folder, "pairs", pairs, "u1").astype(float)
+    many = counts == MANY
+    counts[many] = _values(folder, "many", pairs[many], "i8")
+    return counts
+
+
 def score(docs: DataFrame, model: dict) -> DataFrame:
     """``doc_id, n_tokens, n_known, base_score, score`` per row: log10 probabilities of whole texts.
 
@@ -188,7 +197,7 @@ def score(docs: DataFrame, model: dict) -> DataFrame:
             for part in slices(batch, "text", 4 << 20):
                 before, token, offsets = _tokens(part["text"])
                 word, context = _values(folder, "words", token, _WORD), _values(folder, "words", before, _WORD)
-                n = _values(folder, "pairs", _pair(before, token), "u4").astype(float)
+                n = _pair_counts(folder, _pair(before, token))
                 unigram = np.where(word["count"] > 0, word["unigram"], model["unknown"])
                 taken = np.select([n >= 3, n == 2, n == 1], model["discounts"][::-1], 0.0)
                 known = context["followers"] > 0

@@ -75,7 +75,7 @@ def test_language_model(spark, docs):
 
 
 def test_language_model_against_brute_force(spark):
-    texts = [" ".join(prose(i, 40)[: 5 + i]) for i in range(30)] + ["", "ka ka ka"]
+    texts = [" ".join(prose(i, 40)[: 5 + i]) for i in range(30)] + ["", "ka ka ka", "lo mi " * 300]
     pairs = Counter(p for t in texts for w in [["<end>", *t.split(), "<end>"]] for p in zip(w, w[1:]))
     contexts = Counter(w for _, w in pairs)
     of_pairs = language_model.discounts(*(sum(n == k for n in pairs.values()) for k in (1, 2, 3, 4)))
