@@ -10,11 +10,13 @@ import os
 import tempfile
 import uuid
 from functools import lru_cache
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow.fs as fs
 
 
+@lru_cache
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
 
@@ -29,21 +31,26 @@ def write_array(folder: str, name: str, values: np.ndarray) -> None:
     store.move(part, f"{root}/{name}")
 
 
-@lru_cache(maxsize=4096)
-def map_array(folder: str, name: str, dtype: str) -> np.ndarray:
-    """Map an array into memory; from a remote store it is copied to an unnamed local file first."""
+@lru_cache(maxsize=512)
+def _fetch(folder: str, name: str) -> BinaryIO:
+    """Copy an array from a remote store to an unnamed local file."""
     store, root = _open(folder)
-    path = f"{root}/{name}"
-    if store.get_file_info(path).type == fs.FileType.NotFound:
-        return np.empty(0, dtype)
-    if isinstance(store, fs.LocalFileSystem):
-        return np.memmap(path, dtype, "r") if os.path.getsize(path) else np.empty(0, dtype)
     local = tempfile.TemporaryFile()
-    with store.open_input_stream(path) as source:
+    with store.open_input_stream(f"{root}/{name}") as source:
         while block := source.read(1 << 24):
             local.write(block)
     local.flush()
-    return np.memmap(local, dtype, "r") if local.tell() else np.empty(0, dtype)
+    return local
+
+
+def map_array(folder: str, name: str, dtype: str) -> np.ndarray:
+    """Map an array into memory. It leaves memory with the result, so a worker holds what it is reading only."""
+    store, root = _open(folder)
+    path = f"{root}/{name}"
+    info = store.get_file_info(path)
+    if info.type == fs.FileType.NotFound or not info.size:
+        return np.empty(0, dtype)
+    return np.memmap(path if isinstance(store, fs.LocalFileSystem) else _fetch(folder, name), dtype, "r")
 
 
 def look_up(folder: str, table: str, shards: int, keys: np.ndarray, dtype: np.dtype) -> np.ndarray:
