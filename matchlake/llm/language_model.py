@@ -53,7 +53,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = [_tokens(p["text"])[:2] for p in slices(part, "text")]
             before, token = (np.concatenate(x) for x in zip(*found))
             keys, first, counts = np.unique(_pair(before, token).view(np.int64), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"pair": keys, "before": before[first].view(np.int64), "n": counts.astype(np.int32)})
+            before = before[first].view(np.int64)
+            order = np.argsort(before)  # equal neighbours compress well in the shuffle
+            yield pa.RecordBatch.from_pydict({
+                "pair": keys[order], "before": before[order], "n": counts[order].astype(np.int32)})
 
 
 def _sorted_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[dict[str, np.ndarray]]:
