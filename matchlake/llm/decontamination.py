@@ -2,7 +2,8 @@
 
 A randomised singular value decomposition of the benchmark's TF-IDF matrix, computed over Spark's
 partitions, gives a latent space. Overlapping windows of every document are projected into it;
-windows whose cosine with a benchmark item is high enough are candidates. A candidate counts when the
+windows whose cosine with a benchmark item is high enough are candidates. Items are compared in blocks
+of similar length, and each block has its own latent space with room for all of them, so a verbatim copy keeps its full cosine. A candidate counts when the
 longest common subsequence covers most of the item, or a good part of it together with the answer,
 its closing words; the latter catches paraphrases.
 """
@@ -10,6 +11,7 @@ its closing words; the latter catches paraphrases.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +22,10 @@ from matchlake.config import read_input
 from matchlake.llm.staging import stage
 from matchlake.llm.words import slices, split_words
 
-RANK = 256
-ITEM_BLOCK = 10_000  # items compared in one pass over the documents
-WINDOW = 48
-STRIDE = 24
+ITEM_BLOCK = 256  # items that share a latent space, which has a dimension for each of them
+BLOCK_WORDS = 16_384  # words that the items of a block may have together; long items come in smaller blocks
+PASS_BLOCKS = 8  # blocks compared in one pass over the documents
+STRIDE = 16  # a window has three strides
 MIN_COSINE = 0.35
 COPIED = 0.8
 PARAPHRASED = 0.6
@@ -62,7 +64,7 @@ def _tfidf(texts: pa.Array, vocabulary: np.ndarray, weights: np.ndarray) -> np.n
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
-def latent_basis(items: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
+def latent_basis(items: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, rank: int) -> np.ndarray:
     """Leading right singular vectors of the items' TF-IDF matrix, one row per word.
 
     Each partition multiplies its own rows; only sketches of ``rank`` columns are added up.
@@ -105,53 +107,109 @@ def common_subsequence(item: list, text: list) -> int:
     return len(item) - free.bit_count()
 
 
-def _search(item_ids, item_words, vocabulary, weights, rare, basis, latent):
-    longest = max(map(len, item_words))
-    weighted = basis * weights[:, None]
+def length_groups(lengths: dict[int, int]) -> list[tuple[int, int, int]]:
+    """``(shortest, longest, items)`` of groups in which no item has more than twice the words of another.
 
+    ``lengths`` tells how many items have each number of words.
+    """
+    groups: list[tuple[int, int, int]] = []
+    for n in sorted(lengths, reverse=True):
+        if groups and 2 * n >= groups[-1][1]:
+            groups[-1] = (n, groups[-1][1], groups[-1][2] + lengths[n])
+        else:
+            groups.append((n, n, lengths[n]))
+    return groups
+
+
+@dataclass
+class _Block:
+    """Items of similar length with their latent space."""
+
+    ids: list
+    words: list[list[int]]  # hashes of each item's words
+    places: np.ndarray  # row of ``basis`` for each word of the pass, or -1
+    basis: np.ndarray  # weighted, one row per word of the block, then zeros for all other words
+    latent: np.ndarray  # one row per item
+    rows: np.ndarray  # rows of ``basis`` for the words of all items
+    offsets: np.ndarray  # each item's range of ``rows``
+    stride: int  # a window has three strides
+
+
+def _runs(begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``begin[i] .. begin[i] + sizes[i]`` for every i, one after the other."""
+    return np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _candidates(block: _Block, offsets: np.ndarray, places: np.ndarray, squares: np.ndarray):
+    """``text, item, low, high, cosine``: items that may lie within the words ``low .. high`` of a text.
+
+    Only items of which enough words occur there, in any order, are given.
+    """
+    stride, margin = block.stride, max(map(len, block.words)) // 2
+    counts = np.diff(offsets)
+    parts = -(-counts // stride)
+    first_part = np.cumsum(parts) - parts
+    part_text = np.repeat(np.arange(len(counts)), parts)
+    part_begin = offsets[:-1][part_text] + (np.arange(len(part_text)) - first_part[part_text]) * stride
+    part_end = np.minimum(part_begin + stride, offsets[1:][part_text])
+    windows = np.where(counts > 0, np.maximum(parts - 2, 1), 0)
+    text = np.repeat(np.arange(len(counts)), windows)
+    part = _runs(first_part, windows)
+    begin = part_begin[part]
+    end = np.minimum(begin + 3 * stride, offsets[1:][text])
+    both = np.zeros((2, len(places) + 1))
+    np.cumsum(np.stack([squares * (places >= 0), squares]), axis=1, out=both[:, 1:])
+    shared, norm = both[:, end] - both[:, begin]
+    # The projection is no longer than the known part, which bounds the cosine.
+    hopeful = np.flatnonzero(shared >= MIN_COSINE**2 * norm)
+    for at in range(0, len(hopeful), 256):
+        some = hopeful[at : at + 256]
+        # Windows overlap, so every part is projected once and counts for up to three windows.
+        own = part[some][:, None] + np.arange(3)
+        inside = own < (first_part + parts)[text[some]][:, None]
+        used, of_window = np.unique(np.where(inside, own, own[:, :1]), return_inverse=True)
+        projected = np.zeros((len(used), block.basis.shape[1]), np.float32)
+        for k in range(stride):
+            word = part_begin[used] + k
+            projected += block.basis[np.where(word < part_end[used], places[np.minimum(word, len(places) - 1)], -1)]
+        cosines = (projected @ block.latent.T)[of_window.reshape(own.shape)]
+        cosines = (cosines * inside[:, :, None]).sum(1) / np.sqrt(norm[some])[:, None]
+        window, item = np.nonzero(cosines >= MIN_COSINE)
+        if not len(window):
+            continue
+        low = np.maximum(offsets[:-1][text[some]], begin[some] - margin)
+        high = np.minimum(offsets[1:][text[some]], end[some] + margin)
+        near = places[_runs(low, high - low)]
+        present = np.zeros((len(some), len(block.basis)), bool)
+        present[np.repeat(np.arange(len(some)), high - low)[near >= 0], near[near >= 0]] = True
+        sizes = np.diff(block.offsets)[item]
+        held = present[np.repeat(window, sizes), block.rows[_runs(block.offsets[item], sizes)]]
+        enough = np.add.reduceat(held, np.cumsum(sizes) - sizes, dtype=np.int64) / sizes >= PARAPHRASED
+        for w, i in zip(window[enough], item[enough]):
+            yield int(text[some[w]]), int(i), low[w], high[w], float(cosines[w, i])
+
+
+def _search(blocks: list[_Block], vocabulary: np.ndarray, weights: np.ndarray, rare: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words = split_words(part["text"])
-                counts = np.diff(words.offsets)
-                per_text = np.where(counts > 0, np.maximum(-(-(counts - WINDOW + STRIDE) // STRIDE), 1), 0)
-                text = np.repeat(np.arange(len(counts)), per_text)
-                nth = np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-                begin = words.offsets[:-1][text] + nth * STRIDE
-                end = np.minimum(begin + WINDOW, words.offsets[1:][text])
                 at, known = _find(vocabulary, words.hashes)
-                weight = np.where(known, weights[at], rare)
-                both = np.zeros((2, len(weight) + 1))
-                np.cumsum(np.stack([weight**2 * known, weight**2]), axis=1, out=both[:, 1:])
-                shared, norm = both[:, end] - both[:, begin]
-                # The projection is no longer than the known part, which bounds the cosine.
-                hopeful = np.flatnonzero(shared >= MIN_COSINE**2 * norm)
-                found: dict[tuple[int, int], tuple[float, float, bool]] = {}
-                for some in np.array_split(hopeful, -(-len(hopeful) // 256) or 1):
-                    if not len(some):
-                        continue
-                    sizes = end[some] - begin[some]
-                    place = np.repeat(begin[some] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                    row = np.repeat(np.arange(len(some)), sizes)[known[place]]
-                    place = place[known[place]]
-                    projected = np.zeros((len(some), basis.shape[1]), np.float32)
-                    full, first = np.unique(row, return_index=True)
-                    projected[full] = np.add.reduceat(weighted[at[place]], first)
-                    cosines = (projected @ latent.T) / np.sqrt(norm[some])[:, None]
-                    for i, item in zip(*np.nonzero(cosines >= MIN_COSINE)):
-                        t, own = int(text[some[i]]), item_words[item]
-                        low = max(words.offsets[t], begin[some[i]] - longest // 2)
-                        high = min(words.offsets[t + 1], end[some[i]] + longest // 2)
-                        near = words.hashes[low:high].tolist()
+                squares = np.where(known, weights[at], rare) ** 2
+                found: dict[tuple[int, int, int], tuple[float, float, bool]] = {}
+                for b, block in enumerate(blocks):
+                    places = np.where(known, block.places[at], -1)
+                    for t, item, low, high, cosine in _candidates(block, words.offsets, places, squares):
+                        own, near = block.words[item], words.hashes[low:high].tolist()
                         share = common_subsequence(own, near) / len(own)
                         answered = set(own[-ANSWER_WORDS:]) <= set(near)
                         if share >= COPIED or share >= PARAPHRASED and answered:
-                            best = found.get((t, item), (0.0, 0.0, False))
-                            found[t, item] = max(best, (share, float(cosines[i, item]), answered))
+                            best = found.get((t, b, item), (0.0, 0.0, False))
+                            found[t, b, item] = max(best, (share, cosine, answered))
                 doc_ids = part["doc_id"].to_pylist()
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array([doc_ids[t] for t, _ in found], pa.int64()),
-                    "item_id": pa.array([item_ids[i] for _, i in found], pa.int64()),
+                    "doc_id": pa.array([doc_ids[t] for t, _, _ in found], pa.int64()),
+                    "item_id": pa.array([blocks[b].ids[i] for _, b, i in found], pa.int64()),
                     "cosine": pa.array([v[1] for v in found.values()], pa.float64()),
                     "overlap": pa.array([v[0] for v in found.values()], pa.float64()),
                     "has_answer": pa.array([v[2] for v in found.values()], pa.bool_()),
@@ -160,46 +218,61 @@ def _search(item_ids, item_words, vocabulary, weights, rare, basis, latent):
     return run
 
 
+def _latent_block(items: DataFrame, table: pa.Table, vocabulary: np.ndarray, weights: np.ndarray) -> _Block:
+    texts = table["text"].combine_chunks()
+    split = split_words(texts)
+    own = np.unique(split.hashes)
+    at = np.searchsorted(vocabulary, own)
+    places = np.full(len(vocabulary), -1)
+    places[at] = np.arange(len(own))
+    basis = latent_basis(items, own, weights[at], len(texts))
+    latent = _tfidf(texts, own, weights[at]) @ basis
+    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+    words = [split.hashes[a:b].tolist() for a, b in zip(split.offsets[:-1], split.offsets[1:])]
+    return _Block(
+        table["item_id"].to_pylist(), words, places, np.pad(basis * weights[at][:, None], ((0, 1), (0, 0))), latent,
+        np.searchsorted(own, split.hashes), split.offsets, STRIDE)
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, cosine, overlap, has_answer`` for each benchmark item found in a document.
 
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``. ``overlap`` is the share of
-    the item's words that occur in order. Items are compared in blocks of ``ITEM_BLOCK``, so what
-    workers hold stays bounded however large the benchmark is.
+    the item's words that occur in order. A pass over the documents compares ``PASS_BLOCKS`` blocks of
+    about ``ITEM_BLOCK`` items, so what workers hold stays bounded however large the benchmark is.
 
     NULL and empty texts match nothing, on either side. A repeated item or document is reported as
     often as it occurs; rows without ``doc_id`` are searched and keep their NULL. Other columns are
     ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    items = stage(benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where(F.trim("text") != ""))
-    blocks = max(1, -(-items.count() // ITEM_BLOCK))
-    found = []
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        table = own.orderBy("item_id", "text").toArrow()
-        split = split_words(table["text"].combine_chunks())
-        item_words = [split.hashes[a:b].tolist() for a, b in zip(split.offsets[:-1], split.offsets[1:])]
-        if not any(item_words):
+    n_words = F.regexp_count("text", F.lit(r"[^ \t\n\x0B\f\r]+"))
+    items = stage(
+        benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text", n_words.alias("n_words")).where("n_words > 0"))
+    lengths = {r["n_words"]: r["count"] for r in items.groupBy("n_words").count().collect()}
+    blocks = []
+    for shortest, longest, n in length_groups(lengths):
+        split = -(-n // max(1, min(ITEM_BLOCK, BLOCK_WORDS // longest)))
+        own = items.where(F.col("n_words").between(shortest, longest))
+        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(split))
+        blocks += [own.where(block == k) for k in range(split)]
+    result = texts.where("false").selectExpr(
+        "doc_id", "doc_id as item_id", "0D as cosine", "0D as overlap", "false as has_answer")
+    for begin in range(0, len(blocks), PASS_BLOCKS):
+        held = [(own, own.orderBy("item_id", "text").toArrow()) for own in blocks[begin : begin + PASS_BLOCKS]]
+        held = [h for h in held if h[1].num_rows]
+        if not held:
             continue
-        vocabulary = np.unique(split.hashes)
+        vocabulary = np.unique(np.concatenate([split_words(t["text"].combine_chunks()).hashes for _, t in held]))
         counts = texts.mapInArrow(_count_words(vocabulary), "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
         occurs = np.zeros(len(vocabulary) + 1)
-        for row in counts.collect():  # one row per word of this block's items
+        for row in counts.collect():  # one row per word of this pass's items
             occurs[row["place"]] = row["n"]
         rare = float(np.log(occurs[-1] + 2))
         weights = (rare - np.log(occurs[:-1] + 1)).astype(np.float32)
-        basis = latent_basis(own, vocabulary, weights)
-        latent = _tfidf(table["text"].combine_chunks(), vocabulary, weights) @ basis
-        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        search = _search(table["item_id"].to_pylist(), item_words, vocabulary, weights, rare, basis, latent)
-        found.append(texts.mapInArrow(search, "doc_id long, item_id long, cosine double, overlap double, has_answer boolean"))
-    if not found:
-        return texts.where("false").selectExpr(
-            "doc_id", "doc_id as item_id", "0D as cosine", "0D as overlap", "false as has_answer")
-    result = found[0]
-    for more in found[1:]:
-        result = result.unionByName(more)
+        search = _search([_latent_block(*h, vocabulary, weights) for h in held], vocabulary, weights, rare)
+        found = texts.mapInArrow(search, "doc_id long, item_id long, cosine double, overlap double, has_answer boolean")
+        result = found if begin == 0 else result.unionByName(found)
     return result
 
 

@@ -21,6 +21,7 @@ from matchlake.llm.graph import components
 
 SCHEMA = "doc_id long, text string, lang string, node string"  # an extra column with a clashing name
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "ru", "te") for b in ("ba", "do", "fe", "gi") for c in ("n", "s", "r", "")]
+MANY_WORDS = [a + b for a in WORDS for b in WORDS]
 
 
 def prose(seed: int, n: int) -> list[str]:
@@ -128,6 +129,22 @@ def test_benchmark_passages_and_paraphrases(spark, docs):
     assert decontamination.find_benchmark_passages(docs, benchmark.where("false")).count() == 0
 
 
+def planted(spark, items, places):
+    """Documents that hold one of the items each, and the items as a benchmark."""
+    rng = random.Random(61)
+    texts = [" ".join([*rng.choices(MANY_WORDS, k=rng.randrange(150)), *items[i], *rng.choices(MANY_WORDS, k=120)]) for i in places]
+    return (spark.createDataFrame(list(zip(places, texts)), "doc_id long, text string"),
+            spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string"))
+
+
+def test_copies_of_thousands_of_benchmark_items(spark):
+    rng = random.Random(60)
+    items = [rng.choices(MANY_WORDS, k=rng.randrange(30, 60)) for _ in range(3000)]
+    places = range(0, 3000, 10)
+    found = decontamination.find_benchmark_passages(*planted(spark, items, places)).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in places}
+
+
 def test_common_subsequence():
     assert decontamination.common_subsequence(list("abcde"), list("xaxcxe")) == 3
     assert decontamination.common_subsequence(list("abc"), []) == 0
