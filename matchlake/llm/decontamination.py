@@ -3,7 +3,8 @@
 A randomised singular value decomposition of the benchmark's TF-IDF matrix, computed over Spark's
 partitions, gives a latent space. Overlapping windows of every document are projected into it;
 windows whose cosine with a benchmark item is high enough are candidates. Items are compared in blocks
-of similar length, and each block has its own latent space with room for all of them, so a verbatim copy keeps its full cosine. A candidate counts when the
+of similar length: the windows are about as long as the items, and each block has its own latent space
+with room for all of them, so a verbatim copy keeps its full cosine. A candidate counts when the
 longest common subsequence covers most of the item, or a good part of it together with the answer,
 its closing words; the latter catches paraphrases.
 """
@@ -25,8 +26,8 @@ from matchlake.llm.words import slices, split_words
 ITEM_BLOCK = 256  # items that share a latent space, which has a dimension for each of them
 BLOCK_WORDS = 16_384  # words that the items of a block may have together; long items come in smaller blocks
 PASS_BLOCKS = 8  # blocks compared in one pass over the documents
-STRIDE = 16  # a window has three strides
-MIN_COSINE = 0.35
+SHORTEST_STRIDE = 4  # a word or two alone are no match
+MIN_COSINE = 0.3
 COPIED = 0.8
 PARAPHRASED = 0.6
 ANSWER_WORDS = 4
@@ -218,7 +219,7 @@ def _search(blocks: list[_Block], vocabulary: np.ndarray, weights: np.ndarray, r
     return run
 
 
-def _latent_block(items: DataFrame, table: pa.Table, vocabulary: np.ndarray, weights: np.ndarray) -> _Block:
+def _latent_block(items: DataFrame, table: pa.Table, longest: int, vocabulary: np.ndarray, weights: np.ndarray) -> _Block:
     texts = table["text"].combine_chunks()
     split = split_words(texts)
     own = np.unique(split.hashes)
@@ -231,7 +232,7 @@ def _latent_block(items: DataFrame, table: pa.Table, vocabulary: np.ndarray, wei
     words = [split.hashes[a:b].tolist() for a, b in zip(split.offsets[:-1], split.offsets[1:])]
     return _Block(
         table["item_id"].to_pylist(), words, places, np.pad(basis * weights[at][:, None], ((0, 1), (0, 0))), latent,
-        np.searchsorted(own, split.hashes), split.offsets, STRIDE)
+        np.searchsorted(own, split.hashes), split.offsets, max(SHORTEST_STRIDE, 4 * longest // 15))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -255,15 +256,15 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         split = -(-n // max(1, min(ITEM_BLOCK, BLOCK_WORDS // longest)))
         own = items.where(F.col("n_words").between(shortest, longest))
         block = F.pmod(F.xxhash64("item_id", "text"), F.lit(split))
-        blocks += [own.where(block == k) for k in range(split)]
+        blocks += [(own.where(block == k), longest) for k in range(split)]
     result = texts.where("false").selectExpr(
         "doc_id", "doc_id as item_id", "0D as cosine", "0D as overlap", "false as has_answer")
     for begin in range(0, len(blocks), PASS_BLOCKS):
-        held = [(own, own.orderBy("item_id", "text").toArrow()) for own in blocks[begin : begin + PASS_BLOCKS]]
+        held = [(own, own.orderBy("item_id", "text").toArrow(), longest) for own, longest in blocks[begin : begin + PASS_BLOCKS]]
         held = [h for h in held if h[1].num_rows]
         if not held:
             continue
-        vocabulary = np.unique(np.concatenate([split_words(t["text"].combine_chunks()).hashes for _, t in held]))
+        vocabulary = np.unique(np.concatenate([split_words(t["text"].combine_chunks()).hashes for _, t, _ in held]))
         counts = texts.mapInArrow(_count_words(vocabulary), "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
         occurs = np.zeros(len(vocabulary) + 1)
         for row in counts.collect():  # one row per word of this pass's items

@@ -145,6 +145,12 @@ def test_copies_of_thousands_of_benchmark_items(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in places}
 
 
+def test_copies_of_benchmark_items_of_any_length(spark):
+    items = [random.Random(n).choices(MANY_WORDS, k=n) for n in (6, 15, 59, 450, 1500)]
+    found = decontamination.find_benchmark_passages(*planted(spark, items, range(5))).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(5)}
+
+
 def test_common_subsequence():
     assert decontamination.common_subsequence(list("abcde"), list("xaxcxe")) == 3
     assert decontamination.common_subsequence(list("abc"), []) == 0
