@@ -1,11 +1,11 @@
 """Near-duplicate documents: a multi-index Hamming join over MinHash signatures.
 
-Every text becomes the set of its distinct word 3-grams and a signature of ``SIGNATURE`` short MinHash
+Every text becomes the set of its distinct word n-grams and a signature of ``SIGNATURE`` short MinHash
 values, cut into chunks. Two signatures that differ in at most 15 of 32
 values have, by the pigeonhole principle, a chunk of four values with at most one difference, so
-looking every chunk up with each of its four values left out finds all such pairs. At the
-production threshold of 0.85, a pair differs in more than 15 values with a chance below 1 in
-100,000. The smallest shingle hashes of each text thin out candidates; for texts of up to ``SAMPLE``
+looking every chunk up with each of its four values left out finds all such pairs, and most others.
+A pair with a similarity of 0.8 has no such chunk with a chance of about 1 in 900,000, one with 0.85
+with a chance of about 1 in 50 million. The smallest shingle hashes of each text thin out candidates; for texts of up to ``SAMPLE``
 shingles these are the whole set. Links are confirmed on the full texts.
 """
 

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from matchlake.llm import (
     decontamination, language_model, licenses, main_text, near_documents, near_embeddings, packing, personal_data,
     repeated_passages, toxicity,
@@ -59,6 +60,14 @@ def test_near_documents(spark, docs):
     assert near_documents.link_near_duplicates(docs.where("false")).count() == 0
 
 
+def test_pipeline_drops_extended_copies_only(spark):
+    base, other, new = (random.Random(n).choices(MANY_WORDS, k=200) for n in (70, 71, 72))
+    scattered = [new[i] if i % 40 == 20 else w for i, w in enumerate(other)]  # shares most 3-grams, fewer 5-grams
+    rows = [(i, " ".join(words), "en", "x", 0) for i, words in enumerate([base, base + new[:44], other, scattered])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 2, 3}
+
+
 def test_repeated_passages(spark, docs):
     kept = by_id(repeated_passages.remove_repeated_passages(docs))
     assert kept[3].n_removed == 120 and kept[3].kept_text == "" and kept[1].n_removed == 0
