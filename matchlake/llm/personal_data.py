@@ -28,7 +28,7 @@ _EMAIL_RUN = re.compile(r"[A-Za-z0-9._%+@-]++")
 _LOOSE = [
     ("email", re.compile(r"\b[A-Za-z0-9._%+-]{2,64} ?[(\[](?:at|AT)[)\]] ?[A-Za-z0-9-]{2,63}(?: ?[(\[](?:dot|DOT)[)\]] ?[A-Za-z0-9-]{2,63})+\b")),
     ("phone", re.compile(r"(?<![\w.+-])\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![\w-]|\.[0-9])")),
-    ("secret", re.compile(r"(?<![A-Za-z0-9_/+=-])[A-Za-z0-9_/+-]{16,256}(?![A-Za-z0-9_/+-])")),
+    ("secret", re.compile(r"(?<![A-Za-z0-9_/+=-])[A-Za-z0-9_/+-]{16,}+")),
 ]
 # Words that announce personal data, in the four languages of the corpora this was written for.
 CONTEXT = {
@@ -77,7 +77,7 @@ def _votes(kind: int, span: str, before: str, strict: bool) -> list[int]:
         1 if context and context.search(before) else 0,
         1 if span.startswith(KEY_PREFIXES) else 0,
         1 if mixed else -1,
-        1 if len(set(span)) > len(span) ** 0.5 + 2 else -1,
+        1 if len(set(span)) > min(len(span), 256) ** 0.5 + 2 else -1,  # an alphabet ends, however long the key
     ]
 
 

@@ -209,6 +209,14 @@ def test_personal_data(spark, docs):
     assert masked[7].text is None and masked[1].node == "x" and len(found.collect()) == table.count()
 
 
+def test_secrets_of_any_length():
+    for n in (200, 300, 100_000):
+        key = "".join(random.Random(n).choices("abcdefghijkmnpqrstuvwxyzABCDEFGH23456789", k=n))  # made up for the test
+        _, (span,) = personal_data.proposed_spans(f"token: {key} end")
+        assert (span["begin"], span["end"]) == (7, 7 + n)
+        assert span["pattern"] == personal_data._pattern(personal_data.KINDS.index("secret"), [0, 1, 0, 1, 1])
+
+
 def test_packing_round_trip(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     odd = spark.createDataFrame([(40, "It's ÉCOLE, l'été!! x2+y—z İ don't... ok", "", "")], SCHEMA)
