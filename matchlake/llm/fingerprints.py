@@ -172,7 +172,7 @@ def _with_next(docs: DataFrame) -> DataFrame:
                     "ahead": pa.array(np.full(table.num_rows, ahead)), "text": table["text"]})
 
     dealt = docs.mapInArrow(deal, "part int, doc_id long, ahead boolean, text string")
-    return dealt.repartition(len(splits) + 1, "part").sortWithinPartitions("part", "ahead", F.desc("doc_id"), "text")
+    return dealt.repartitionById(len(splits) + 1, "part").sortWithinPartitions("part", "ahead", F.desc("doc_id"), "text")
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
