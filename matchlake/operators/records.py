@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.json import convert, is_json, read_text_fields, root_kind
-from matchlake.schemas import spark_type
 
 
 def record_array(body: Column) -> Column:
@@ -144,10 +143,5 @@ def array_size(text: Column) -> Column:
 
 
 def membership_flag(record: Column, key: str = "is_current_team_member") -> Column:
-    """True only when the key holds JSON ``true``; false, null and absent give false."""
-    return F.coalesce(read_text_fields(record, [key])[key] == F.lit("true"), F.lit(False))
-
-
-def typed_text(text: Column, type_name: str) -> Column:
-    """Text converted with Spark's own cast to the spec type (lenient helper)."""
-    return text.try_cast(spark_type(type_name))
+    """True only when the key holds JSON ``true``; false, null, absent and the text "true" give false."""
+    return F.coalesce(F.to_json(value_map(record)[key]) == F.lit("true"), F.lit(False))

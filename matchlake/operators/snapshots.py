@@ -1,7 +1,6 @@
 """Choosing snapshots: parse names, keep active ids, pick the newest.
 
-Bronze keeps every response ever landed. Loads use only the newest successful
-snapshot of each id, chosen on the name columns; bodies are parsed afterwards.
+Bronze keeps every response ever landed. Loads use only the newest usable snapshot of each id.
 """
 
 from __future__ import annotations
@@ -25,6 +24,14 @@ def successful(snapshots: DataFrame, entity: str | list[str] | None = None) -> D
     return snapshots.where(cond)
 
 
+def with_name_ids(snapshots: DataFrame) -> DataFrame:
+    """``snapshots`` with ``entity_id`` taken from the file name, which tells whose response it is.
+
+    The column of that name can be NULL where the name has an id.
+    """
+    return snapshots.withColumn("entity_id", name_id(F.col("path")).try_cast("bigint"))
+
+
 def parse_snapshot_names(files: DataFrame, path_col: str = "path") -> DataFrame:
     """Add ``name_id`` (text) and ``name_ts`` (timestamp) read from the file name.
 
@@ -66,30 +73,13 @@ def latest_per_entity(files: DataFrame, keys: tuple[str, ...] = ("entity", "enti
     return files.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
-def with_bodies(files: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``files`` whose path is in ``chosen``, one per path."""
-    rows = files.join(chosen.select("path").distinct(), "path", "left_semi")
-    return rows.dropDuplicates(["path"]).select(*files.columns)
-
-
-def newest_usable(files: DataFrame, names: DataFrame, usable: Column,
-                  keys: tuple[str, ...] = ("entity", "entity_id")) -> DataFrame:
-    """The newest snapshot of each key whose body is ``usable``, staged.
+def newest_usable(files: DataFrame, usable: Column, keys: tuple[str, ...] = ("entity", "entity_id")) -> DataFrame:
+    """The newest snapshot of each key among those whose body is ``usable``, staged.
 
-    ``names`` are the candidates without their bodies. The newest of each key is chosen
-    on these, and only its body is read and tested. Older bodies are read for those keys
-    alone whose newest one is not usable.
+    Bodies are tested where they are read and travel with the ranking, which drops every older
+    one of a task before the shuffle. No join carries bodies, however many ids there are.
     """
-    newest = stage(with_bodies(files, latest_per_entity(names, keys)).withColumn("_usable", usable))
-    good, refused = newest.where("_usable").drop("_usable"), newest.where("not _usable")
-    if refused.isEmpty():
-        return good
-    again = refused.select(*[F.col(k).alias(f"_again_{k}") for k in keys])
-    same = F.lit(True)
-    for k in keys:
-        same = same & F.col(k).eqNullSafe(F.col(f"_again_{k}"))
-    older = with_bodies(files, names.join(again, same, "left_semi")).where(usable)
-    return good.unionByName(stage(latest_per_entity(older, keys)))
+    return stage(latest_per_entity(files.where(usable), keys))
 
 
 def latest_snapshot(files: DataFrame) -> DataFrame:

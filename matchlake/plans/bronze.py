@@ -18,7 +18,7 @@ from matchlake.operators.records import (
 )
 from matchlake.operators.snapshots import (
     OK_STATUS, keep_active_snapshots, latest_per_entity, latest_snapshot, newest_usable, parse_snapshot_names,
-    require_one, successful, with_bodies,
+    require_one, successful, with_name_ids,
 )
 from matchlake.operators.tables import write_table
 from matchlake.schemas import (
@@ -30,16 +30,15 @@ SNAPSHOT_KEYS = ["entity", "entity_id", "path", "fetched_at"]
 
 
 def newest_documents(snapshots: DataFrame, entity: str, kinds: str | None = None) -> DataFrame:
-    """The newest successful snapshot of each id of ``entity``, body included.
+    """The newest successful snapshot of each ``entity_id`` of ``entity``, body included.
 
     With ``kinds`` (``[``, ``{`` or both) only bodies that parse with such a root
     compete, so a truncated response never hides an older usable one.
     """
     files = successful(snapshots, entity).select(*SNAPSHOT_KEYS, "body")
-    names = files.drop("body")
     if kinds:
-        return newest_usable(files, names, parses_as(F.col("body"), kinds))
-    return with_bodies(files, latest_per_entity(names))
+        return newest_usable(files, parses_as(F.col("body"), kinds))
+    return latest_per_entity(files)
 
 
 def newest_whole_list(snapshots: DataFrame, entity: str) -> DataFrame:
@@ -84,9 +83,9 @@ def run_keep_active_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_latest_per_entity(spark: SparkSession, root: str) -> DataFrame:
-    """Newest successful snapshot of each id of every per-id entity."""
+    """Newest successful snapshot of each id of every per-id entity; ids come from the file names."""
     snaps = successful(read_input(spark, root, "snapshots"), PER_ID_ENTITIES)
-    return latest_per_entity(snaps.select(*SNAPSHOT_KEYS)).select(*SNAPSHOT_KEYS)
+    return latest_per_entity(with_name_ids(snaps.select(*SNAPSHOT_KEYS))).select(*SNAPSHOT_KEYS)
 
 
 def run_latest_whole_list_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -277,7 +276,7 @@ def run_hoist_profile_fields(spark: SparkSession, root: str) -> DataFrame:
     As in the people load, the newest profile that parses as an object is used, so a
     truncated response does not hide the account.
     """
-    docs = newest_documents(read_input(spark, root, "snapshots"), "players", kinds="{")
+    docs = newest_documents(with_name_ids(read_input(spark, root, "snapshots")), "players", kinds="{")
     flat = hoist_fields(docs).select("entity_id", F.explode("flat").alias("key", "value"))
     return flat.select("entity_id", "key", F.coalesce(F.to_json("value"), F.lit("null")).alias("value_json"))
 
@@ -356,14 +355,12 @@ def uncastable_values(snapshots: DataFrame) -> DataFrame:
     """
     docs = (successful(snapshots, "matches").select("path", "body").dropDuplicates(["path"])
             .where(parses_as(F.col("body"), "{")))
-    docs = docs.withColumn("_m", value_map(F.col("body")))
-    m = F.col("_m")
-    checks = []
-    for c, t in SCALAR_DETAIL_COLUMNS:
-        v = m[c]
-        text = F.nullif(F.variant_get(v, "$", "string"), F.lit(""))
-        checks.append(F.struct(F.lit(c).alias("column_name"), F.to_json(v).alias("value_text"),
-                               castable(text, t).alias("ok")))
+    # The loads convert the text of a value, so the same text is tested here.
+    docs = docs.select("path", value_map(F.col("body")).alias("_m"),
+                       read_text_fields(F.col("body"), [c for c, _ in SCALAR_DETAIL_COLUMNS]).alias("_f"))
+    checks = [F.struct(F.lit(c).alias("column_name"), F.to_json(F.col("_m")[c]).alias("value_text"),
+                       castable(F.nullif(F.col("_f")[c], F.lit("")), t).alias("ok"))
+              for c, t in SCALAR_DETAIL_COLUMNS]
     exploded = docs.select("path", F.inline(F.array(*checks)))
     return exploded.where(~F.col("ok")).select("path", "column_name", "value_text")
 
@@ -381,9 +378,12 @@ from p
 """
 
 LATEST_PER_ENTITY_SQL = """
+with named as (select * replace (
+    try_cast(split_part(regexp_replace(split_part(path, '/', -1), '\\.json$', ''), '-', -2) as bigint) as entity_id)
+    from snapshots)
 select entity, entity_id, path, fetched_at from (
     select *, row_number() over (partition by entity, entity_id order by fetched_at desc, path) as rn
-    from snapshots where status = 200
+    from named where status = 200
       and entity in ('leagues-team', 'teams-players', 'players', 'league-matches', 'matches'))
 where rn = 1
 """

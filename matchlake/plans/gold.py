@@ -24,6 +24,9 @@ from matchlake.schemas import (
 from matchlake.sources.tables import read_table
 
 SERIES_FACT_COLUMNS = SERIES_FACT_SCHEMA.fieldNames()
+# What can differ between plays of one account and match, in the order of the play fact.
+PLAY_VALUES = ["team_id", "hero_id", "map_id", "win", "lose", "kills", "deaths", "assists", "gold_per_min", "xp_per_min",
+               "last_hits", "denies", "hero_damage"]
 
 
 def series_fact(matches: DataFrame, dates: DataFrame) -> DataFrame:
@@ -61,23 +64,23 @@ def merge_series_fact(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 def play_batch(plays: DataFrame, matches: DataFrame, dates: DataFrame) -> DataFrame:
     """Play-fact rows: one per non-null ``(account_id, match_id)`` (highest ``pos``), one
-    per play with a NULL account; exact repeated plays count once. Between two plays
-    of one key at the same ``pos``, the one with more known values (then smaller
-    values) wins, so the choice never depends on row order.
+    per play with a NULL account; exact repeated plays count once. Between plays of one key at
+    the same ``pos``, the one with the fewest NULLs among the returned columns wins, then the one with the
+    smallest values in their order, so the choice never depends on row order.
 
     Plays are shuffled once, on ``match_id``: de-duplication, the per-key choice and
     the join to the match days all reuse that partitioning.
     """
-    p = plays.repartition("match_id").dropDuplicates()
+    p = resolve_side(plays.repartition("match_id").dropDuplicates())
+    n_null = sum((F.col(c).isNull().cast("int") for c in PLAY_VALUES), F.lit(0))
     w = Window.partitionBy("match_id", "account_id").orderBy(
-        F.col("pos").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in p.columns if c not in ("match_id", "account_id", "pos")])
+        F.col("pos").desc_nulls_last(), n_null, *[F.col(c).asc_nulls_last() for c in PLAY_VALUES])
     ranked = p.withColumn("_r", F.row_number().over(w))
     chosen = ranked.where(F.col("account_id").isNull() | (F.col("_r") == 1)).drop("_r")
     match_days = attach_date_key(
         matches.select("match_id", utc_day(F.col("start_time")).alias("_day")), "_day", dates
     ).select("match_id", "date_key")
-    sided = resolve_side(chosen.join(match_days, "match_id", "left"))
-    renamed = sided.select(
+    renamed = chosen.join(match_days, "match_id", "left").select(
         "account_id", "team_id", "hero_id", "date_key", "match_id", "map_id",
         F.col("win").alias("win_count"), F.col("lose").alias("lose_count"), "kills",
         F.col("deaths").alias("death"), F.col("assists").alias("assist"), "gold_per_min",

@@ -17,9 +17,9 @@ def roster_lists(snapshots: DataFrame) -> DataFrame:
     Team and stamp come from the file name; of equal stamps the smallest path counts.
     """
     files = successful(snapshots, "teams-players").where(parses_as(F.col("body"), "["))
-    entries = F.from_json("body", "array<string>")
-    current = F.filter(entries, lambda e: F.get_json_object(e, "$.is_current_team_member") == "true")
-    accounts = F.transform(current, lambda e: F.get_json_object(e, "$.account_id").try_cast("bigint"))
+    entries = F.from_json("body", "array<struct<account_id: string, is_current_team_member: variant>>")
+    current = F.filter(entries, lambda e: F.to_json(e["is_current_team_member"]) == "true")
+    accounts = F.transform(current, lambda e: e["account_id"].try_cast("bigint"))
     path = F.col("path")
     named = files.select(name_id(path).try_cast("bigint").alias("team_id"), name_ts(path).alias("stamp"), path,
                          F.array_distinct(accounts).alias("members"))

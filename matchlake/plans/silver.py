@@ -29,7 +29,7 @@ from matchlake.operators.records import (
     bind_by_name, conform_to_schema, explode_children, hoist_fields, membership_flag, parses_as,
     record_keys, to_records,
 )
-from matchlake.operators.snapshots import keep_active_snapshots, newest_usable, successful
+from matchlake.operators.snapshots import keep_active_snapshots, newest_usable, successful, with_name_ids
 from matchlake.operators.tables import (
     assign_surrogate_keys, check_constraints, max_key, raise_on_violations, register_ids, replace_groups, upsert,
     write_table,
@@ -60,8 +60,7 @@ def named_files(snapshots: DataFrame, entity: str) -> DataFrame:
     The file name is the authority on which id a response belongs to, as it is for
     the file-per-response layout; ``entity_id`` is taken from it.
     """
-    files = successful(snapshots, entity).select("entity", "path", "fetched_at", "body")
-    return files.withColumn("entity_id", name_id(F.col("path")).try_cast("bigint"))
+    return with_name_ids(successful(snapshots, entity).select("entity", "path", "fetched_at", "body"))
 
 
 def newest_active(snapshots: DataFrame, entity: str, ids: DataFrame | None, kinds: str = "[{") -> DataFrame:
@@ -70,9 +69,8 @@ def newest_active(snapshots: DataFrame, entity: str, ids: DataFrame | None, kind
     Usable means status 200 and a body that parses with a root among ``kinds``, so a
     truncated response never hides an older good one. ``ids=None`` means every id.
     """
-    files = named_files(snapshots, entity)
-    names = keep_active_snapshots(files.drop("body"), ids, id_col="id")
-    return newest_usable(files, names, parses_as(F.col("body"), kinds))
+    newest = newest_usable(named_files(snapshots, entity), parses_as(F.col("body"), kinds))
+    return keep_active_snapshots(newest, ids, id_col="id")
 
 
 def _ts(run_ts: _dt.datetime):
@@ -201,7 +199,7 @@ PEOPLE_NAMES = [c for c, _ in PEOPLE_COLUMNS]
 def people_records(snapshots: DataFrame, registry: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """The newest profile of every active account, flattened to ``map<string, variant>``."""
     ids = active_ids(registry, "player", source).select("id")
-    docs = newest_active(snapshots, "players", ids)
+    docs = newest_active(snapshots, "players", ids, kinds="{")
     return hoist_fields(docs, alias="rec").select("path", "rec")
 
 

@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.config import new_workspace, read_input, stage
-from matchlake.functions.names import name_id
 from matchlake.operators.records import parses_as
-from matchlake.operators.snapshots import latest_per_entity
+from matchlake.operators.snapshots import latest_per_entity, with_name_ids
 from matchlake.operators.tables import assign_surrogate_keys, upsert
 from matchlake.plans.silver import match_detail_batch
 from matchlake.schemas import MATCH_DETAIL_SCHEMA, PER_ID_ENTITIES, SNAPSHOT_SCHEMA
@@ -62,7 +61,7 @@ def latest_snapshot_state(stream: DataFrame) -> DataFrame:
     The minimum of ``(-stamp, path)`` is the preferred snapshot, and a minimum is
     unaffected by arrival order, duplicates or batch boundaries.
     """
-    ok = stream.where((F.col("status") == 200) & F.col("entity").isin(PER_ID_ENTITIES))
+    ok = with_name_ids(stream.where((F.col("status") == 200) & F.col("entity").isin(PER_ID_ENTITIES)))
     key = F.struct(
         (-F.timestamp_diff("MICROSECOND", _epoch(), F.col("fetched_at"))).alias("neg_stamp"),
         F.col("path").alias("path"), F.col("fetched_at").alias("fetched_at"),
@@ -164,8 +163,7 @@ def stream_match_details(spark: SparkSession, source: str, registry: DataFrame,
               .select(F.col("id_column_value").alias("entity_id")).distinct())
     docs = (read_bronze_stream(spark, source, max_files_per_trigger, file_glob)
             .where((F.col("status") == 200) & (F.col("entity") == "matches"))
-            .withColumn("entity_id", name_id(F.col("path")).try_cast("bigint"))  # as the batch load does
-            .join(active, "entity_id", "left_semi"))
+            .transform(with_name_ids).join(active, "entity_id", "left_semi"))
     empty = spark.createDataFrame([], MATCH_DETAIL_SCHEMA)
     for c in STAMP_COLUMNS:
         empty = empty.withColumn(c, F.lit(None).cast("timestamp_ntz" if c == "_fetched_at" else "string"))

@@ -10,7 +10,8 @@ import duckdb
 import pytest
 
 from matchlake.plans import analytics, bronze, discovery
-from matchlake.schemas import LEAGUE_MATCH_COLUMNS, MATCH_DETAIL_COLUMNS
+from matchlake.schemas import LEAGUE_MATCH_COLUMNS, MATCH_DETAIL_COLUMNS, PER_ID_ENTITIES
+from matchlake.streaming import snapshots
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -28,6 +29,11 @@ def parse(body):
         return None
 
 
+def named(rows):
+    """Rows with the id of their file name in place of the column's."""
+    return [(r[0], r[1], int(i) if (i := r[0].split("-")[-2]).isdigit() else None, *r[3:]) for r in rows]
+
+
 def newest(rows, entity, kinds=None):
     best = {}
     for path, ent, eid, ts, status, body in rows:
@@ -49,7 +55,7 @@ def root(request):
 def test_hoisted_profiles(spark, root):
     rows = snapshot_rows(root)
     want = set()
-    for path, _, eid, _, _, body in newest(rows, "players", dict).values():
+    for path, _, eid, _, _, body in newest(named(rows), "players", dict).values():
         doc = parse(body)
         top = {k: v for k, v in doc.items() if k not in ("profile", "mmr_estimate")}
         flat = {k: v for k, v in (doc.get("profile") or {}).items() if k not in top and k != "mmr_estimate"}
@@ -62,6 +68,13 @@ def test_hoisted_profiles(spark, root):
     assert got == want
 
 
+def test_latest_per_entity(spark, root):
+    rows = named(snapshot_rows(root))
+    want = {r[:4] for entity in PER_ID_ENTITIES for r in newest(rows, entity).values()}
+    for job in (bronze.run_latest_per_entity, snapshots.run_streaming_latest_snapshots):
+        assert {(r.path, r.entity, r.entity_id, r.fetched_at) for r in job(spark, root).collect()} == want
+
+
 def convertible(value, type_name):
     if value is None or value == "":
         return True

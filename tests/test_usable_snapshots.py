@@ -8,8 +8,10 @@ import json
 from pyspark.sql import functions as F
 
 from matchlake.functions.json import is_json
+from matchlake.operators.records import parses_as
+from matchlake.operators.snapshots import latest_per_entity
 from matchlake.plans import analytics, history, quarantine, silver
-from matchlake.schemas import SNAPSHOT_SCHEMA
+from matchlake.schemas import REGISTRY_SCHEMA, SNAPSHOT_SCHEMA
 from tests.conftest import assert_same_rows
 
 
@@ -34,11 +36,24 @@ def test_truncated_newest_falls_back_to_the_older_one(spark):
     assert sorted((r.entity_id, r.body) for r in got.collect()) == [(1, "[2]"), (2, "[4]")]
 
 
+def test_choosing_documents_joins_no_bodies(spark):
+    rows = spark.createDataFrame([snapshot("matches", 1, 1, "{}")], SNAPSHOT_SCHEMA)
+    newest = latest_per_entity(silver.named_files(rows, "matches").where(parses_as(F.col("body"), "{")))
+    plan = newest._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("WindowGroupLimit") == 2
+
+
+def test_only_object_profiles_compete(spark):
+    rows = [snapshot("players", 1, 1, '{"account_id": 1}'), snapshot("players", 1, 2, "[]")]
+    registry = spark.createDataFrame([("matchfeed", "player", "account_id", 1, True, None)], REGISTRY_SCHEMA)
+    assert silver.people_records(spark.createDataFrame(rows, SNAPSHOT_SCHEMA), registry).count() == 1
+
+
 def test_roster_history_has_one_row_per_unbroken_run(spark):
     def roster(day, *ids):
         return snapshot("teams-players", 1, day, json.dumps(
             [{"account_id": i, "is_current_team_member": True} for i in ids]
-            + [{"account_id": 99, "is_current_team_member": None}]))
+            + [{"account_id": 99, "is_current_team_member": None}, {"account_id": 98, "is_current_team_member": "true"}]))
     rows = [roster(1, 7, 8), roster(2, 7), roster(2, 7), roster(4, 8, 7), snapshot("teams-players", 1, 3, "[{"),
             snapshot("teams-players", 1, 5, "[]"), roster(6, 8, None)]
     got = history.roster_history(spark.createDataFrame(rows, SNAPSHOT_SCHEMA)).collect()
