@@ -85,5 +85,9 @@ def attach_league(series: DataFrame, leagues: DataFrame) -> DataFrame:
 
 def date_dimension(spark, start: str, end: str) -> DataFrame:
     """A calendar ``(date, date_key)`` with ``date_key`` as ``yyyyMMdd``, one row per day."""
-    days = spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias("date"))
+    return date_keys(spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias("date")))
+
+
+def date_keys(days: DataFrame) -> DataFrame:
+    """``date`` and its ``date_key``, the day as a number such as 20251001."""
     return days.select("date", F.date_format("date", "yyyyMMdd").cast("int").alias("date_key"))

@@ -222,6 +222,14 @@ def raise_on_violations(checks: DataFrame) -> None:
         raise ValueError(f"constraint violations: {detail}")
 
 
+def is_data_error(error: Exception) -> bool:
+    """Whether a job failed because its data break a rule, and not for a lost cluster or a fault in the code.
+
+    Checks raise ``ValueError``; values that do not convert raise Spark's user error, inside the job's own.
+    """
+    return isinstance(error, ValueError) or "USER_RAISED_EXCEPTION" in str(error)
+
+
 def register_ids(registry: DataFrame, table: DataFrame, source: str, object_name: str,
                  id_col: str, run_ts: _dt.datetime, default_active: bool = False) -> DataFrame:
     """Add a table's distinct non-null ids to the registry; known ids only get ``modified``.

@@ -47,7 +47,7 @@ def read_bronze_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(0).collect()
         return True
@@ -72,7 +72,7 @@ def latest_snapshot_state(stream: DataFrame) -> DataFrame:
 def current_latest(spark: SparkSession, out: str) -> DataFrame:
     """The current newest-snapshot table: the last logged change of each key."""
     cols = "entity string, entity_id bigint, path string, fetched_at timestamp_ntz, batch bigint"
-    if not _exists(spark, f"{out}/changes"):
+    if not table_exists(spark, f"{out}/changes"):
         return spark.createDataFrame([], cols).drop("batch")
     log = spark.read.parquet(f"{out}/changes")
     w = Window.partitionBy("entity", "entity_id").orderBy(F.col("batch").desc())
@@ -109,26 +109,26 @@ def run_stream(query) -> None:
 STAMP_COLUMNS = ["_fetched_at", "_path"]
 
 
-def _version_path(out: str, batch_id: int) -> str:
+def version_path(out: str, batch_id: int) -> str:
     return f"{out}/v{batch_id:012d}"
 
 
-def _previous_version(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
+def previous_version(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
     """The newest committed version written by a batch before ``batch_id``, if any.
 
     Versions are committed by a marker row written after the version itself, so a
     batch that died half-way is invisible until its replay completes.
     """
-    if not _exists(spark, f"{out}/_versions"):
+    if not table_exists(spark, f"{out}/_versions"):
         return None
     row = (spark.read.parquet(f"{out}/_versions").where(F.col("b") < batch_id)
            .agg(F.max("b").alias("b")).first())
     if row is None or row["b"] is None:
         return None
-    return spark.read.parquet(_version_path(out, row["b"]))
+    return spark.read.parquet(version_path(out, row["b"]))
 
 
-def _commit_version(spark: SparkSession, out: str, batch_id: int) -> None:
+def commit_version(spark: SparkSession, out: str, batch_id: int) -> None:
     spark.range(1).select(F.lit(batch_id).cast("bigint").alias("b")).write.mode("overwrite").parquet(
         f"{out}/_versions/batch={batch_id}")
 
@@ -173,11 +173,11 @@ def stream_match_details(spark: SparkSession, source: str, registry: DataFrame,
         newest = latest_per_entity(batch.where(parses_as(F.col("body"), "{"))
                                    .select("entity", "entity_id", "path", "fetched_at", "landed_at", "body"))
         run_ts = batch.agg(F.max("landed_at")).first()[0]
-        stored = _previous_version(sess, out, batch_id)
+        stored = previous_version(sess, out, batch_id)
         stored = empty if stored is None else stored
         nxt = merge_documents(stored, newest, run_ts)
-        nxt.write.mode("overwrite").parquet(_version_path(out, batch_id))
-        _commit_version(sess, out, batch_id)
+        nxt.write.mode("overwrite").parquet(version_path(out, batch_id))
+        commit_version(sess, out, batch_id)
 
     writer = (docs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -186,13 +186,13 @@ def stream_match_details(spark: SparkSession, source: str, registry: DataFrame,
 
 def current_match_details(spark: SparkSession, out: str) -> DataFrame:
     """The newest version of the streamed ``match_details`` table."""
-    latest = _previous_version(spark, out, 2**62)
+    latest = previous_version(spark, out, 2**62)
     if latest is None:
         return read_table(spark, f"{out}/none", MATCH_DETAIL_SCHEMA)
     return latest.select(*MATCH_DETAIL_SCHEMA.fieldNames())
 
 
-def _table_glob(root: str) -> str:
+def bronze_files(root: str) -> str:
     """The ``snapshots`` table as a stream source, be it one file or a folder of part files."""
     return f"{root}/snapshots.parquet*"
 
@@ -200,13 +200,13 @@ def _table_glob(root: str) -> str:
 def run_streaming_latest_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Stream the ``snapshots`` table and return the newest-snapshot table it leaves."""
     ws = new_workspace(spark, "stream_latest")
-    run_stream(stream_latest_snapshots(spark, _table_glob(root), f"{ws}/out", f"{ws}/checkpoint"))
+    run_stream(stream_latest_snapshots(spark, bronze_files(root), f"{ws}/out", f"{ws}/checkpoint"))
     return current_latest(spark, f"{ws}/out")
 
 
 def run_streaming_match_details(spark: SparkSession, root: str) -> DataFrame:
     """Stream the ``snapshots`` table into ``match_details`` and return the final table."""
     ws = new_workspace(spark, "stream_match_details")
-    run_stream(stream_match_details(spark, _table_glob(root), read_input(spark, root, "registry"), f"{ws}/out",
+    run_stream(stream_match_details(spark, bronze_files(root), read_input(spark, root, "registry"), f"{ws}/out",
                                     f"{ws}/checkpoint"))
     return current_match_details(spark, f"{ws}/out")

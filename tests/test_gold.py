@@ -116,6 +116,13 @@ def test_play_fact_keeps_highest_pos_and_null_accounts(spark):
     assert sorted(r.hero_id for r in mine if r.account_id is None) == [9, 10]
 
 
+def test_between_plays_of_one_place_the_fewest_nulls_win(spark):
+    rows = [(1, 3, 11, 5, None, 1, 2), (1, 3, 11, 9, True, 1, 2), (1, 3, 11, 8, True, 1, 2)]
+    for order in (rows, rows[::-1]):
+        (play,) = gold.play_batch(plays_df(spark, order), matches_df(spark), calendar(spark)).collect()
+        assert (play.team_id, play.hero_id) == (1, 8)
+
+
 def test_play_fact_rerun_does_not_pile_up_null_accounts(spark):
     batch = gold.play_batch(plays_df(spark), matches_df(spark), calendar(spark))
     once = gold.merge_play_fact(spark.createDataFrame([], PLAY_FACT_SCHEMA), batch).cache()
