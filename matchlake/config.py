@@ -26,13 +26,6 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def apply_recommended_settings(spark: SparkSession) -> None:
-    """Set each recommended setting that the session does not set already."""
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(key, None) in (None, ""):
-            spark.conf.set(key, value)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

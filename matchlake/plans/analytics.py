@@ -242,26 +242,6 @@ select series_id, series_type, count(*) as n_matches from league_matches
 group by series_id, series_type having count(*) > 1
 """
 
-UNPIVOT_SIDES_SQL = """
-select match_id, series_id, 'radiant' as side, radiant_team_id as team_id, radiant_win as is_win from league_matches
-union all
-select match_id, series_id, 'dire', dire_team_id, not radiant_win from league_matches
-"""
-
-WIN_LOSS_TALLY_SQL = """
-with s as (select series_id, radiant_team_id as team_id, radiant_win as is_win from league_matches
-           union all select series_id, dire_team_id, not radiant_win from league_matches)
-select series_id, team_id, cast(0 as bigint) as draw_count, cast(sum(cast(is_win as int)) as bigint) as win_count,
-       count(is_win) - sum(cast(is_win as int)) as lost_count
-from s group by series_id, team_id
-"""
-
-SERIES_BEST_OF_SQL = """
-select distinct series_id, series_type,
-       case when series_type = 1 then 3 when series_type = 2 then 5 end as best_of
-from league_matches
-"""
-
 
 def league_standings(matches: DataFrame, leagues: DataFrame) -> DataFrame:
     """Per league and team: series and matches won and lost, and the place by series won.

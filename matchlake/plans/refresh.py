@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.config import new_workspace, read_input, run_stamp_of, stage
-from matchlake.operators.matches import date_keys, utc_day
+from matchlake.operators.matches import date_dimension, utc_day
 from matchlake.operators.releases import publish, read_release
 from matchlake.operators.tables import write_table
 from matchlake.plans import silver
@@ -59,9 +59,11 @@ def run_refresh_star_schema(spark: SparkSession, root: str) -> DataFrame:
 def extended_calendar(dates: DataFrame, matches: DataFrame) -> DataFrame:
     """``dates`` with every day from the earliest to the latest of its own and the matches' days; stored keys stay."""
     days = dates.select("date").unionByName(matches.select(utc_day(F.col("start_time")).alias("date")))
-    every = days.agg(F.min("date").alias("first"), F.max("date").alias("last")).where("first is not null").select(
-        F.explode(F.sequence("first", "last")).alias("date"))
-    return date_keys(every).withColumnRenamed("date_key", "new_key").join(dates.select("date", "date_key"), "date", "left").select(
+    first, last = days.agg(F.min("date"), F.max("date")).first()
+    if first is None:
+        return dates.select("date", "date_key")
+    every = date_dimension(dates.sparkSession, str(first), str(last)).withColumnRenamed("date_key", "new_key")
+    return every.join(dates.select("date", "date_key"), "date", "left").select(
         "date", F.coalesce("date_key", "new_key").alias("date_key"))
 
 

@@ -39,20 +39,3 @@ def active_ids(registry: DataFrame, object_name: str, source: str | None = None)
 def flagged_leagues(leagues: DataFrame) -> DataFrame:
     """League ids whose ``is_etl_active`` flag is true; separate from registry activity."""
     return leagues.where(F.col("is_etl_active") == F.lit(True)).select("leagueid").distinct()
-
-
-def build_requests(config_id: int, source_api: str, ids: DataFrame | None, id_col: str = "id") -> DataFrame:
-    """One request per id: every ``{}`` of the URL template replaced by the id in decimal.
-
-    Without ids (a whole-list endpoint) there is one request with a NULL id.
-    """
-    if ids is None:
-        raise ValueError("use whole_list_request for endpoints without ids")
-    url = F.replace(F.lit(source_api), F.lit("{}"), F.col(id_col).cast("string"))
-    return ids.select(F.lit(config_id).alias("config_id"), F.col(id_col).cast("bigint").alias("id"), url.alias("url"))
-
-
-def whole_list_request(spark, config_id: int, source_api: str) -> DataFrame:
-    """The single request of a whole-list endpoint: NULL id, URL as stored."""
-    return spark.range(1).select(F.lit(config_id).alias("config_id"), F.lit(None).cast("bigint").alias("id"),
-                                 F.lit(source_api).alias("url"))

@@ -18,9 +18,6 @@ CASES = [
     (analytics.run_multi_team_accounts, analytics.MULTI_TEAM_ACCOUNTS_SQL),
     (analytics.run_registry_object_summary, analytics.REGISTRY_OBJECT_SUMMARY_SQL),
     (analytics.run_multi_match_series, analytics.MULTI_MATCH_SERIES_SQL),
-    (analytics.run_unpivot_sides, analytics.UNPIVOT_SIDES_SQL),
-    (analytics.run_win_loss_tally, analytics.WIN_LOSS_TALLY_SQL),
-    (analytics.run_series_best_of, analytics.SERIES_BEST_OF_SQL),
     (bronze.run_parse_snapshot_names, bronze.PARSE_SNAPSHOT_NAMES_SQL),
     (bronze.run_keep_active_snapshots, bronze.KEEP_ACTIVE_SNAPSHOTS_SQL),
     (bronze.run_latest_per_entity, bronze.LATEST_PER_ENTITY_SQL),

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from matchlake.operators.matches import date_dimension, unpivot_sides, utc_day, win_loss_tally
+from matchlake.operators.matches import date_dimension, series_best_of, unpivot_sides, utc_day, win_loss_tally
 from matchlake.plans import gold
 from matchlake.schemas import LEAGUE_MATCH_SCHEMA, PLAY_FACT_SCHEMA, SERIES_FACT_SCHEMA
 
@@ -192,3 +192,15 @@ def test_date_dimension_keys(spark):
     cal = date_dimension(spark, "2024-02-28", "2024-03-01").collect()
     assert [(r.date, r.date_key) for r in cal] == [
         (dt.date(2024, 2, 28), 20240228), (dt.date(2024, 2, 29), 20240229), (dt.date(2024, 3, 1), 20240301)]
+
+
+def test_sides_tallies_and_lengths_hand_worked(spark):
+    rows = [(1, 7, 1, 10, 1, 2, True, 0), (2, 7, 1, 10, 2, 1, None, 0), (3, 8, 2, 10, 3, 4, False, 0), (4, 9, None, 10, 5, 5, None, 0)]
+    sides = unpivot_sides(matches_df(spark, rows))
+    assert rows_of(sides) == sorted([
+        (1, 7, "radiant", 1, True), (1, 7, "dire", 2, False), (2, 7, "radiant", 2, None), (2, 7, "dire", 1, None),
+        (3, 8, "radiant", 3, False), (3, 8, "dire", 4, True), (4, 9, "radiant", 5, None), (4, 9, "dire", 5, None)], key=repr)
+    assert rows_of(win_loss_tally(sides)) == sorted([
+        (7, 1, 0, 1, 0), (7, 2, 0, 0, 1), (8, 3, 0, 0, 1), (8, 4, 0, 1, 0), (9, 5, 0, None, None)], key=repr)
+    lengths = series_best_of(matches_df(spark, rows).select("series_id", "series_type").distinct())
+    assert rows_of(lengths) == [(7, 1, 3), (8, 2, 5), (9, None, None)]
