@@ -8,8 +8,11 @@ labelled table below, keeps the blocks of the article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -24,57 +27,93 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split())
 UNSEEN = frozenset("script style noscript template title svg textarea select button iframe object canvas".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SIBLINGS = frozenset("p li dt dd tr td th option".split())  # a tag of these ends an open one of its own kind
 ASIDE_TAGS = frozenset("nav header footer aside form dialog menu".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer header menu modal nav navbar navigation newsletter notice notification popup promo related replies reply share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
-FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "in_article", "in_aside"]
-_WORD_PARTS = re.compile(r"[^a-z]+")
+# Words that may stand beside one of these in a class name, as in site-header or comments-list, without changing it.
+NEUTRAL_NAMES = frozenset(
+    "site page main primary secondary top bottom left right list box bar wrap wrapper container section block area inner outer "
+    "items links buttons text form global mobile desktop sticky fixed".split())
+FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "in_article", "in_aside", "heading"]
+_NAME_PARTS = re.compile(r"[^a-z]+")
+
+
+@lru_cache(maxsize=10_000)
+def _is_aside(name: str) -> bool:
+    """Whether a class, id or role names a side container: has-sidebar and entry-header do not."""
+    parts = [part for part in _NAME_PARTS.split(name.lower()) if part]
+    return any(part in ASIDE_NAMES for part in parts) and all(part in ASIDE_NAMES or part in NEUTRAL_NAMES for part in parts)
+
+
+class _Open(NamedTuple):
+    """An open tag and what holds for the text directly in it."""
+
+    tag: str
+    article: bool = False
+    aside: bool = False
+    unseen: bool = False
+    heading: bool = False
 
 
 class _Blocks(HTMLParser):
-    """Collects ``[text, words, link density, in article, in aside]`` per block."""
+    """Collects ``[text, words, link density, in article, in aside, heading]`` per block."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[list] = []
-        self._open: list[tuple[str, str]] = []
+        self._open = [_Open("")]
+        self._count: Counter[str] = Counter()
         self._text: list[str] = []
         self._linked: list[str] = []
-        self._unseen = self._links = 0
+        self._links = 0
 
     def finish(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            kinds = [kind for _, kind in self._open]
-            article = max((i for i, k in enumerate(kinds) if k == "article"), default=-1)
+            inside = self._open[-1]
             words = text.count(" ") + 1
             density = min(1.0, len("".join(self._linked).split()) / words)
-            self.blocks.append([text, words, density, article >= 0, "aside" in kinds[article + 1 :]])
+            self.blocks.append([text, words, density, inside.article, inside.aside, inside.heading])
         self._text, self._linked = [], []
 
+    def _close(self, tag: str) -> None:
+        """End the last open ``tag`` and all that was left open in it."""
+        if self._count[tag]:
+            while True:
+                last = self._open.pop().tag
+                self._count[last] -= 1
+                if last == tag:
+                    break
+
     def handle_starttag(self, tag, attrs):
-        if tag in UNSEEN:
-            self._unseen += 1
-        elif tag == "a":
+        if tag == "a":
             self._links += 1
         elif tag == "br":
             self._text.append(" ")
-        if tag not in INLINE and tag not in UNSEEN:
+        if tag in INLINE:
+            return
+        if tag not in UNSEEN:
             self.finish()
-        if tag in VOID or tag in INLINE or tag in UNSEEN:
+            last = self._open[-1].tag
+            if last == "p" or last == tag and tag in SIBLINGS:
+                self._close(last)
+        if tag in VOID:
             return
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _WORD_PARTS.split(v.lower())}
-        inside = any(kind == "article" for _, kind in self._open)
-        if tag in ("article", "main") and not names & ASIDE_NAMES:
-            kind = "article"
-        elif names & ASIDE_NAMES or tag in ASIDE_TAGS and not (tag == "header" and inside):
-            kind = "aside"
-        else:
-            kind = ""
-        if kind or tag in ("div", "section", "ul", "ol", "table"):
-            self._open.append((tag, kind))
+        around = self._open[-1]
+        inside = around._replace(tag=tag, unseen=around.unseen or tag in UNSEEN, heading=around.heading or tag in HEADINGS)
+        if tag not in ("html", "body"):
+            named = any(_is_aside(name) for key, value in attrs if key in ("class", "id", "role") and value for name in value.split()
+                        if not (around.article and name.lower() == "header"))
+            if tag in ("article", "main") and not named:
+                inside = inside._replace(article=True, aside=False)
+            elif named or tag in ASIDE_TAGS and not (tag == "header" and around.article):
+                inside = inside._replace(aside=True)
+        self._open.append(inside)
+        self._count[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         if tag not in UNSEEN:
@@ -82,19 +121,15 @@ class _Blocks(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        if tag in UNSEEN:
-            self._unseen = max(0, self._unseen - 1)
-        elif tag == "a":
+        if tag == "a":
             self._links = max(0, self._links - 1)
         elif tag not in INLINE:
-            self.finish()
-            for i in range(len(self._open) - 1, -1, -1):
-                if self._open[i][0] == tag:
-                    del self._open[i:]
-                    break
+            if tag not in UNSEEN:
+                self.finish()
+            self._close(tag)
 
     def handle_data(self, data):
-        if not self._unseen:
+        if not self._open[-1].unseen:
             self._text.append(data)
             if self._links:
                 self._linked.append(data)
@@ -106,10 +141,10 @@ def text_blocks(html: str | None) -> list[dict]:
     parser.feed(html or "")
     parser.close()
     parser.finish()
-    edge = ["", 0, 0.0, False, False]
+    edge = ["", 0, 0.0, False, False, False]
     around = [edge, *parser.blocks, edge]
     return [
-        {"text": b[0], "features": [float(x) for x in (b[1], b[2], before[1], before[2], after[1], after[2], b[3], b[4])]}
+        {"text": b[0], "features": [float(x) for x in (b[1], b[2], before[1], before[2], after[1], after[2], *b[3:])]}
         for before, b, after in zip(around, around[1:], around[2:])
     ]
 
@@ -129,6 +164,13 @@ LABELLED_PAGES = [
      ("<div><a href=/m>More stories like this one</a></div>", 0), (f"<div class=sidebar>{_LONG}</div>", 0), ("<div>Imprint</div>", 0)],
     [("<main><article><h2>Notes</h2>", 1), ("<p>Yes, of course.</p>", 1), ("<div class='share'>Tell your friends about it</div>", 0),
      (f"<blockquote>{_LONG}</blockquote>", 1), ("<p>End</p></article></main>", 1), (f"<div class=related>{_LONG}</div>", 0)],
+    [("<div><a href=/>Home</a></div>", 0), ("<h1>Bridge opens</h1>", 1), (f"<p>{_LONG}</p>", 1), ("<h2>Costs</h2>", 1), (f"<p>{_LONG}</p>", 1),
+     ("<div class=sidebar><h3>Latest</h3>", 0), (f"<p>{_LONG}</p></div>", 0), ("<div>Imprint</div>", 0)],
+    [("<article><h1>Rain</h1>", 1), (f"<p>{_LONG}</p>", 1), ("<p>The end.</p></article>", 1)],
+    [("<article><p>One line.</p>", 1), (f"<p>{_LONG}</p></article>", 1), ("<div>Imprint</div>", 0)],
+    [("<h1>Rain</h1>", 1), (f"<p>{_LONG}</p>", 1), (f"<p>{_LONG}</p>", 1)],
+    [("<div>Menu</div>", 0), ("<h1>Rain again</h1>", 1), (f"<p>{_LONG}</p>", 1)],
+    [(f"<p>{_LONG}</p>", 1)],
 ]
 
 

@@ -8,6 +8,7 @@ lowest estimated cost that still has room; a document that fits nowhere whole is
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -47,6 +48,8 @@ class WordTokenizer:
         self._any = Tokenizer.from_file(path)
         self._ascii = Tokenizer.from_file(path)
         self._ascii.normalizer = None  # would change nothing in lower-case ASCII words
+        added = [token.content for token in self._any.get_added_tokens_decoder().values()]
+        self._added = "|".join(map(re.escape, added)) or "$^"
         self._forget()
 
     def _forget(self) -> None:
@@ -67,7 +70,25 @@ class WordTokenizer:
         return np.fromiter(map(self._place.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in one array, and each text's range in it. NULL counts as empty."""
+        """All ids in one array, and each text's range in it. NULL counts as empty.
+
+        Texts that hold one of the tokenizer's added tokens, such as an end mark, are encoded whole.
+        """
+        whole = np.flatnonzero(pc.match_substring_regex(texts.fill_null(""), self._added, ignore_case=True).to_numpy(zero_copy_only=False))
+        if len(whole):
+            parts, begin = [], 0
+            for i in whole.tolist():
+                parts += [self._by_word(texts.slice(begin, i - begin)), self._any.encode(texts[i].as_py(), add_special_tokens=False).ids]
+                begin = i + 1
+            parts.append(self._by_word(texts.slice(begin)))
+            ids = [part[0] if isinstance(part, tuple) else np.array(part, np.uint32) for part in parts]
+            sizes = [np.diff(part[1]) if isinstance(part, tuple) else [len(part)] for part in parts]
+            return np.concatenate(ids), np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int64)
+        return self._by_word(texts)
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if not len(texts):
+            return np.empty(0, np.uint32), np.zeros(1, np.int64)
         cut = pc.replace_substring_regex(pc.ascii_lower(texts.fill_null("")), _BEFORE_PUNCTUATION, r"\1 \2")
         split = pc.ascii_split_whitespace(cut)
         words = split.flatten().dictionary_encode()

@@ -20,8 +20,8 @@ from matchlake.config import read_input
 from matchlake.llm.staging import stage
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+_EMAIL_DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _EMAIL_RUN = re.compile(r"[A-Za-z0-9._%+@-]++")
@@ -49,14 +49,28 @@ def passes_luhn(digits: str) -> bool:
     return (total + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])) % 10 == 0
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses from the left: all that may stand before an ``@``, and a domain with a dot after it.
+
+    Goes from one ``@`` to the next, so a long word is read once, whatever stands around it.
+    """
+    for run in _EMAIL_RUN.finditer(text):
+        begin = run.start()
+        at = text.find("@", begin, run.end())
+        while at >= 0:
+            domain = _EMAIL_DOMAIN.match(text, at + 1) if at > begin else None
+            if domain:
+                yield begin, domain.end()
+            begin = domain.end() if domain else at + 1
+            at = text.find("@", begin, run.end())
+
+
 def strict_spans(text: str) -> list[tuple[int, int, int]]:
     """``(kind, begin, end)`` of addresses, cards and phone numbers in their usual form."""
     found = []
     if "@" in text:
-        for run in _EMAIL_RUN.finditer(text):
-            if "@" in run[0]:
-                found += [(0, m.start(), m.end()) for m in EMAIL.finditer(text, run.start(), run.end())]
-    found += [(1, m.start(), m.end()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+        found += [(0, begin, end) for begin, end in _emails(text)]
+    found += [(1, m.start(), m.end()) for m in IP.finditer(text) if all(int(p.lstrip("0")[:4] or 0) <= 255 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 14 <= len(digits) <= 19 and passes_luhn(digits):
@@ -91,13 +105,16 @@ def _pattern(kind: int, votes: list[int]) -> int:
 def proposed_spans(text: str) -> tuple[list[dict], list[dict]]:
     """Strict spans, and loose ones that overlap none of them, with the votes on each."""
     strict = strict_spans(text)
-    taken = sorted((b, e) for _, b, e in strict)
+    taken = bytearray(len(text))
+    for _, b, e in strict:
+        taken[b:e] = b"\1" * (e - b)
     loose = []
     for name, expression in _LOOSE:
         for m in expression.finditer(text):
-            if all(e <= m.start() or b >= m.end() for b, e in taken):
-                loose.append((KINDS.index(name), m.start(), m.end()))
-                taken.append((m.start(), m.end()))
+            b, e = m.span()
+            if taken.find(1, b, e) < 0:
+                loose.append((KINDS.index(name), b, e))
+                taken[b:e] = b"\1" * (e - b)
 
     def described(spans, is_strict):
         return [
@@ -117,7 +134,7 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "strict_spans", "loose_spans"])
 
 
-_MAY_HOLD = re.compile(r"[0-9@]|[(\[](?:at|AT)[)\]]")
+_MAY_HOLD = re.compile(r"[0-9@]|[(\[](?:at|AT)[)\]]|[A-Za-z0-9_/+-]{16}")  # what every pattern needs
 
 
 def reliabilities(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -174,7 +191,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5, keep_text: bool
 
     A span has ``kind`` (place in ``KINDS``), ``begin`` and ``end`` in code points. NULL and empty texts
     have none. Rows are judged one by one, so repeats and NULL ids pass through; all columns
-    stay as they are, but for ``text`` if ``keep_text`` is false. Spans are unknown to a corpus without any: then only strict ones are found.
+    stay as they are, but for ``text`` if ``keep_text`` is false, and for columns with the names of the spans, which are
+    replaced. Spans are unknown to a corpus without any: then only strict ones are found.
     """
     docs = docs.drop("strict_spans", "loose_spans", "found_spans")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
