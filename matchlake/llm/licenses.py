@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.config import read_input
+from matchlake.llm.license_texts import NOTICES
 from matchlake.llm.words import slices, split_words
 
 SHINGLE = 5
@@ -24,22 +25,6 @@ MIN_CONTAINED = 0.8
 _U = np.uint64
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 63, BANDS, dtype=np.uint64) * _U(2) + _U(1)
 
-# Usual short notices, by SPDX identifier.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-]
-
 
 def _scan(notices: list[tuple[str, str]]):
     shingles = [split_words(pa.array([text])).bare().ngrams(SHINGLE)[0] for _, text in notices]
@@ -75,9 +60,11 @@ def _scan(notices: list[tuple[str, str]]):
                             own = sets[notice]
                             low = max(bounds[t], begin[window] - len(own))
                             near = grams[low : min(bounds[t + 1], begin[window] + 2 * STEP + len(own))]
-                            shares[notices[notice][0]] = np.isin(own, near).mean()
-                        best = max(shares.values())  # versions of one notice differ in a word or two
-                        found |= {(t, name) for name, share in shares.items() if share == best >= MIN_CONTAINED}
+                            held = np.isin(own, near).sum()
+                            if held >= MIN_CONTAINED * len(own):
+                                shares[notices[notice][0]] = max(held, shares.get(notices[notice][0], 0))
+                        best = max(shares.values(), default=0)  # versions differ in a few words, or one begins like another
+                        found |= {(t, name) for name, held in shares.items() if held == best}
                 names = [[] for _ in range(part.num_rows)]
                 for t, name in sorted(found):
                     names[t].append(name)
@@ -90,7 +77,7 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) ->
     """``doc_id, licenses`` for every row of ``docs``: identifiers of the notices in its text, sorted.
 
     A notice counts when a text holds at least ``MIN_CONTAINED`` of its distinct word 5-grams near
-    each other; of several such notices near one place, those with the largest share. A-Z count as
+    each other; of several such notices near one place, the one of which it holds most 5-grams. A-Z count as
     a-z, and marks at the end of words are ignored.
 
     NULL, empty and short texts have none. Repeated rows and NULL ids pass through; other columns
