@@ -28,12 +28,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """One document of each group of near-duplicates, the one with the smallest id.
 
     Texts count as near-duplicates when they share four fifths of their word 5-grams.
-    Rows that repeat a ``doc_id`` count as one document; rows without one all stay.
+    Rows that repeat a ``doc_id`` count as one document, the one with the smallest text; rows without one all stay.
     """
     groups = near_documents.link_near_duplicates(docs, words=5, percent=80)
     extra = groups.where("not kept").select("doc_id").distinct()
     left = docs.select(COLUMNS).join(extra, "doc_id", "left_anti")
-    named = left.where("doc_id is not null").dropDuplicates(["doc_id"])
+    first = F.min(F.struct(*[c for c in COLUMNS if c != "doc_id"])).alias("row")
+    named = left.where("doc_id is not null").groupBy("doc_id").agg(first).select("doc_id", "row.*").select(COLUMNS)
     return named.unionByName(left.where("doc_id is null")).select(COLUMNS)
 
 
