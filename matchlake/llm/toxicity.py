@@ -10,7 +10,7 @@ learned lexicon, one trains the trees, one calibrates.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,6 @@ from matchlake.llm.staging import stage
 from matchlake.llm.words import Words, per_text, slices, split_words
 
 MAX_LABELLED = 20_000  # labelled texts used for training, drawn by a hash of their id
-MAX_LEARNED = 5_000  # word beginnings in the learned lexicon
 PREFIXES = (4, 5, 6, 8)
 MIN_LOG_ODDS = 3.0
 # Insults and slurs against persons in general, English first.
@@ -100,7 +99,10 @@ def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def learn_lexicon(labelled: DataFrame) -> np.ndarray:
-    """Hashes of word beginnings that mark toxic texts: in 1 % of them, and rarely elsewhere."""
+    """Hashes of word beginnings that mark toxic texts: in 1 % of them, and rarely elsewhere.
+
+    A text adds a bounded number of beginnings, so those in 1 % of the sample stay few however large the corpus.
+    """
     totals = labelled.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     if not totals[0] or not totals[1]:
         return np.empty(0, np.uint64)
@@ -109,13 +111,13 @@ def learn_lexicon(labelled: DataFrame) -> np.ndarray:
     terms = (
         counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
         .where((F.col("toxic") >= max(2, totals[0] // 100)) & (odds >= MIN_LOG_ODDS))
-        .orderBy(F.desc("toxic"), "term").limit(MAX_LEARNED).select("term").toArrow()["term"].to_numpy()
+        .select("term").toArrow()["term"].to_numpy()
     )
     return np.sort(terms.view(np.uint64))
 
 
 def _describe(docs: DataFrame, learned: np.ndarray) -> DataFrame:
-    """``docs`` with ``features``; the text stays."""
+    """``docs`` with ``features`` in place of ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,16 +131,18 @@ def _describe(docs: DataFrame, learned: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, f"{fields}, features array<double>")
 
 
-def train(labelled: DataFrame):
+def train(texts: DataFrame, labels: DataFrame):
     """A function that adds ``score`` (0 to 1) to a table with ``text``, in place of the text.
 
-    ``labelled`` has ``doc_id, text, toxic``. Without texts of both labels in each part, the
-    score is the share of toxic labels.
+    ``texts`` has ``doc_id, text`` and ``labels`` one ``toxic`` per ``doc_id``. At most ``MAX_LABELLED`` ids are drawn, and
+    only their texts are moved. Without texts of both labels in each part, the score is the share of toxic labels.
     """
-    drawn = labelled.where("toxic in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(MAX_LABELLED)
+    known = labels.where("toxic in (0, 1)").join(texts.select("doc_id"), "doc_id", "left_semi")
+    drawn = stage(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED))
     part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(10))
-    tasks = labelled.sparkSession.sparkContext.defaultParallelism
-    sample = stage(drawn.select("text", F.col("toxic").cast("int").alias("toxic"), part.alias("part")).repartition(tasks))
+    tasks = texts.sparkSession.sparkContext.defaultParallelism
+    sample = stage(texts.join(F.broadcast(drawn), "doc_id").select(  # at most MAX_LABELLED rows of two numbers
+        "text", F.col("toxic").cast("int").alias("toxic"), part.alias("part")).repartition(tasks))
     learned = learn_lexicon(sample.where("part < 4"))
     described = stage(_describe(sample, learned).withColumn("features", array_to_vector("features")))
     share = sample.agg(F.avg("toxic")).first()[0] or 0.0
@@ -168,33 +172,35 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, also: Sequence[str] = ()) -> DataFrame:
+def _scorer(docs: DataFrame, labels: DataFrame):
+    """The trained scoring function of ``score_toxicity``."""
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    known = labels.where("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
+        F.max("toxic").alias("toxic"))
+    return train(texts, known.where(~is_held_out()))
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every row of ``docs`` (``doc_id, text``).
 
     Learns from the rows of ``labels`` (``doc_id, toxic``) whose id is not held out, at most
-    ``MAX_LABELLED`` of them. ``predicted`` is 1 from ``threshold`` on. Columns named in ``also`` are
-    returned too.
+    ``MAX_LABELLED`` of them. ``predicted`` is 1 from ``threshold`` on.
 
     NULL and empty texts get the score of a text without words. Repeated rows and NULL ids pass
     through; labels that are NULL are skipped, and an id with both labels is toxic. Other columns
     of both tables are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *also)
-    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    score = train(texts.where(~is_held_out()).join(known, "doc_id"))
-    return score(texts).select(
-        *also, "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    scored = _scorer(docs, labels)(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
 def keep_harmless(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """Rows of ``docs`` whose score is below ``threshold``, unchanged.
+    """Rows of ``docs`` whose score is below ``threshold``, unchanged, in one pass without a shuffle.
 
-    Equal texts have equal scores, so rows are matched by a hash of their text: repeated, missing and
-    NULL ids need no care. Rules for odd rows are those of ``score_toxicity``.
+    Rules for odd rows are those of ``score_toxicity``.
     """
-    rejected = score_toxicity(docs.withColumn("text_hash", F.xxhash64("text")), labels, threshold, ["text_hash"])
-    bad = rejected.where("predicted = 1").select("text_hash").distinct()
-    return docs.withColumn("text_hash", F.xxhash64("text")).join(bad, "text_hash", "left_anti").drop("text_hash")
+    scored = _scorer(docs, labels)(docs.select(F.struct("*").alias("row"), "text"))
+    return scored.where(F.col("score") < threshold).select("row.*")
 
 
 def run_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
