@@ -117,10 +117,12 @@ def learn_lexicon(labelled: DataFrame) -> np.ndarray:
 
 
 def _describe(docs: DataFrame, learned: np.ndarray) -> DataFrame:
-    """``docs`` with ``features`` in place of ``text``."""
+    """``docs`` with ``features`` in place of ``text``, which may also be a field of a column ``row``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if "text" not in batch.schema.names:
+                batch = batch.append_column("text", batch["row"].field("text"))
             for part in slices(batch, "text"):
                 values = _features(split_words(part["text"]), learned)
                 yield pa.RecordBatch.from_arrays(
@@ -132,7 +134,7 @@ def _describe(docs: DataFrame, learned: np.ndarray) -> DataFrame:
 
 
 def train(texts: DataFrame, labels: DataFrame):
-    """A function that adds ``score`` (0 to 1) to a table with ``text``, in place of the text.
+    """A function that adds ``score`` (0 to 1) to a table with ``text``, in place of it, or with ``row.text``.
 
     ``texts`` has ``doc_id, text`` and ``labels`` one ``toxic`` per ``doc_id``. At most ``MAX_LABELLED`` ids are drawn, and
     only their texts are moved. Without texts of both labels in each part, the score is the share of toxic labels.
@@ -199,7 +201,7 @@ def keep_harmless(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
 
     Rules for odd rows are those of ``score_toxicity``.
     """
-    scored = _scorer(docs, labels)(docs.select(F.struct("*").alias("row"), "text"))
+    scored = _scorer(docs, labels)(docs.select(F.struct("*").alias("row")))
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
