@@ -16,12 +16,24 @@ from matchlake.llm import decontamination, near_documents, packing, personal_dat
 from matchlake.llm.staging import stage
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def _documents(docs: DataFrame) -> DataFrame:
+    """The columns of ``documents``, exchanged with Python 1,000 rows at a time.
+
+    Spark's default of 10,000 documents takes some hundred megabytes of each executor. Another setting of the session stays.
+    """
+    conf = docs.sparkSession.conf
+    if conf.get(BATCH_ROWS) == "10000":
+        conf.set(BATCH_ROWS, "1000")
+    return docs.select(COLUMNS)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject. Rows without ``doc_id`` are judged too."""
     labels = read_input(spark, sf_dir, "labels")
-    return toxicity.keep_harmless(docs, labels).select(COLUMNS)
+    return toxicity.keep_harmless(_documents(docs), labels)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,9 +42,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts count as near-duplicates when they share four fifths of their word 5-grams.
     Rows that repeat a ``doc_id`` count as one document, the one with the smallest text; rows without one all stay.
     """
+    docs = _documents(docs)
     groups = near_documents.link_near_duplicates(docs, words=5, percent=80)
     extra = groups.where("not kept").select("doc_id").distinct()
-    left = docs.select(COLUMNS).join(extra, "doc_id", "left_anti")
+    left = docs.join(extra, "doc_id", "left_anti")
     first = F.min(F.struct(*[c for c in COLUMNS if c != "doc_id"])).alias("row")
     named = left.where("doc_id is not null").groupBy("doc_id").agg(first).select("doc_id", "row.*").select(COLUMNS)
     return named.unionByName(left.where("doc_id is null")).select(COLUMNS)
@@ -40,19 +53,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark. Rows without ``doc_id`` stay."""
+    docs = _documents(docs)
     found = decontamination.find_benchmark_passages(docs, read_input(spark, sf_dir, "benchmark"))
-    return docs.select(COLUMNS).join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(COLUMNS)
+    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(COLUMNS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind; ``n_chars`` follows the new text."""
-    masked = personal_data.mask(personal_data.find_personal_data(docs.select(COLUMNS)))
+    masked = personal_data.mask(personal_data.find_personal_data(_documents(docs)))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents in pieces, placed in training sequences."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    return packing.pack_documents(_documents(docs), os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
 
 
 STAGES = [
