@@ -1,13 +1,15 @@
-"""Log-probabilities of texts under an interpolated modified Kneser-Ney bigram model.
+"""Log-probabilities of texts under an interpolated modified Kneser-Ney n-gram model.
 
-Spark counts the word pairs of all training texts. The counts become sorted hash arrays in the shared
-checkpoint folder; scoring tasks map these into memory. Nothing passes through the driver but a few
-totals, and the model grows with the corpus.
+Spark counts the word n-grams of all training texts, three words long unless asked otherwise. Each shard of
+n-grams is summed up by one task, written as sorted hash arrays to the shared checkpoint folder, and handed
+down as counts of the next shorter n-grams. Scoring tasks map the arrays into memory. The driver sees a few
+totals and the most frequent words only; the number of shards follows the number of tokens.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,105 +21,160 @@ from matchlake.llm.hash_arrays import look_up, shard_bits, write_array
 from matchlake.llm.staging import stage
 from matchlake.llm.words import mix, slices, split_words
 
-SHARDS = 64
-PAIRS_HELD = 1_000_000  # summed up by word before they leave a task
-MANY = 255  # pairs seen this often or more have their count in a table of their own; the others need one byte
+ORDER = 3
+SHARD_TOKENS = 1 << 22  # training tokens behind one shard; a task holds the n-grams of one shard
+MANY = 255  # rows of the arrays have a byte per number; those with larger numbers lie in a table of their own
 _U = np.uint64
 # Hash of the closing token; it also stands before the first word of a text.
 _END = int(mix(np.array([0xE0D], np.uint64))[0])
 _FACTOR = _U(0x9E3779B97F4A7C15)
-_WORD = [("unigram", "f8"), ("backoff", "f8"), ("followers", "f8"), ("count", "f8")]
+# What is known of an n-gram: its count (of different words before it, except for the longest n-grams), its
+# occurrences in a text, and as a context: the sum of its followers' counts and how many have count 1, 2, 3 or more.
+COUNT, SEEN, FOLLOWED, FOLLOWERS = 0, 1, 2, slice(3, 6)
+NUMBERS = 6
+TALLY = 6  # per length: n-grams with count 1, 2, 3, 4, n-grams with any count, and the sum of counts
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every token with the one before it, and each text's range; texts end with the closing token."""
+def _tokens(texts: pa.Array, pads: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of all texts, each text after ``pads`` closing tokens; where the own tokens are, and each text's range of these."""
     words = split_words(texts)
-    ends = words.offsets[1:] + np.arange(len(texts))
-    tokens = np.empty(len(words.hashes) + len(texts), np.uint64)
-    is_end = np.zeros(len(tokens), bool)
-    is_end[ends] = True
-    tokens[is_end], tokens[~is_end] = _END, words.hashes
-    before = np.concatenate([[_U(_END)], tokens[:-1]]) if len(tokens) else tokens
-    return before, tokens, np.concatenate([[0], ends + 1])
+    lengths = np.diff(words.offsets) + 1
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    at = np.arange(offsets[-1]) + pads * (np.repeat(np.arange(len(lengths)), lengths) + 1)
+    tokens = np.full(offsets[-1] + pads * len(lengths), _END, np.uint64)
+    is_word = np.ones(len(at), bool)
+    is_word[offsets[1:] - 1] = False
+    tokens[at[is_word]] = words.hashes
+    return tokens, at, offsets
 
 
-def _pair(before: np.ndarray, token: np.ndarray) -> np.ndarray:
-    """Key of a pair; with ``before``, it gives the token back."""
-    return mix(before) * _FACTOR + token
+def _hash(grams: list[np.ndarray]) -> np.ndarray:
+    key = mix(grams[0])
+    for word in grams[1:]:
+        key = mix(key * _FACTOR + word)
+    return key
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a batch, each once with its count."""
+def _keys(grams: list[np.ndarray], frequent: np.ndarray, shards: int) -> np.ndarray:
+    """Signed keys whose leading bits are the shard.
+
+    N-grams with the same inner words share a shard, where most of what they add to shorter n-grams is
+    summed up. Those with only frequent words inside are spread over all shards.
+    """
+    key = _hash(grams)
+    if len(grams) > 2 and shards > 1:
+        low = _U((1 << shard_bits(shards)) - 1)
+        together = ~np.logical_and.reduce([np.isin(word, frequent) for word in grams[1:-1]])
+        key[together] = (key[together] & low) | (_hash(grams[1:-1])[together] & ~low)
+    return key.view(np.int64)
+
+
+def _summed(grams: list[np.ndarray], numbers: np.ndarray, keys: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Each n-gram once, by ascending key, with the sums of its numbers."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
+    totals = np.add.reduceat(numbers[:, order], first, axis=1) if len(keys) else numbers
+    return [word[order[first]] for word in grams], totals, keys[first]
+
+
+def _parcels(grams: list[np.ndarray], numbers: np.ndarray, keys: np.ndarray, shards: int) -> Iterator[tuple[int, int, bytes]]:
+    """One compressed block for each shard; equal inner words are neighbours, so they take little room."""
+    shard = (keys >> shard_bits(shards)) + shards // 2 if shards > 1 else np.zeros(len(keys), np.int64)
+    edges = np.searchsorted(shard, np.arange(shards + 1))
+    for s in np.flatnonzero(np.diff(edges)):
+        part = slice(edges[s], edges[s + 1])
+        order = np.argsort(grams[len(grams) // 2][part])
+        block = np.concatenate([*(word[part][order].view(np.int64) for word in grams), *(row[part][order] for row in numbers)])
+        yield int(s), len(order), pa.compress(block.tobytes(), codec="zstd", asbytes=True)
+
+
+def _opened(length: int, size: int, block: bytes, rows: int) -> np.ndarray:
+    raw = pa.decompress(block, decompressed_size=8 * size * (length + rows), codec="zstd")
+    return np.frombuffer(raw, np.int64).reshape(length + rows, size)
+
+
+def _batch(parcels: Iterator[tuple[int, int, bytes]], tally: np.ndarray) -> pa.RecordBatch:
+    """Blocks as rows; the first row carries ``tally``."""
+    shard, size, block = map(list, zip(*parcels))
+    tallies = [tally.tolist(), *[[0] * len(tally)] * (len(shard) - 1)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(shard, pa.int32()), pa.array(size, pa.int64()), pa.array(block, pa.binary()), pa.array(tallies, pa.list_(pa.int64()))],
+        ["shard", "size", "block", "tally"])
+
+
+PARCEL = "shard int, size long, block binary, tally array<long>"
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text", 16 << 20):
-            found = [_tokens(p["text"])[:2] for p in slices(part, "text")]
-            before, token = (np.concatenate(x) for x in zip(*found))
-            keys, first, counts = np.unique(_pair(before, token).view(np.int64), return_index=True, return_counts=True)
-            before = before[first].view(np.int64)
-            order = np.argsort(before)  # equal neighbours compress well in the shuffle
-            yield pa.RecordBatch.from_pydict({
-                "pair": keys[order], "before": before[order], "n": counts[order].astype(np.int32)})
-
-
-def _sorted_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[dict[str, np.ndarray]]:
-    """Columns of batches sorted by ``key``, cut so that no key spans two of them."""
-    rest: dict[str, np.ndarray] = {}
-    for batch in batches:
-        now = {n: np.concatenate([rest[n], c]) if rest else c for n, c in (
-            (n, batch[n].to_numpy(zero_copy_only=False)) for n in batch.schema.names)}
-        if not len(now[key]):
-            continue
-        cut = int(np.searchsorted(now[key], now[key][-1]))
-        rest = {n: c[cut:] for n, c in now.items()}
-        if cut:
-            yield {n: c[:cut] for n, c in now.items()}
-    if rest:
-        yield rest
-
-
-def _write_shards(folder: str, table: str, keys: list[np.ndarray], values: list[np.ndarray]) -> None:
-    keys_all, values_all = np.concatenate(keys), np.concatenate(values)
-    shard = (keys_all >> shard_bits(SHARDS)) + SHARDS // 2
-    edges = np.searchsorted(shard, np.arange(SHARDS + 1))
-    for s in np.unique(shard):
-        write_array(folder, f"{table}-{s}.keys", keys_all[edges[s] : edges[s + 1]])
-        write_array(folder, f"{table}-{s}.values", values_all[edges[s] : edges[s + 1]])
-
-
-def _store_pairs(folder: str):
-    """Write the pairs of each shard; return what each word adds as a pair's first and second token."""
-
-    def added(pair: np.ndarray, before: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        token = (pair.view(np.uint64) - mix(before.view(np.uint64)) * _FACTOR).view(np.int64)
-        words, place = np.unique(np.concatenate([before, token]), return_inverse=True)
-        as_before, as_token = place[: len(pair)], place[len(pair) :]
-
-        def total(where, weights):
-            return np.bincount(where, weights, len(words)).astype(np.int64)
-
-        return pa.RecordBatch.from_pydict({
-            "word": words, "count": total(as_token, n), "contexts": total(as_token, None), "followed": total(as_before, n),
-            **{f"followers_{k}": total(as_before, (n == k) if k < 3 else (n >= 3)) for k in (1, 2, 3)},
-            **{f"pairs_{k}": np.concatenate([[int((n == k).sum())], np.zeros(len(words) - 1, np.int64)]) for k in (1, 2, 3, 4)},
-        })
+            found = [_tokens(p["text"], 0)[0] for p in slices(part, "text")]
+            words, n = np.unique(np.concatenate(found).view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"word": words, "n": n})
+
+
+def _count_longest(order: int, frequent: np.ndarray, shards: int):
+    """Count the longest n-grams of each batch of texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", 16 << 20):
+                found = [_tokens(p["text"], order - 1)[:2] for p in slices(part, "text")]
+                grams = [np.concatenate([tokens[at - k] for tokens, at in found]) for k in reversed(range(order))]
+                ones = np.ones((1, len(grams[0])), np.int64)
+                yield _batch(_parcels(*_summed(grams, ones, _keys(grams, frequent, shards)), shards), np.zeros(0, np.int64))
+
+    return run
+
+
+def _write(folder: str, length: int, shard: int, keys: np.ndarray, numbers: np.ndarray) -> None:
+    many = (numbers >= MANY).any(axis=0)
+    small = np.where(many, MANY, numbers).astype(np.uint8)
+    write_array(folder, f"{length}-{shard}.keys", keys)
+    write_array(folder, f"{length}-{shard}.values", small.T)
+    write_array(folder, f"many-{length}-{shard}.keys", keys[many])
+    write_array(folder, f"many-{length}-{shard}.values", numbers[:, many].T)
+
+
+def _shorter(grams: list[np.ndarray], numbers: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """What n-grams add to those without their last word, their contexts, and to those without their first."""
+    counted = numbers[COUNT] > 0
+    grams, numbers = [word[counted] for word in grams], numbers[:, counted]
+    n, seen = numbers[COUNT], numbers[SEEN if len(numbers) > 1 else COUNT]
+    as_context, as_end = np.zeros((2, NUMBERS, len(n)), np.int64)
+    as_context[FOLLOWED] = n
+    as_context[FOLLOWERS] = n == 1, n == 2, n >= 3
+    # Nothing but the closing token can stand before the first word of a text, so there occurrences count.
+    as_end[COUNT] = np.where(grams[1] == _END, n, 1) if len(grams) > 2 else 1
+    as_end[SEEN] = seen
+    return [np.concatenate(pair) for pair in zip(grams[:-1], grams[1:])], np.concatenate([as_context, as_end], axis=1)
+
+
+def _store(folder: str, length: int, longest: bool, frequent: np.ndarray, shards: int):
+    """Write the n-grams of each shard and pass on what they add to shorter ones."""
+    rows = 1 if longest else NUMBERS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, open_runs, held = [], [], [], 0
-        for rows in _sorted_runs(batches, "pair"):
-            pair, first = np.unique(rows["pair"], return_index=True)
-            n = np.add.reduceat(rows["n"].astype(np.int64), first)
-            keys.append(pair)
-            counts.append(n)
-            open_runs.append((pair, rows["before"][first], n))
-            held += len(pair)
-            if held >= PAIRS_HELD:
-                yield added(*map(np.concatenate, zip(*open_runs)))
-                open_runs, held = [], 0
-        if keys:
-            if open_runs:
-                yield added(*map(np.concatenate, zip(*open_runs)))
-            _write_shards(folder, "pairs", keys, [np.minimum(n, MANY).astype(np.uint8) for n in counts])
-            _write_shards(folder, "many", [k[n >= MANY] for k, n in zip(keys, counts)], [n[n >= MANY] for n in counts])
+        parcels = (row for batch in batches for row in zip(*(batch[c] for c in ("shard", "size", "block", "tally"))))
+        for shard, own in groupby(parcels, lambda row: row[0].as_py()):
+            blocks, passed_on = [], np.zeros(0, np.int64)
+            for _, size, block, tally in own:
+                blocks.append(_opened(length, size.as_py(), block.as_buffer(), rows))
+                passed_on = passed_on + tally.values.to_numpy() if len(passed_on) else tally.values.to_numpy()
+            joined = np.concatenate(blocks, axis=1)
+            del blocks
+            grams = list(joined[:length].view(np.uint64))
+            grams, numbers, keys = _summed(grams, joined[length:], _keys(grams, frequent, shards))
+            del joined
+            _write(folder, length, shard, keys, numbers)
+            n = numbers[COUNT]
+            tally = np.concatenate([[(n == k).sum() for k in (1, 2, 3, 4)], [(n > 0).sum(), n.sum()], passed_on]).astype(np.int64)
+            if length == 1:
+                yield _batch([(shard, 0, b"")], tally)
+            else:
+                grams, numbers = _shorter(grams, numbers)
+                yield _batch(_parcels(*_summed(grams, numbers, _keys(grams, frequent, shards)), shards), tally)
 
     return run
 
@@ -134,58 +191,63 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
     return [min(max(d, 0.01), k - 0.01) for k, d in enumerate(found, 1)]
 
 
-def train(texts: DataFrame) -> dict:
-    """Write the model of ``texts`` to the checkpoint folder; returns where it lies and its totals."""
-    folder = new_workspace(texts.sparkSession, "language-model")
-    pairs = texts.select("text").mapInArrow(_count, "pair long, before long, n int")
-    shard = F.shiftright("pair", shard_bits(SHARDS))
-    names = ["count", "contexts", "followed", "followers_1", "followers_2", "followers_3", "pairs_1", "pairs_2", "pairs_3", "pairs_4"]
-    added = stage(
-        pairs.repartition(SHARDS, shard).sortWithinPartitions("pair")
-        .mapInArrow(_store_pairs(folder), ", ".join(["word long", *(f"`{n}` long" for n in names)])))
-    words = stage(added.groupBy("word").agg(*(F.sum(n).alias(n) for n in names)))
-    seen = [F.count_if(F.col("contexts") == k).alias(f"words_{k}") for k in (1, 2, 3, 4)]
-    t = words.agg(
-        *(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names), *seen, F.count_if(F.col("count") > 0).alias("vocabulary")
-    ).first().asDict()
-    of_pairs = discounts(*(t[f"pairs_{k}"] for k in (1, 2, 3, 4)))
-    of_words = discounts(*(t[f"words_{k}"] for k in (1, 2, 3, 4)))
-    beyond = t["vocabulary"] - t["words_1"] - t["words_2"]
-    spare = sum(d * n for d, n in zip(of_words, (t["words_1"], t["words_2"], beyond))) / max(t["contexts"], 1)
-    unknown = (spare if t["contexts"] else 1.0) / (t["vocabulary"] + 1)
-
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values = [], []
-        for batch in batches:
-            c = {n: batch[n].to_numpy().astype(float) for n in batch.schema.names if n != "word"}
-            row = np.empty(batch.num_rows, _WORD)
-            taken = np.select([c["contexts"] >= 3, c["contexts"] == 2, c["contexts"] == 1], of_words[::-1], 0.0)
-            row["unigram"] = (c["contexts"] - taken) / max(t["contexts"], 1) + unknown
-            freed = sum(d * c[f"followers_{k}"] for k, d in enumerate(of_pairs, 1))
-            row["backoff"] = np.where(c["followed"] > 0, freed / np.maximum(c["followed"], 1), 1.0)
-            row["followers"], row["count"] = c["followed"], c["count"]
-            keys.append(batch["word"].to_numpy())
-            values.append(row)
-        if keys:
-            _write_shards(folder, "words", keys, values)
-        yield pa.RecordBatch.from_pydict({"done": pa.array([len(keys)], pa.int64())})
-
-    shard = F.shiftright("word", shard_bits(SHARDS))
-    stage(words.repartition(SHARDS, shard).sortWithinPartitions("word").mapInArrow(store, "done long"))
-    return {"folder": folder, "tokens": t["count"], "vocabulary": t["vocabulary"], "discounts": of_pairs, "unknown": unknown}
-
+def train(texts: DataFrame, order: int = ORDER, shard_tokens: int = SHARD_TOKENS) -> dict:
+    """Write the model of ``texts`` to the checkpoint folder; returns where it lies and its totals.
 
-def _values(folder: str, table: str, keys: np.ndarray, dtype) -> np.ndarray:
-    """Stored values for keys in any order; each distinct key is looked up once."""
-    distinct, place = np.unique(keys.view(np.int64), return_inverse=True)
-    return look_up(folder, table, SHARDS, distinct, np.dtype(dtype))[place]
-
-
-def _pair_counts(folder: str, pairs: np.ndarray) -> np.ndarray:
-    counts = _values(folder, "pairs", pairs, "u1").astype(float)
-    many = counts == MANY
-    counts[many] = _values(folder, "many", pairs[many], "i8")
-    return counts
+    ``order`` is the length of the longest n-grams, 2 or more. ``shard_tokens`` bounds the memory of a task.
+    """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
+    folder = new_workspace(texts.sparkSession, "language-model")
+    words = stage(texts.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("vocabulary")).first()
+    shards = 1 << max(size["tokens"] // shard_tokens, 7).bit_length()
+    # Fewer words than shards can be this frequent.
+    frequent = np.array([r["word"] for r in words.where(F.col("n") * shards > size["tokens"]).collect()], np.int64).view(np.uint64)
+    parcels = texts.select("text").mapInArrow(_count_longest(order, frequent, shards), PARCEL)
+    for length in range(order, 0, -1):
+        parcels = parcels.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard").mapInArrow(
+            _store(folder, length, length == order, frequent, shards), PARCEL)
+    sums = stage(parcels.select("tally")).agg(
+        *(F.coalesce(F.sum(F.get("tally", F.lit(i))), F.lit(0)) for i in range(TALLY * order))).first()
+    tallies = [sums[TALLY * k : TALLY * (k + 1)] for k in range(order)]  # of single words first
+    of_words = discounts(*tallies[0][:4])
+    once, twice, _, _, different, total = tallies[0]
+    spare = sum(d * n for d, n in zip(of_words, (once, twice, different - once - twice))) / total if total else 1.0
+    return {
+        "folder": folder, "order": order, "shards": shards, "frequent": frequent, "tokens": size["tokens"],
+        "vocabulary": size["vocabulary"], "discounts": [discounts(*t[:4]) for t in tallies], "total": total,
+        "unknown": spare / (size["vocabulary"] + 1)}
+
+
+def _numbers(model: dict, grams: list[np.ndarray]) -> np.ndarray:
+    """Stored numbers of n-grams in any order; each different one is looked up once."""
+    folder, length, shards = model["folder"], len(grams), model["shards"]
+    rows = 1 if length == model["order"] else NUMBERS
+    keys, place = np.unique(_keys(grams, model["frequent"], shards), return_inverse=True)
+    found = look_up(folder, f"{length}", shards, keys, np.dtype(("V", rows))).view(np.uint8).reshape(-1, rows).astype(np.int64)
+    many = found[:, COUNT] == MANY
+    large = look_up(folder, f"many-{length}", shards, keys[many], np.dtype(("V", 8 * rows)))
+    found[many] = large.view(np.int64).reshape(-1, rows)
+    return found.T[:, place]
+
+
+def _chances(model: dict, tokens: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of each token after those before it, and its occurrences in the training texts."""
+    chance = seen = context = None
+    for length in range(1, model["order"] + 1):
+        # The first tokens belong to no text, so it does not matter that these n-grams wrap around.
+        known = _numbers(model, [np.roll(tokens, k) for k in reversed(range(length))])
+        n = known[COUNT, at]
+        taken = np.select([n >= 3, n == 2, n == 1], model["discounts"][length - 1][::-1], 0.0)
+        if length == 1:
+            chance, seen = (n - taken) / max(model["total"], 1) + model["unknown"], known[SEEN, at]
+        else:
+            followed = context[FOLLOWED, at - 1]
+            freed = np.array(model["discounts"][length - 1]) @ context[FOLLOWERS, at - 1]
+            chance = np.where(followed > 0, (n - taken + freed * chance) / np.maximum(followed, 1), chance)
+        context = known
+    return chance, seen
 
 
 def score(docs: DataFrame, model: dict) -> DataFrame:
@@ -193,22 +255,17 @@ def score(docs: DataFrame, model: dict) -> DataFrame:
 
     ``base_score`` is that of an add-half unigram model.
     """
-    folder, total, vocabulary = model["folder"], model["tokens"], model["vocabulary"]
+    total, vocabulary = model["tokens"], model["vocabulary"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 4 << 20):
-                before, token, offsets = _tokens(part["text"])
-                word, context = _values(folder, "words", token, _WORD), _values(folder, "words", before, _WORD)
-                n = _pair_counts(folder, _pair(before, token))
-                unigram = np.where(word["count"] > 0, word["unigram"], model["unknown"])
-                taken = np.select([n >= 3, n == 2, n == 1], model["discounts"][::-1], 0.0)
-                known = context["followers"] > 0
-                chance = np.where(known, (n - taken) / np.maximum(context["followers"], 1) + context["backoff"] * unigram, unigram)
-                base = np.log10((word["count"] + 0.5) / (total + 0.5 * (vocabulary + 1)))
-                sums = [np.add.reduceat(x, offsets[:-1]) for x in (word["count"] > 0, base, np.log10(chance))]
+                tokens, at, offsets = _tokens(part["text"], model["order"] - 1)
+                chance, seen = _chances(model, tokens, at)
+                base = np.log10((seen + 0.5) / (total + 0.5 * (vocabulary + 1)))
+                sums = [np.add.reduceat(x, offsets[:-1]) for x in ((seen > 0).astype(np.int64), base, np.log10(chance))]
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": part["doc_id"], "n_tokens": np.diff(offsets), "n_known": sums[0].astype(np.int64),
+                    "doc_id": part["doc_id"], "n_tokens": np.diff(offsets), "n_known": sums[0],
                     "base_score": sums[1], "score": sums[2]})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
@@ -220,14 +277,14 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Train on the documents that are not held out, and score all of them.
 
     Tokens are words with A-Z as a-z, then a closing token; NULL and empty texts have that one only.
     Repeated rows count as often as they occur, and rows without ``doc_id`` are trained on. An
     empty table gives an empty result. Other columns are ignored.
     """
-    model = train(docs.where(~is_held_out()))
+    model = train(docs.where(~is_held_out()), order)
     return score(docs, model).withColumns({"held_out": is_held_out(), "train_tokens": F.lit(model["tokens"]).cast("long")})
 
 

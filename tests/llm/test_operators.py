@@ -84,31 +84,42 @@ def test_language_model(spark, docs):
     assert language_model.score_documents(docs.where("false")).count() == 0
 
 
-def test_language_model_against_brute_force(spark):
-    texts = [" ".join(prose(i, 40)[: 5 + i]) for i in range(30)] + ["", "ka ka ka", "lo mi " * 300]
-    pairs = Counter(p for t in texts for w in [["<end>", *t.split(), "<end>"]] for p in zip(w, w[1:]))
-    contexts = Counter(w for _, w in pairs)
-    of_pairs = language_model.discounts(*(sum(n == k for n in pairs.values()) for k in (1, 2, 3, 4)))
-    of_words = language_model.discounts(*(sum(n == k for n in contexts.values()) for k in (1, 2, 3, 4)))
-    freed = sum(of_words[min(n, 3) - 1] for n in contexts.values()) / len(pairs)
-
-    def chance(before, word):
-        n = contexts[word]
-        alone = (n - of_words[min(n, 3) - 1] if n else 0) / len(pairs) + freed / (len(contexts) + 1)
-        after = {w: c for (v, w), c in pairs.items() if v == before}
+@pytest.mark.parametrize("order, shard_tokens", [(2, 1 << 22), (3, 200), (4, 1 << 22)])
+def test_language_model_against_brute_force(spark, order, shard_tokens):
+    texts = [" ".join(prose(i, 40)[: 5 + i]) for i in range(30)] + ["", "ka ka ka", "lo mi " * 300, *[" ".join(prose(3, 20))] * 2]
+    start = ("<end>",) * (order - 1)
+    counts = {order: Counter(g for t in texts for w in [(*start, *t.split(), "<end>")] for g in zip(*(w[k:] for k in range(order))))}
+    for length in range(order - 1, 0, -1):
+        counts[length] = Counter()
+        for gram, n in counts[length + 1].items():
+            counts[length][gram[1:]] += n if length > 1 and gram[1] == "<end>" else 1
+    taken = {k: language_model.discounts(*(sum(n == m for n in c.values()) for m in (1, 2, 3, 4))) for k, c in counts.items()}
+
+    def chance(gram):
+        """Of the last word, after the others."""
+        k = len(gram)
+        after = {g[-1]: n for g, n in counts[k].items() if g[:-1] == gram[:-1]}
+        lower = chance(gram[1:]) if k > 1 else 1 / (len(after) + 1)
         if not after:
-            return alone
-        c, total = after.get(word, 0), sum(after.values())
-        back = sum(of_pairs[min(x, 3) - 1] for x in after.values()) / total
-        return (c - of_pairs[min(c, 3) - 1] if c else 0) / total + back * alone
-
-    assert all(abs(sum(chance(v, w) for w in [*contexts, "new"]) - 1) < 1e-9 for v in ("<end>", "ka", texts[3].split()[0]))
-    model = language_model.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    probes = [*texts[:10], "new " + texts[5], "new new"]
+            return lower
+        n = after.get(gram[-1], 0)
+        freed = sum(taken[k][min(x, 3) - 1] for x in after.values())
+        return (n - (taken[k][min(n, 3) - 1] if n else 0) + freed * lower) / sum(after.values())
+
+    vocabulary = [w for w, in counts[1]]
+    for context in (start, ("ka",) * (order - 1), tuple(texts[3].split()[: order - 1])):
+        assert sum(chance((*context, w)) for w in [*vocabulary, "new"]) == pytest.approx(1)
+    model = language_model.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), order, shard_tokens)
+    probes = [*texts[:10], "new " + texts[5], "new new", "lo mi lo mi lo", ""]
     scored = by_id(language_model.score(spark.createDataFrame(list(enumerate(probes)), "doc_id long, text string"), model))
+    seen = Counter(w for t in texts for w in [*t.split(), "<end>"])
     for i, text in enumerate(probes):
-        words = ["<end>", *text.split(), "<end>"]
-        assert scored[i].score == pytest.approx(sum(np.log10(chance(*p)) for p in zip(words, words[1:])))
+        words = [*start, *text.split(), "<end>"]
+        grams = list(zip(*(words[k:] for k in range(order))))
+        assert scored[i].score == pytest.approx(sum(np.log10(chance(g)) for g in grams))
+        base = [(seen[g[-1]] + 0.5) / (seen.total() + 0.5 * (len(seen) + 1)) for g in grams]
+        assert scored[i].base_score == pytest.approx(sum(np.log10(base)))
+        assert (scored[i].n_tokens, scored[i].n_known) == (len(grams), sum(g[-1] in seen for g in grams))
 
 
 def test_embeddings_against_brute_force(spark):
