@@ -3,9 +3,9 @@
 * ``stream_latest_snapshots`` keeps, per (entity, id), the newest successful snapshot
   as streaming aggregation state; every micro-batch appends the keys it changed to
   a change log, and the current table is the last change of each key.
-* ``stream_match_details`` upserts each micro-batch's match documents into a
-  versioned ``match_details`` table; a stored row is replaced only by a document
-  with a later stamp, so late-landing old responses change nothing.
+* ``stream_match_details`` keeps ``match_details`` the same way: a micro-batch adds the
+  rows it changed, and from time to time all rows are written together. A stored row is
+  replaced only by a document with a later stamp, so late-landing old responses change nothing.
 
 Both keep progress and state in a checkpoint folder, write each micro-batch to a
 folder named by its batch id (a replayed batch overwrites its own output), and can
@@ -21,11 +21,9 @@ from pyspark.sql import functions as F
 from matchlake.config import new_workspace, read_input, stage
 from matchlake.operators.records import parses_as
 from matchlake.operators.snapshots import latest_per_entity, with_name_ids
-from matchlake.operators.tables import assign_surrogate_keys, upsert
+from matchlake.operators.tables import assign_surrogate_keys, max_key
 from matchlake.plans.silver import match_detail_batch
 from matchlake.schemas import MATCH_DETAIL_SCHEMA, PER_ID_ENTITIES, SNAPSHOT_SCHEMA
-from matchlake.sources.tables import read_table
-
 
 
 def _epoch():
@@ -107,13 +105,15 @@ def run_stream(query) -> None:
 # --- match details --------------------------------------------------------------------
 
 STAMP_COLUMNS = ["_fetched_at", "_path"]
+# After this many micro-batches all rows are written together, so readers open few small files.
+COMPACT_AFTER = 50
 
 
 def version_path(out: str, batch_id: int) -> str:
     return f"{out}/v{batch_id:012d}"
 
 
-def previous_version(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
+def newest_version(spark: SparkSession, out: str, batch_id: int) -> int | None:
     """The newest committed version written by a batch before ``batch_id``, if any.
 
     Versions are committed by a marker row written after the version itself, so a
@@ -121,11 +121,13 @@ def previous_version(spark: SparkSession, out: str, batch_id: int) -> DataFrame
     """
     if not table_exists(spark, f"{out}/_versions"):
         return None
-    row = (spark.read.parquet(f"{out}/_versions").where(F.col("b") < batch_id)
-           .agg(F.max("b").alias("b")).first())
-    if row is None or row["b"] is None:
-        return None
-    return spark.read.parquet(version_path(out, row["b"]))
+    return spark.read.parquet(f"{out}/_versions").where(F.col("b") < batch_id).agg(F.max("b")).first()[0]
+
+
+def previous_version(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
+    """The rows of the newest committed version before ``batch_id``, if any."""
+    version = newest_version(spark, out, batch_id)
+    return None if version is None else spark.read.parquet(version_path(out, version))
 
 
 def commit_version(spark: SparkSession, out: str, batch_id: int) -> None:
@@ -133,30 +135,57 @@ def commit_version(spark: SparkSession, out: str, batch_id: int) -> None:
         f"{out}/_versions/batch={batch_id}")
 
 
-def merge_documents(stored: DataFrame, docs: DataFrame, run_ts) -> DataFrame:
-    """Upsert newest documents; a stored row is replaced only by a later stamp (ties to
-    the smaller path). Stored rows keep their key and ``created``; new rows get fresh keys."""
-    names = [f.name for f in MATCH_DETAIL_SCHEMA.fields]
-    batch = (match_detail_batch(docs, run_ts, keep=("fetched_at", "path"))
-             .withColumnRenamed("fetched_at", "_fetched_at").withColumnRenamed("path", "_path"))
-    s = stored.select("match_id", "_fetched_at", "_path")
-    newer = (batch.join(s.select("match_id", F.col("_fetched_at").alias("_s_ts"), F.col("_path").alias("_s_path")),
-                        "match_id", "left")
-             .where(F.col("_s_ts").isNull() | (F.col("_fetched_at") > F.col("_s_ts"))
-                    | ((F.col("_fetched_at") == F.col("_s_ts")) & (F.col("_path") < F.col("_s_path")))))
-    data = [c for c in names if c not in ("match_details_sk", "created")]
-    merged = upsert(stored, newer.select(*[c for c in data + STAMP_COLUMNS]), ["match_id"],
-                    update_cols=[c for c in data if c != "match_id"] + STAMP_COLUMNS,
-                    insert_defaults={"created": F.lit(run_ts).cast("timestamp_ntz")})
-    return assign_surrogate_keys(stage(merged), "match_details_sk", ["match_id"])
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """One row per match: that of the latest document, ties to the smaller path."""
+    order = Window.partitionBy("match_id").orderBy(F.col("_fetched_at").desc(), F.col("_path").asc())
+    return rows.withColumn("_rank", F.row_number().over(order)).where("_rank = 1").drop("_rank")
+
+
+def written_rows(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
+    """Rows written by batches before ``batch_id``: the newest version and all changes since.
+
+    A match has a row for each change; ``newest_rows`` picks the valid one.
+    """
+    version = newest_version(spark, out, batch_id)
+    if version is None:
+        rows = spark.createDataFrame([], MATCH_DETAIL_SCHEMA).withColumns(
+            {"_fetched_at": F.lit(None).cast("timestamp_ntz"), "_path": F.lit(None).cast("string")})
+    else:
+        rows = spark.read.parquet(version_path(out, version))
+    if table_exists(spark, f"{out}/changes"):
+        since = (F.col("batch") > F.lit(-1 if version is None else version)) & (F.col("batch") < F.lit(batch_id))
+        rows = rows.unionByName(spark.read.parquet(f"{out}/changes").where(since).drop("batch"))
+    return rows
+
+
+def changed_documents(written: DataFrame, docs: DataFrame, run_ts) -> DataFrame:
+    """Rows for documents that are new or later than the stored one of their match.
+
+    Of the stored rows, only ids, keys and stamps are read. Known matches keep their key and
+    ``created``; new ones get fresh keys.
+    """
+    batch = newest_rows(match_detail_batch(docs, run_ts, keep=("fetched_at", "path"))
+                        .withColumnsRenamed({"fetched_at": "_fetched_at", "path": "_path"}))
+    stored = newest_rows(written.select("match_id", "match_details_sk", "created", *STAMP_COLUMNS)).select(
+        "match_id", "match_details_sk", F.col("created").alias("_created"),
+        F.col("_fetched_at").alias("_stored_at"), F.col("_path").alias("_stored_path"))
+    later = (F.col("_fetched_at") > F.col("_stored_at")) | (
+        (F.col("_fetched_at") == F.col("_stored_at")) & (F.col("_path") < F.col("_stored_path")))
+    changed = (batch.drop("match_details_sk").join(stored, "match_id", "left").where(F.col("_stored_at").isNull() | later)
+               .withColumn("created", F.coalesce("_created", F.lit(run_ts).cast("timestamp_ntz"))))
+    return assign_surrogate_keys(
+        stage(changed.select(*MATCH_DETAIL_SCHEMA.fieldNames(), *STAMP_COLUMNS)), "match_details_sk", ["match_id"],
+        base=max_key(written, "match_details_sk"))
 
 
 def stream_match_details(spark: SparkSession, source: str, registry: DataFrame, out: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True,
-                         source_name: str = "matchfeed", file_glob: str | None = None):
+                         source_name: str = "matchfeed", file_glob: str | None = None,
+                         compact_after: int = COMPACT_AFTER):
     """Start the match-details stream; returns the ``StreamingQuery``.
 
-    The registry is a static lookup of active match ids (a stream-static semi join).
+    The registry is a static lookup of active match ids (a stream-static semi join). A micro-batch
+    writes the rows it changes; every ``compact_after`` batches, one also writes the whole table.
     """
     active = (registry.where((F.col("object") == "match") & (F.col("source") == source_name)
                              & (F.col("is_active") == F.lit(True)))
@@ -164,20 +193,16 @@ def stream_match_details(spark: SparkSession, source: str, registry: DataFrame,
     docs = (read_bronze_stream(spark, source, max_files_per_trigger, file_glob)
             .where((F.col("status") == 200) & (F.col("entity") == "matches"))
             .transform(with_name_ids).join(active, "entity_id", "left_semi"))
-    empty = spark.createDataFrame([], MATCH_DETAIL_SCHEMA)
-    for c in STAMP_COLUMNS:
-        empty = empty.withColumn(c, F.lit(None).cast("timestamp_ntz" if c == "_fetched_at" else "string"))
-
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         sess = batch.sparkSession
         newest = latest_per_entity(batch.where(parses_as(F.col("body"), "{"))
                                    .select("entity", "entity_id", "path", "fetched_at", "landed_at", "body"))
         run_ts = batch.agg(F.max("landed_at")).first()[0]
-        stored = previous_version(sess, out, batch_id)
-        stored = empty if stored is None else stored
-        nxt = merge_documents(stored, newest, run_ts)
-        nxt.write.mode("overwrite").parquet(version_path(out, batch_id))
-        commit_version(sess, out, batch_id)
+        changed = changed_documents(written_rows(sess, out, batch_id), newest, run_ts)
+        changed.write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}")
+        if (batch_id + 1) % compact_after == 0:
+            newest_rows(written_rows(sess, out, batch_id + 1)).write.mode("overwrite").parquet(version_path(out, batch_id))
+            commit_version(sess, out, batch_id)
 
     writer = (docs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -185,11 +210,8 @@ def stream_match_details(spark: SparkSession, source: str, registry: DataFrame,
 
 
 def current_match_details(spark: SparkSession, out: str) -> DataFrame:
-    """The newest version of the streamed ``match_details`` table."""
-    latest = previous_version(spark, out, 2**62)
-    if latest is None:
-        return read_table(spark, f"{out}/none", MATCH_DETAIL_SCHEMA)
-    return latest.select(*MATCH_DETAIL_SCHEMA.fieldNames())
+    """The streamed ``match_details`` table as it stands."""
+    return newest_rows(written_rows(spark, out, 2**62)).select(*MATCH_DETAIL_SCHEMA.fieldNames())
 
 
 def bronze_files(root: str) -> str:

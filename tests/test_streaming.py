@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -48,7 +49,8 @@ def test_latest_stream_resumes_from_checkpoint(spark, sf0001):
     assert rows_of(current_latest(spark, f"{work}/out")) == want
 
 
-def test_match_details_stream_equals_batch_load(spark, sf0001):
+@pytest.mark.parametrize("compact_after", [2, 50])
+def test_match_details_stream_equals_batch_load(spark, sf0001, compact_after):
     work = tempfile.mkdtemp(prefix="stream-")
     split_by_arrival(spark, sf0001, f"{work}/staging", 3)
     for b in range(1, 4):
@@ -56,7 +58,7 @@ def test_match_details_stream_equals_batch_load(spark, sf0001):
     registry = spark.read.parquet(f"{sf0001}/registry.parquet")
     snaps = spark.read.parquet(f"{sf0001}/snapshots.parquet")
     run_stream(stream_match_details(spark, f"{work}/src", registry, f"{work}/out", f"{work}/ckpt",
-                                    max_files_per_trigger=1))
+                                    max_files_per_trigger=1, compact_after=compact_after))
     streamed = current_match_details(spark, f"{work}/out")
     batch = load_match_details(snaps, spark.createDataFrame([], MATCH_DETAIL_SCHEMA), registry, run_stamp_of(snaps),
                                f"{work}/batch").table
@@ -64,3 +66,6 @@ def test_match_details_stream_equals_batch_load(spark, sf0001):
     assert rows_of(streamed.select(*cols)) == rows_of(batch.select(*cols))
     keys = [r.match_details_sk for r in streamed.collect()]
     assert len(set(keys)) == len(keys) and min(keys) >= 1
+    written = spark.read.parquet(f"{work}/out/changes").groupBy("match_id").agg(
+        F.count("*").alias("n"), F.count_distinct("_fetched_at", "_path").alias("documents"), F.count_distinct("match_details_sk").alias("keys"))
+    assert written.where("n > documents or keys > 1").isEmpty()  # a batch writes what it changes, under the key given once
