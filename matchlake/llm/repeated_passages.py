@@ -1,19 +1,25 @@
 """Remove passages that an earlier document already has, with Aho-Corasick automata.
 
 A window is 13 consecutive words. A word goes if some window over it also starts in a document with a
-smaller id. Three steps find these windows without shuffling every window of the corpus:
+smaller id.
 
 1. Every window is represented by the smallest hash among its word 5-grams, its anchor. Equal windows
    have equal anchors, and neighbouring windows mostly share one. Anchors of one document only are
-   dropped.
-2. Windows with a remaining anchor are grouped by their hash, which confirms those that recur.
-3. Each shard of documents compiles its confirmed passages into one automaton and streams its
-   texts through it to locate every occurrence.
+   dropped; what the others cover is cut out of the texts as passages.
+2. Equal passages are merged and dealt to shards by their anchor, so all copies of a window meet. A
+   shard confirms the windows that several documents have and compiles them into one automaton, whose
+   letters are words.
+3. The passages of all documents stream through the automaton of their shard. Its matches, and the
+   smallest document each of them names, are the words to remove.
+
+An anchor that very many windows share would overfill a shard. Its windows are dealt one by one, by
+their own hash.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -27,7 +33,10 @@ from matchlake.llm.words import Words, slices, split_words
 
 WINDOW = 13
 ANCHOR = 5
+CROWDED = 30_000  # windows that may share an anchor before they are dealt one by one
+SHARD_BYTES = 1 << 21  # passages behind one automaton; its nodes take some 50 times as much memory
 _U = np.uint64
+_SURROGATES = 0xD800, 0x800  # first code point that no text may hold, and how many there are
 
 
 def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,109 +58,169 @@ def _text_of(words: Words, at: np.ndarray) -> np.ndarray:
     return np.searchsorted(words.offsets, at, "right") - 1
 
 
-def _distinct_rows(doc_ids: np.ndarray, hashes: np.ndarray, name: str) -> pa.RecordBatch:
-    """Each hash once per document."""
-    order = np.lexsort((doc_ids, hashes))
-    doc_ids, hashes = doc_ids[order], hashes[order]
-    new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (doc_ids[1:] != doc_ids[:-1])
-    return pa.RecordBatch.from_pydict({name: hashes[new].view(np.int64), "doc_id": doc_ids[new]})
+def _starts_of_runs(*changes: np.ndarray) -> np.ndarray:
+    """First positions of runs; each array tells for every position but the first whether a run starts there."""
+    return np.flatnonzero(np.concatenate([[True], np.logical_or.reduce(changes)]))
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Anchors of each document, with the number of its windows that have them."""
     for batch in batches:
         for part in slices(batch, "text"):
             words = split_words(part["text"], fold_case=False)
             _, anchors, at = _windows(words)
-            yield _distinct_rows(part["doc_id"].to_numpy()[_text_of(words, at)], anchors, "anchor")
+            if not len(at):
+                continue
+            doc_ids = part["doc_id"].to_numpy()[_text_of(words, at)]
+            order = np.lexsort((doc_ids, anchors))
+            doc_ids, anchors = doc_ids[order], anchors[order]
+            runs = _starts_of_runs(anchors[1:] != anchors[:-1], doc_ids[1:] != doc_ids[:-1])
+            yield pa.RecordBatch.from_pydict({
+                "anchor": anchors[runs].view(np.int64), "doc_id": doc_ids[runs],
+                "windows": np.diff(runs, append=len(order))})
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows whose anchor is among the document's recurring ones."""
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches of text whose windows share one recurring anchor."""
     for batch in batches:
         for part in slices(batch, "text"):
             words = split_words(part["text"], fold_case=False)
             hashes, anchors, at = _windows(words)
-            # A window recurs only if its own document's list has the anchor; lists of a slice are pooled.
-            recurring = np.unique(part["anchors"].flatten().to_numpy()).view(_U)
-            recurs = np.isin(anchors, recurring)
-            yield _distinct_rows(part["doc_id"].to_numpy()[_text_of(words, at[recurs])], hashes[recurs], "window")
+            recurs = np.isin(anchors, np.unique(part["anchors"].flatten().to_numpy()).view(_U))
+            hashes, anchors, at = hashes[recurs], anchors[recurs], at[recurs]
+            if not len(at):
+                continue
+            alone = np.isin(anchors, np.unique(part["crowded"].flatten().to_numpy()).view(_U))
+            keys = np.where(alone, hashes, anchors)
+            runs = _starts_of_runs(keys[1:] != keys[:-1], np.diff(at) != 1, alone[1:])
+            begins, lasts = at[runs], at[np.append(runs[1:], len(at)) - 1] + WINDOW - 1
+            first_bytes, end_bytes = words.starts[begins], words.ends[lasts]
+            text, data = _text_of(words, begins), words.data.tobytes()
+            yield pa.RecordBatch.from_pydict({
+                "key": keys[runs].view(np.int64),
+                "passage_id": words.between(first_bytes, end_bytes).view(np.int64),
+                "passage": pa.array([data[a:b] for a, b in zip(first_bytes.tolist(), end_bytes.tolist())], pa.binary()),
+                "doc_id": part["doc_id"].to_numpy()[text],
+                "text_id": part["text_id"].to_numpy()[text],
+                "at": begins - words.offsets[text],
+            })
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut rows sorted by key into parts of about ``SHARD_BYTES`` that hold every key whole."""
+    held = None
+    for batch in batches:
+        held = pa.concat_batches([held, batch]) if held else batch
+        if held.nbytes > SHARD_BYTES:
+            keys = held["key"].to_numpy()
+            last_key = int(np.searchsorted(keys, keys[-1]))
+            if last_key:
+                yield held.slice(0, last_key)
+                held = held.slice(last_key)
+    if held:
+        yield held
+
+
+def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where each passage repeats a smaller document: runs of words, and that document."""
+    for shard in _shards(batches):
+        words = split_words(shard["passage"].cast(pa.string()), fold_case=False)
+        first_ids, last_ids = shard["first_id"].to_numpy(), shard["last_id"].to_numpy()
+
+        # Windows that several documents have, and the smallest of these.
+        hashes, at = words.ngrams(WINDOW)
+        order = np.argsort(hashes)
+        runs = _starts_of_runs(np.diff(hashes[order]) != 0)
+        holders = _text_of(words, at[order])
+        smallest = np.minimum.reduceat(first_ids[holders], runs)
+        confirmed = smallest < np.maximum.reduceat(last_ids[holders], runs)
+        if not confirmed.any():
+            continue
+        smallest, samples = smallest[confirmed], at[order[runs[confirmed]]]
+
+        # One letter a word, and the letter 0 after each passage.
+        letters = np.unique(words.hashes, return_inverse=True)[1] + 1
+        letters[letters >= _SURROGATES[0]] += _SURROGATES[1]
+        spots = np.arange(len(letters)) + _text_of(words, np.arange(len(letters)))
+        stream = np.zeros(len(letters) + shard.num_rows, np.uint32)
+        stream[spots] = letters
+        stream = stream.tobytes().decode("utf-32-le")
+
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for number, spot in enumerate(spots[samples].tolist()):
+            automaton.add_word(stream[spot : spot + WINDOW], number)
+        automaton.make_automaton()
+        found = np.fromiter(chain.from_iterable(automaton.iter(stream)), np.int64).reshape(-1, 2)
+
+        begins, sources = found[:, 0] - WINDOW + 1, smallest[found[:, 1]]
+        passage_starts = words.offsets[:-1] + np.arange(shard.num_rows)
+        passages = np.searchsorted(passage_starts, begins, "right") - 1
+        repeats = sources < last_ids[passages]
+        begins, sources, passages = begins[repeats], sources[repeats], passages[repeats]
+        if not len(begins):
+            continue
+        runs = _starts_of_runs(np.diff(begins) != 1, np.diff(sources) != 0)
+        ends = begins[np.append(runs[1:], len(begins)) - 1] + WINDOW
+        begins, sources, passages = begins[runs], sources[runs], passages[runs]
+        yield pa.RecordBatch.from_pydict({
+            "key": shard["key"].take(pa.array(passages)), "passage_id": shard["passage_id"].take(pa.array(passages)),
+            "begin": begins - passage_starts[passages], "end": ends - passage_starts[passages], "source_id": sources})
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text", 1 << 20):
-            words = split_words(part["text"], fold_case=False)
-            hashes, at = words.ngrams(WINDOW)
-            windows = np.searchsorted(at, words.offsets)
-            texts = [(t or "").encode().split() for t in part["text"].cast(pa.string()).to_pylist()]
-            doc_ids, confirmed = part["doc_id"].to_pylist(), part["windows"]
-            automaton, sources = ahocorasick.Automaton(), []
-            for i, doc_id in enumerate(doc_ids):
-                if not confirmed[i].is_valid:
-                    continue
-                recurs = np.isin(hashes[windows[i] : windows[i + 1]], confirmed[i].values.to_numpy().view(_U))
-                edges = np.flatnonzero(np.diff(np.concatenate([[0], recurs, [0]])))
-                for begin, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
-                    passage = _as_haystack(texts[i][begin : end + WINDOW - 1])
-                    # Passages of a document hold for it and for all later ones.
-                    known = automaton.get(passage, None)
-                    automaton.add_word(passage, (min(doc_id, known[0]) if known else doc_id, end - begin + WINDOW - 1))
-                sources.append(i)
-            kept = [np.ones(len(t), bool) for t in texts]
-            if len(automaton):
-                automaton.make_automaton()
-                for i in sources:
-                    haystack = _as_haystack(texts[i])
-                    ends = np.cumsum([len(w.decode()) + 1 for w in texts[i]])
-                    for last, (first_id, length) in automaton.iter(haystack):
-                        if first_id <= doc_ids[i]:
-                            end = int(np.searchsorted(ends, last)) + 1
-                            kept[i][end - length : end] = False
-            rest = [b" ".join([w for w, k in zip(t, keep) if k]) if not keep.all() else b" ".join(t) for t, keep in zip(texts, kept)]
+            n_words, n_removed, kept_texts = [], [], []
+            for text, begins, ends in zip(part["text"].cast(pa.string()).to_pylist(), part["begins"], part["ends"]):
+                words = (text or "").encode().split()
+                n_words.append(len(words))
+                if begins.is_valid:
+                    depth = np.zeros(len(words) + 1, np.int64)
+                    np.add.at(depth, begins.values.to_numpy(), 1)
+                    np.add.at(depth, ends.values.to_numpy(), -1)
+                    words = [words[i] for i in np.flatnonzero(np.cumsum(depth[:-1]) == 0).tolist()]
+                n_removed.append(n_words[-1] - len(words))
+                kept_texts.append(b" ".join(words).decode())
             yield pa.RecordBatch.from_pydict({
-                "doc_id": part["doc_id"],
-                "n_words": pa.array([len(t) for t in texts], pa.int64()),
-                "n_removed": pa.array([int((~k).sum()) for k in kept], pa.int64()),
-                "kept_text": pa.array([r.decode() for r in rest], pa.string()),
-            })
-
+                "doc_id": part["doc_id"], "n_words": pa.array(n_words, pa.int64()),
+                "n_removed": pa.array(n_removed, pa.int64()), "kept_text": pa.array(kept_texts, pa.string())})
 
-def _as_haystack(words: list[bytes]) -> str:
-    """Words between single spaces, so that a passage matches whole words only."""
-    return f" {b' '.join(words).decode()} "
 
-
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_text`` for every row of ``docs`` (``doc_id, text``).
 
     ``kept_text`` joins the words that stay by one space. Windows are judged on the given texts, not on
-    what is left of them, so the smallest document keeps each passage.
+    what is left of them, so the smallest document keeps each passage. ``crowded`` bounds the work of one
+    shard and does not change the result.
 
     NULL and empty texts have no words. Rows that repeat a ``doc_id`` do not remove words from each
     other. Rows without ``doc_id`` neither lose words nor cause others to. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_id"))
     named = texts.where("doc_id is not null")
-    anchors = named.mapInArrow(_anchors, "anchor long, doc_id long")
-    recurring = stage(_in_several(anchors, "anchor").select("anchor"))
+    anchors = named.select("doc_id", "text").mapInArrow(_anchors, "anchor long, doc_id long, windows long")
+    recurring = stage(
+        anchors.groupBy("anchor")
+        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.sum("windows").alias("windows"))
+        .where("first_id < last_id").select("anchor", (F.col("windows") > crowded).alias("is_crowded")))
     per_doc = stage(
-        anchors.join(recurring, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
-    windows = stage(named.join(per_doc, "doc_id").mapInArrow(_candidates, "window long, doc_id long"))
-    first = _in_several(windows, "window")
+        anchors.join(recurring, "anchor").groupBy("doc_id")
+        .agg(F.collect_set("anchor").alias("anchors"), F.collect_set(F.expr("if(is_crowded, anchor, null)")).alias("crowded")))
+    passages = stage(named.join(per_doc, "doc_id").mapInArrow(
+        _passages, "key long, passage_id long, passage binary, doc_id long, text_id long, at long"))
+    located = stage(
+        passages.groupBy("key", "passage_id", "passage")
+        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+        .repartition("key").sortWithinPartitions("key")
+        .mapInArrow(_locate, "key long, passage_id long, begin long, end long, source_id long"))
     repeats = stage(
-        windows.join(first, "window").where("doc_id > first_id")
-        .groupBy("doc_id").agg(F.collect_set("window").alias("windows")))
-    return texts.join(repeats, "doc_id", "left").mapInArrow(
+        passages.drop("passage").join(located, ["key", "passage_id"]).where("source_id < doc_id")
+        .groupBy("doc_id", "text_id")
+        .agg(F.collect_list(F.expr("at + begin")).alias("begins"), F.collect_list(F.expr("at + end")).alias("ends")))
+    return texts.join(repeats, ["doc_id", "text_id"], "left").mapInArrow(
         _remove, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
-def _in_several(rows: DataFrame, column: str) -> DataFrame:
-    """Values of ``column`` that occur in more than one document, with the smallest of these."""
-    span = rows.groupBy(column).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    return span.where("first_id < last_id").select(column, "first_id")
-
-
 def run_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the whole ``documents`` table keeps, as a digest of each text."""
     kept = remove_repeated_passages(read_input(spark, sf_dir, "documents"))

@@ -96,7 +96,8 @@ def texts_with_copies(seed: int, n: int) -> dict[int, list[str]]:
     return texts
 
 
-def test_repeated_passages_against_brute_force(spark):
+@pytest.mark.parametrize("crowded", [3, 30_000])
+def test_repeated_passages_against_brute_force(spark, crowded):
     texts = texts_with_copies(4, 150)
     first: dict[tuple, int] = {}
     for i, words in texts.items():
@@ -104,7 +105,7 @@ def test_repeated_passages_against_brute_force(spark):
             first.setdefault(tuple(words[at : at + 13]), i)
     table = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")
     removed = 0
-    for r in repeated_passages.remove_repeated_passages(table).collect():
+    for r in repeated_passages.remove_repeated_passages(table, crowded).collect():
         words = texts[r.doc_id]
         gone = {k for at in range(len(words) - 12) if first[tuple(words[at : at + 13])] < r.doc_id for k in range(at, at + 13)}
         assert r.kept_text == " ".join(w for k, w in enumerate(words) if k not in gone) and r.n_removed == len(gone)
@@ -112,6 +113,16 @@ def test_repeated_passages_against_brute_force(spark):
     assert removed > 500
 
 
+def test_repeated_passages_of_rows_with_one_id(spark):
+    shared, own = ([f"{w}{i}" for i in range(20)] for w in ("shared", "own"))
+    rows = [(1, " ".join(shared)), (2, " ".join(own)), (2, "\t ".join([*own, *shared])), (2, "  ".join([*shared, "end"])),
+            (3, " ".join(["same"] * 40)), (4, "same\n" * 30)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(tuple(r) for r in repeated_passages.remove_repeated_passages(table).collect())
+    assert got == [(1, 20, 0, " ".join(shared)), (2, 20, 0, " ".join(own)), (2, 21, 20, "end"), (2, 40, 20, " ".join(own)),
+                   (3, 40, 0, " ".join(["same"] * 40)), (4, 30, 30, "")]
+
+
 def test_near_documents_against_brute_force(spark):
     texts = texts_with_copies(5, 200)
     shingles = {i: {tuple(w[k : k + 3]) for k in range(max(len(w) - 2, 1))} if w else set() for i, w in texts.items()}
