@@ -7,8 +7,8 @@ smaller id.
    have equal anchors, and neighbouring windows mostly share one. Anchors of one document only are
    dropped; what the others cover is cut out of the texts as passages.
 2. Equal passages are merged and dealt to shards by their anchor, so all copies of a window meet. A
-   shard confirms the windows that several documents have and compiles them into one automaton, whose
-   letters are words.
+   shard confirms the windows that several documents have, joins those that always occur together to
+   phrases, and compiles these into one automaton over words.
 3. The passages of all documents stream through the automaton of their shard. Its matches, and the
    smallest document each of them names, are the words to remove.
 
@@ -34,9 +34,8 @@ from matchlake.llm.words import Words, slices, split_words
 WINDOW = 13
 ANCHOR = 5
 CROWDED = 30_000  # windows that may share an anchor before they are dealt one by one
-SHARD_BYTES = 1 << 21  # passages behind one automaton; its nodes take some 50 times as much memory
+SHARD_BYTES = 1 << 18  # passages behind one automaton; its nodes take some 50 times as much memory
 _U = np.uint64
-_SURROGATES = 0xD800, 0x800  # first code point that no text may hold, and how many there are
 
 
 def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,46 +120,73 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held
 
 
+def _phrases(window: np.ndarray, at: np.ndarray, order: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join windows that always occur together: one occurrence of each phrase, and its number of windows.
+
+    ``window`` numbers the windows that start at the words ``at``; ``order`` sorts them by number, and
+    ``groups`` are the first positions of each number in that order.
+    """
+    follows = np.flatnonzero(np.diff(at) == 1)
+    before, after = np.full(len(at), -1), np.full(len(at), -1)
+    before[follows + 1], after[follows] = window[follows], window[follows + 1]
+
+    def always(neighbour: np.ndarray) -> np.ndarray:
+        lowest, highest = (f.reduceat(neighbour[order], groups) for f in (np.minimum, np.maximum))
+        return np.where(lowest == highest, lowest, -1)
+
+    before, after = always(before), always(after)
+    inner = (before >= 0) & (after[before] >= 0)
+    starts = np.flatnonzero(~inner[window])
+    samples = np.unique(window[starts], return_index=True)[1]
+    return starts[samples], np.diff(starts, append=len(at))[samples]
+
+
 def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Where each passage repeats a smaller document: runs of words, and that document."""
     for shard in _shards(batches):
         words = split_words(shard["passage"].cast(pa.string()), fold_case=False)
         first_ids, last_ids = shard["first_id"].to_numpy(), shard["last_id"].to_numpy()
 
-        # Windows that several documents have, and the smallest of these.
+        # Phrases that several documents have, and the smallest of these.
         hashes, at = words.ngrams(WINDOW)
         order = np.argsort(hashes)
-        runs = _starts_of_runs(np.diff(hashes[order]) != 0)
-        holders = _text_of(words, at[order])
-        smallest = np.minimum.reduceat(first_ids[holders], runs)
-        confirmed = smallest < np.maximum.reduceat(last_ids[holders], runs)
+        groups = _starts_of_runs(np.diff(hashes[order]) != 0)
+        holders = _text_of(words, at)[order]
+        smallest = np.minimum.reduceat(first_ids[holders], groups)
+        confirmed = smallest < np.maximum.reduceat(last_ids[holders], groups)
         if not confirmed.any():
             continue
-        smallest, samples = smallest[confirmed], at[order[runs[confirmed]]]
-
-        # One letter a word, and the letter 0 after each passage.
-        letters = np.unique(words.hashes, return_inverse=True)[1] + 1
-        letters[letters >= _SURROGATES[0]] += _SURROGATES[1]
-        spots = np.arange(len(letters)) + _text_of(words, np.arange(len(letters)))
-        stream = np.zeros(len(letters) + shard.num_rows, np.uint32)
-        stream[spots] = letters
-        stream = stream.tobytes().decode("utf-32-le")
+        window = np.empty(len(at), np.int64)
+        window[order] = np.repeat(np.arange(len(groups)), np.diff(groups, append=len(at)))
+        samples, sizes = _phrases(window, at, order, groups)
+        known = confirmed[window[samples]]
+        samples, sizes = samples[known], sizes[known] + WINDOW - 1
+        smallest = smallest[window[samples]]
+
+        # Two letters a word, from an alphabet for each, so that no node has many children; zeros after each passage.
+        vocabulary, numbers = np.unique(words.hashes, return_inverse=True)
+        base = int(len(vocabulary) ** 0.5) + 1
+        spots = np.arange(len(numbers)) + np.repeat(np.arange(shard.num_rows), np.diff(words.offsets))
+        letters = np.zeros((len(numbers) + shard.num_rows, 2), np.uint32)
+        letters[spots, 0], letters[spots, 1] = 1 + numbers // base, 1 + base + numbers % base
+        stream = letters.tobytes().decode("utf-32-le")
 
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, spot in enumerate(spots[samples].tolist()):
-            automaton.add_word(stream[spot : spot + WINDOW], number)
+        for number, (spot, size) in enumerate(zip(spots[at[samples]].tolist(), sizes.tolist())):
+            automaton.add_word(stream[2 * spot : 2 * (spot + size)], number)
         automaton.make_automaton()
         found = np.fromiter(chain.from_iterable(automaton.iter(stream)), np.int64).reshape(-1, 2)
 
-        begins, sources = found[:, 0] - WINDOW + 1, smallest[found[:, 1]]
+        ends, sources = found[:, 0] // 2 + 1, smallest[found[:, 1]]
+        begins = ends - sizes[found[:, 1]]
         passage_starts = words.offsets[:-1] + np.arange(shard.num_rows)
         passages = np.searchsorted(passage_starts, begins, "right") - 1
         repeats = sources < last_ids[passages]
-        begins, sources, passages = begins[repeats], sources[repeats], passages[repeats]
-        if not len(begins):
+        if not repeats.any():
             continue
-        runs = _starts_of_runs(np.diff(begins) != 1, np.diff(sources) != 0)
-        ends = begins[np.append(runs[1:], len(begins)) - 1] + WINDOW
+        begins, ends, sources, passages = begins[repeats], ends[repeats], sources[repeats], passages[repeats]
+        runs = _starts_of_runs(begins[1:] > ends[:-1], np.diff(passages) != 0, np.diff(sources) != 0)
+        ends = ends[np.append(runs[1:], len(ends)) - 1]
         begins, sources, passages = begins[runs], sources[runs], passages[runs]
         yield pa.RecordBatch.from_pydict({
             "key": shard["key"].take(pa.array(passages)), "passage_id": shard["passage_id"].take(pa.array(passages)),
