@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.json import is_json
 from matchlake.operators.records import parses_as
-from matchlake.operators.snapshots import latest_per_entity
+from matchlake.operators.snapshots import keep_active_snapshots, latest_per_entity
 from matchlake.plans import analytics, history, quarantine, silver
 from matchlake.schemas import REGISTRY_SCHEMA, SNAPSHOT_SCHEMA
 from tests.conftest import assert_same_rows
@@ -82,3 +82,24 @@ def test_all_loads_run_on_usable_snapshots(spark, sf0001):
 
 def test_league_standings(spark, sf001):
     assert_same_rows(analytics.run_league_standings(spark, sf001), sf001, analytics.LEAGUE_STANDINGS_SQL)
+
+
+def test_active_documents_are_shuffled_once(spark):
+    files = silver.named_files(spark.createDataFrame([snapshot("matches", i, 1, "{}") for i in (1, 2)], SNAPSHOT_SCHEMA), "matches")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = keep_active_snapshots(latest_per_entity(files, ("entity_id",)), spark.range(2, 9), number="entity_id")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning(entity_id") == 2  # the documents and the ids
+        assert [r.entity_id for r in kept.collect()] == [2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_documents_are_chosen_once_for_all_loads(spark, sf0001, monkeypatch):
+    chosen = []
+    choose = silver.match_documents
+    monkeypatch.setattr(silver, "match_documents", lambda *a: chosen.append(1) or choose(*a))
+    report = {r.table_name: r.n_rows for r in quarantine.run_quarantine_then_load(spark, sf0001).collect()}
+    assert len(chosen) == 1 and report["match_details"] and report["match_players"]
