@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 import logging
 from collections.abc import Callable
 
@@ -31,8 +32,12 @@ REGISTERED = {
 def _loads(entity: str, bronze: DataFrame, tables: dict[str, DataFrame], registry: DataFrame, run_ts: _dt.datetime,
            out: str) -> dict[str, Callable[[], DataFrame]]:
     """The loads that read an entity, by table; the first one is the entity's own table."""
+    @functools.cache
+    def docs() -> DataFrame:  # chosen once for the six loads that read them
+        return silver.match_documents(bronze, registry)
+
     def child(field: str) -> Callable[[], DataFrame]:
-        return lambda: silver.load_match_child(bronze, None, registry, field, run_ts, out).table
+        return lambda: silver.load_match_child(bronze, None, registry, field, run_ts, out, docs=docs()).table
 
     steps = f"{out}/steps/{entity}"  # loads also write a registry of their own, which this run replaces
     return {
@@ -44,9 +49,10 @@ def _loads(entity: str, bronze: DataFrame, tables: dict[str, DataFrame], registr
         "players": {"people": lambda: silver.load_people(bronze, registry, run_ts, out, current=tables["people"]).table},
         "league-matches": {"league_matches": lambda: silver.load_league_matches(
             bronze, tables["league_matches"], registry, run_ts, steps).table},
-        "matches": {"match_details": lambda: silver.load_match_details(bronze, None, registry, run_ts, out).table,
+        "matches": {"match_details": lambda: silver.load_match_details(bronze, None, registry, run_ts, out, docs=docs()).table,
                     **{f"match_{f}": child(f) for f in ("chat", "objectives", "picks_bans", "draft_timings")},
-                    "match_players": lambda: silver.load_match_players(bronze, tables["match_players"], registry, run_ts, out).table},
+                    "match_players": lambda: silver.load_match_players(
+                        bronze, tables["match_players"], registry, run_ts, out, docs=docs()).table},
     }[entity]
 
 

@@ -160,7 +160,7 @@ def land_snapshots(responses: DataFrame, bronze_root: str, landed_at: _dt.dateti
         F.lit(ts).cast("timestamp_ntz").alias("landed_at"), F.col("status").cast("int").alias("status"),
         "body", F.lit(landing).alias("landing"),
     )
-    rows.write.mode("append").partitionBy("entity", "landing").parquet(bronze_root)
+    rows.write.option("compression", "zstd").mode("append").partitionBy("entity", "landing").parquet(bronze_root)
     spark = responses.sparkSession
     return read_bronze(spark, bronze_root).where(F.col("landing") == landing).drop("landing")
 

@@ -50,3 +50,17 @@ def test_split_bronze_reasons_and_good_rows(spark):
     assert sorted(r.path[4] for r in good.collect()) == ["1", "7"]
     assert {r.path[4]: r.reason for r in bad.collect()} == {
         "2": "status", "3": "empty", "4": "unparsable", "5": "root", "6": "empty"}
+
+
+def test_staged_and_landed_bodies_are_packed_with_zstd(spark, tmp_path):
+    import datetime as dt
+
+    from matchlake.config import stage
+    from matchlake.plans.ingest import land_snapshots
+
+    # A made-up response.
+    rows = [("matches", 1, "u", 200, "{}", dt.datetime(2024, 1, 1))]
+    responses = stage(spark.createDataFrame(rows, "entity string, entity_id bigint, url string, status int, body string, fetched_at timestamp_ntz"))
+    landed = land_snapshots(responses, str(tmp_path / "bronze"))
+    assert landed.count() == 1
+    assert all(".zstd." in f for f in [*responses.inputFiles(), *landed.inputFiles()])
