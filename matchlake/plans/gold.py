@@ -68,15 +68,18 @@ def play_batch(plays: DataFrame, matches: DataFrame, dates: DataFrame) -> DataFr
     the same ``pos``, the one with the fewest NULLs among the returned columns wins, then the one with the
     smallest values in their order, so the choice never depends on row order.
 
-    Plays are shuffled once, on ``match_id``: de-duplication, the per-key choice and
-    the join to the match days all reuse that partitioning.
+    Plays are shuffled and sorted once: de-duplication, the per-key choice and the join to the match
+    days all use that order. No task holds a table of the plays it reads.
     """
-    p = resolve_side(plays.repartition("match_id").dropDuplicates())
+    p = resolve_side(plays.repartition("match_id"))
     n_null = sum((F.col(c).isNull().cast("int") for c in PLAY_VALUES), F.lit(0))
+    others = [c for c in plays.columns if c not in ("match_id", "account_id", "pos", *PLAY_VALUES)]
     w = Window.partitionBy("match_id", "account_id").orderBy(
-        F.col("pos").desc_nulls_last(), n_null, *[F.col(c).asc_nulls_last() for c in PLAY_VALUES])
-    ranked = p.withColumn("_r", F.row_number().over(w))
-    chosen = ranked.where(F.col("account_id").isNull() | (F.col("_r") == 1)).drop("_r")
+        F.col("pos").desc_nulls_last(), n_null, *[F.col(c).asc_nulls_last() for c in PLAY_VALUES + others])
+    # All columns are in the order, so copies share a rank; the first of them has it as its row number too.
+    ranked = p.withColumns({"_r": F.row_number().over(w), "_rank": F.rank().over(w)})
+    first = (F.col("_r") == 1) | (F.col("account_id").isNull() & (F.col("_r") == F.col("_rank")))
+    chosen = ranked.where(first).drop("_r", "_rank")
     match_days = attach_date_key(
         matches.select("match_id", utc_day(F.col("start_time")).alias("_day")), "_day", dates
     ).select("match_id", "date_key")

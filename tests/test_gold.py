@@ -116,6 +116,14 @@ def test_play_fact_keeps_highest_pos_and_null_accounts(spark):
     assert sorted(r.hero_id for r in mine if r.account_id is None) == [9, 10]
 
 
+def test_only_exact_copies_of_a_play_without_account_count_once(spark):
+    day = dt.datetime(2024, 1, 1)
+    plays = plays_df(spark, [(1, 7, None, 9, False, 1, 2)])
+    later = plays.withColumn("modified", F.lit(day).cast("timestamp_ntz"))
+    rows = plays.unionByName(later).unionByName(plays).unionByName(later).unionByName(plays)
+    assert gold.play_batch(rows, matches_df(spark), calendar(spark)).count() == 2
+
+
 def test_between_plays_of_one_place_the_fewest_nulls_win(spark):
     rows = [(1, 3, 11, 5, None, 1, 2), (1, 3, 11, 9, True, 1, 2), (1, 3, 11, 8, True, 1, 2)]
     for order in (rows, rows[::-1]):

@@ -52,6 +52,13 @@ def test_plays_shuffle_once_on_match(spark, sf001):
     assert "REPARTITION_BY_COL" in play_side
 
 
+def test_the_choice_of_plays_holds_no_table_of_them(spark, sf001):
+    plays = spark.read.parquet(f"{sf001}/match_players.parquet")
+    df = gold.play_batch(plays, spark.read.parquet(f"{sf001}/league_matches.parquet"),
+                         spark.read.parquet(f"{sf001}/date_dimension.parquet"))
+    assert "HashAggregate" not in plan_of(df)
+
+
 def test_narrow_upsert_never_shuffles_the_target(spark, tmp_path):
     from pyspark.sql import functions as F
 
