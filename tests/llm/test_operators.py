@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -122,6 +123,15 @@ def test_language_model_against_brute_force(spark, order, shard_tokens):
         assert (scored[i].n_tokens, scored[i].n_known) == (len(grams), sum(g[-1] in seen for g in grams))
 
 
+def test_language_model_takes_little_disk(spark):
+    texts = [" ".join(prose(i, 600)) for i in range(100)]
+    words = [["<end>", "<end>", *t.split(), "<end>"] for t in texts]
+    different = len({g for w in words for g in zip(w, w[1:], w[2:])})
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"), 3)
+    files = Path(model["folder"].removeprefix("file:")).iterdir()
+    assert 0 < sum(f.stat().st_size for f in files) < 8 * different
+
+
 def test_embeddings_against_brute_force(spark):
     rng = np.random.default_rng(0)
     centres = rng.standard_normal((20, 16))
